@@ -87,3 +87,185 @@ def replay_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ignored_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Committed members corrected by a later delivery, ignored by design."""
     return delivery_history(spark, tables_dir).ignored_corrections()
+
+
+# ------------------------------------------------------------ append calls
+def _call_log(spark: SparkSession, tables_dir: str, mode: str = "versioned"):
+    from replaysafe.plans.calls import CallLog, KeyedCallLog
+
+    requests = table(spark, tables_dir, "write_requests")
+    rows = table(spark, tables_dir, "request_rows")
+    return KeyedCallLog(requests, rows) if mode == "keyed" else CallLog(requests, rows, mode)
+
+
+ORDER_BODY = "order_id string, customer string, amount double"
+KEYED_BODY = "task string, order_id string, customer string, amount double"
+
+
+def _replayed_targets(spark: SparkSession, tables_dir: str, mode: str):
+    from replaysafe.storage import new_work_dir
+
+    log = _call_log(spark, tables_dir, mode)
+    return log, log.materialize(spark, new_work_dir(spark, f"{mode}-targets"))
+
+
+def _final(group, body: str) -> DataFrame:
+    from pyspark.sql.types import _parse_datatype_string
+
+    return group.read(_parse_datatype_string(body)).withColumnRenamed("table", "target")
+
+
+def plain_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every call appended with no identity: repeated calls duplicate rows."""
+    _, group = _replayed_targets(spark, tables_dir, "plain")
+    return _final(group, ORDER_BODY).select("target", "order_id", "customer", "amount")
+
+
+def versioned_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls replayed under the idempotent-write rule; the final targets."""
+    _, group = _replayed_targets(spark, tables_dir, "versioned")
+    return _final(group, ORDER_BODY).select("target", "order_id", "customer", "amount")
+
+
+def write_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per call: appended, skipped, rejected or empty; rows; version after it."""
+    return _call_log(spark, tables_dir).outcomes()
+
+
+def txn_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest committed version per target and application id."""
+    return _call_log(spark, tables_dir).marks()
+
+
+def skipped_new_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skipped calls that carried rows their target does not hold."""
+    log, group = _replayed_targets(spark, tables_dir, "versioned")
+    return log.skipped_new_data(_final(group, ORDER_BODY))
+
+
+def target_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and latest version per target; -1 for one never written."""
+    _, group = _replayed_targets(spark, tables_dir, "versioned")
+    led = group.ledger().groupBy(F.col("table").alias("target")).agg(
+        F.sum("n_rows").alias("n"), F.max("commit_id").alias("v")
+    )
+    names = table(spark, tables_dir, "write_requests").select("target").distinct()
+    return names.join(led, "target", "left").select(
+        "target",
+        F.coalesce("n", F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce("v", F.lit(-1)).cast("long").alias("latest_version"),
+    )
+
+
+def target_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every versioned commit of every target, in commit order."""
+    _, group = _replayed_targets(spark, tables_dir, "versioned")
+    led = group.ledger().where(F.col("app_id").isNotNull())
+    return led.select(
+        F.col("table").alias("target"), F.col("commit_id").alias("table_version"), "app_id", "txn_version"
+    ).orderBy("target", "table_version")
+
+
+def keyed_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task-keyed idempotent appends; the final targets."""
+    _, group = _replayed_targets(spark, tables_dir, "keyed")
+    return _final(group, KEYED_BODY).select("target", "task", "order_id", "customer", "amount")
+
+
+def keyed_write_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per call and task: committed, skipped or rejected, and its rows."""
+    return _call_log(spark, tables_dir, "keyed").outcomes()
+
+
+# ----------------------------------------------------------- log analysis
+def _log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "commit_log")
+
+
+def commit_log_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One parsed row per line of every commit file of the exported logs."""
+    from replaysafe.sources.commit_log import parse_log_lines
+
+    return parse_log_lines(_log_lines(spark, tables_dir)).select(
+        "table_path", "version", "line_no", "action", "app_id", "txn_version"
+    )
+
+
+def log_table_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest and first commit file version and file count per logged table."""
+    from replaysafe.sources.commit_log import log_table_status as status, parse_log_lines
+
+    return status(parse_log_lines(_log_lines(spark, tables_dir)))
+
+
+def txn_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every transaction identity in the logs, in commit order."""
+    from replaysafe.sources.commit_log import parse_log_lines, txn_history as history
+
+    return history(parse_log_lines(_log_lines(spark, tables_dir)))
+
+
+def txn_latest_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The skip gate of each logged table, per application id."""
+    from replaysafe.sources.commit_log import parse_log_lines, txn_latest_marks as marks
+
+    return marks(parse_log_lines(_log_lines(spark, tables_dir)))
+
+
+def log_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing versions, blank and corrupt lines, torn tails, checkpoint pointers."""
+    from replaysafe.sources.commit_log import log_integrity as integrity, parse_log_lines
+
+    lines = _log_lines(spark, tables_dir)
+    return integrity(lines, parse_log_lines(lines))
+
+
+def log_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files added and removed, bytes, transaction lines and streaming commits."""
+    from replaysafe.sources.commit_log import log_action_counts as counts, parse_log_lines
+
+    return counts(parse_log_lines(_log_lines(spark, tables_dir)))
+
+
+# ------------------------------------------------------ orders table audits
+def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "ingested_orders").select("order_id", "customer", "amount", "source")
+
+
+def duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the orders table that occur more than once, with their count."""
+    from replaysafe.operators.audits import duplicates
+
+    return duplicates(_orders(spark, tables_dir))
+
+
+def source_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct orders and revenue per source member."""
+    from replaysafe.operators.audits import source_totals as totals
+
+    return totals(_orders(spark, tables_dir))
+
+
+def replayed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sources whose every distinct row occurs an even number of times."""
+    from replaysafe.operators.audits import replayed_sources as flagged
+
+    return flagged(_orders(spark, tables_dir))
+
+
+def repair_replayed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders table rebuilt without replay damage, written as a new table."""
+    from replaysafe.operators.audits import repair_replayed
+    from replaysafe.storage import new_work_dir
+
+    out = new_work_dir(spark, "repaired-orders")
+    repaired = repair_replayed(_orders(spark, tables_dir))
+    repaired.write.mode("overwrite").parquet(out)
+    return spark.read.schema(repaired.schema).parquet(out)
+
+
+def ordered_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first twenty rows by source, order id, customer and amount."""
+    from replaysafe.operators.audits import ordered
+
+    return ordered(_orders(spark, tables_dir), ["source", "order_id", "customer", "amount"], 20)

@@ -57,11 +57,11 @@ def _same_schema(a: T.StructType, b: T.StructType) -> bool:
 class LedgerTable:
     """A path-addressed, append-only table whose commits carry transaction ids."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, data_dir: str | None = None, ledger_dir: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.data_dir = f"{self.path}/data"
-        self.ledger_dir = f"{self.path}/ledger"
+        self.data_dir = data_dir or f"{self.path}/data"
+        self.ledger_dir = ledger_dir or f"{self.path}/ledger"
 
     # ----------------------------------------------------------------- reads
     def ledger(self) -> DataFrame:
@@ -311,3 +311,78 @@ class LedgerTable:
             .partitionBy("commit_id")
             .parquet(self.ledger_dir)
         )
+
+
+class TableGroup:
+    """Many ledger tables under one folder, written together.
+
+    Table ``name`` keeps its data in ``<root>/data/table=<name>/commit_id=<n>``
+    and its ledger in ``<root>/ledger/table=<name>/commit_id=<n>``, so that a
+    replay of many tables writes all data in one job and all ledger files in
+    a second one. Each table is also an ordinary :class:`LedgerTable`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.data_dir = f"{self.root}/data"
+        self.ledger_dir = f"{self.root}/ledger"
+
+    def table(self, name: str) -> LedgerTable:
+        return LedgerTable(
+            self.spark,
+            f"{self.root}/{name}",
+            data_dir=f"{self.data_dir}/table={name}",
+            ledger_dir=f"{self.ledger_dir}/table={name}",
+        )
+
+    def commit_all(self, rows: DataFrame, entries: DataFrame) -> None:
+        """Write commits of many tables: ``rows`` and ``entries`` carry
+        ``table`` and ``commit_id``; data first, then the ledger."""
+        body = rows.drop("table", "commit_id")
+        (
+            rows.repartition("table", "commit_id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("table", "commit_id")
+            .parquet(self.data_dir)
+        )
+        (
+            entries.withColumn("committed_at", F.current_timestamp())
+            .withColumn("table_schema", F.lit(_schema_json(body.schema)))
+            .select("table", *[f.name for f in LEDGER_SCHEMA.fields])
+            .repartition("table", "commit_id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("table", "commit_id")
+            .parquet(self.ledger_dir)
+        )
+
+    def ledger(self) -> DataFrame:
+        """Ledger rows of every table, with ``table``."""
+        schema = T.StructType([T.StructField("table", T.StringType())] + LEDGER_SCHEMA.fields)
+        try:
+            return self.spark.read.schema(schema).parquet(self.ledger_dir)
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+                return self.spark.createDataFrame([], schema)
+            raise
+
+    def read(self, body: T.StructType, with_version: bool = False) -> DataFrame:
+        """Committed rows of every table, with ``table``: data partitions
+        without a ledger entry are left out."""
+        schema = T.StructType(
+            body.fields + [T.StructField("table", T.StringType()), T.StructField("commit_id", T.LongType())]
+        )
+        try:
+            data = self.spark.read.schema(schema).parquet(self.data_dir)
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+                data = self.spark.createDataFrame([], schema)
+            else:
+                raise
+        committed = self.ledger().select("table", "commit_id").distinct()
+        out = data.join(committed, ["table", "commit_id"], "left_semi")
+        if with_version:
+            return out.withColumnRenamed("commit_id", "table_version")
+        return out.drop("commit_id")

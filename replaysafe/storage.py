@@ -40,3 +40,15 @@ def filesystem(path: str):
     if "://" in path and not path.startswith("file:"):
         return fs.FileSystem.from_uri(path)
     return fs.LocalFileSystem(), local_path(path)
+
+
+def persist(df, spark: SparkSession, name: str):
+    """Write ``df`` as a Parquet table under the shared root and read it back.
+
+    Used for small, reused intermediate results (one row per call or per
+    delivery): later plans read the table instead of recomputing the lineage,
+    and a lost executor costs a re-read, not a recomputation.
+    """
+    path = new_work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
