@@ -269,3 +269,44 @@ def ordered_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     from replaysafe.operators.audits import ordered
 
     return ordered(_orders(spark, tables_dir), ["source", "order_id", "customer", "amount"], 20)
+
+
+# ------------------------------------------------------ ingest into tables
+def ingest_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders table an exactly-once ingest of every delivery leaves,
+    written with its transaction ledger and read back."""
+    from replaysafe.storage import new_work_dir
+
+    table = delivery_history(spark, tables_dir).write_exactly_once(new_work_dir(spark, "orders"))
+    return table.read()
+
+
+def ingest_at_least_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders table the same ingest leaves without transaction ids."""
+    return delivery_history(spark, tables_dir).at_least_once()
+
+
+def ingest_revenue_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every delivery exactly once, then orders and revenue per source."""
+    from replaysafe.operators.audits import revenue_by_source
+
+    return revenue_by_source(ingest_exactly_once(spark, tables_dir))
+
+
+def ingest_duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the at-least-once ingest holds more than once, and how often."""
+    from replaysafe.operators.audits import duplicates
+
+    return duplicates(ingest_at_least_once(spark, tables_dir))
+
+
+def ingest_after_checkpoint_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest exactly once, then again with a new checkpoint over the folder
+    as it stands; the table after both runs. Keys already in the ledger are
+    skipped whatever their version, so no committed member loads twice."""
+    from replaysafe.storage import new_work_dir
+
+    history = delivery_history(spark, tables_dir)
+    table = history.write_exactly_once(new_work_dir(spark, "orders"))
+    history.write_after_reset(table, skip="any")
+    return table.read()

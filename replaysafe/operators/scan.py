@@ -20,25 +20,30 @@ BLOCK = 1 << 16
 def running(
     df: DataFrame,
     keys: Sequence[str],
-    order: str,
+    order: str | Sequence[str],
     value: Column,
     out: str,
     how: str = "max",
     inclusive: bool = False,
     block: int = BLOCK,
+    block_of: Column | None = None,
 ) -> DataFrame:
     """Add ``out``: the max or sum of ``value`` over the rows of the same
     ``keys`` that come before this one by ``order`` (and this one when
-    ``inclusive``). ``order`` must be a unique integer column. Nulls in
-    ``value`` are ignored; with no earlier value, max is null and sum is 0.
+    ``inclusive``). ``order`` is a unique integer column, cut into blocks of
+    ``block`` values, or several columns with ``block_of``, a block number
+    that never decreases along the order. Nulls in ``value`` are ignored;
+    with no earlier value, max is null and sum is 0.
     """
     agg = F.max if how == "max" else F.sum
     keys = list(keys)
+    order_cols = [order] if isinstance(order, str) else list(order)
     blk = "_blk_" + out
     val = "_val_" + out
-    d = df.withColumn(blk, F.floor(F.col(order) / F.lit(block)).cast("long")).withColumn(val, value)
+    blocks = block_of if block_of is not None else F.floor(F.col(order_cols[0]) / F.lit(block))
+    d = df.withColumn(blk, blocks.cast("long")).withColumn(val, value)
     upto = 0 if inclusive else -1
-    inner = Window.partitionBy(*keys, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
+    inner = Window.partitionBy(*keys, blk).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, upto)
     d = d.withColumn("_loc_" + out, agg(val).over(inner))
     totals = d.groupBy(*keys, blk).agg(agg(val).alias("_tot"))
     before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)

@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from replaysafe.functions.columns import canonical_double, row_hash, source_of
 from replaysafe.operators.archives import explode_archives
 from replaysafe.operators.decode import explode_records
+from replaysafe.operators.scan import running
+from replaysafe.sinks.ledger import LedgerTable
+from replaysafe.storage import persist
 
 KEY = ["path", "modificationTime", "delivery_id"]
 APP_PREFIX = "zip-ingest/"
@@ -46,8 +49,13 @@ class DeliveryHistory:
     # ------------------------------------------------------------ members
     @cached_property
     def entries(self) -> DataFrame:
-        """Every zip entry, validated, without text; not-zip rows included."""
-        return explode_archives(self.deliveries, with_text=False)
+        """Every zip entry, validated, without text; not-zip rows included.
+
+        These rows are small (no record data) and every decision reads them,
+        so they are written once to the shared work folder: archives are
+        validated once, and a lost executor costs a re-read.
+        """
+        return persist(explode_archives(self.deliveries, with_text=False), self.deliveries.sparkSession, "entries")
 
     @cached_property
     def members(self) -> DataFrame:
@@ -108,14 +116,90 @@ class DeliveryHistory:
             F.col("c.n_records").alias("n_rows"),
         )
 
+    @cached_property
+    def batch_ids(self) -> DataFrame:
+        """Per path, its micro-batch id. A path is one micro-batch: a failed
+        delivery is replayed by the next delivery of its path under the same
+        id, and after completion the path is ignored. Ids follow the first
+        delivery of each path in time order."""
+        heads = self.summary.groupBy("path").agg(F.min(F.struct("modificationTime", "delivery_id")).alias("f"))
+        heads = heads.select("path", F.col("f.modificationTime").alias("_t"), F.col("f.delivery_id").alias("_d"))
+        hour = F.floor(F.unix_seconds(F.col("_t")) / F.lit(3600))
+        ranked = running(heads, [], ["_t", "_d", "path"], F.lit(1), "_n", how="sum", inclusive=True, block_of=hour)
+        return ranked.select("path", (F.col("_n") - 1).cast("long").alias("batch_id"))
+
+    @cached_property
+    def commit_ids(self) -> DataFrame:
+        """Per delivery that committed a task: its table version, in order."""
+        d = self.commits.select(*KEY).distinct()
+        hour = F.floor(F.unix_seconds(F.col("modificationTime")) / F.lit(3600))
+        ranked = running(d, [], ["modificationTime", "delivery_id", "path"], F.lit(1), "_n", how="sum",
+                         inclusive=True, block_of=hour)
+        return ranked.select(*KEY, (F.col("_n") - 1).cast("long").alias("commit_id"))
+
     # ------------------------------------------------------------ records
-    def _records_of(self, chosen: DataFrame, every_entry: bool = False) -> DataFrame:
-        """Records of the chosen (delivery, member) rows, from a second pass."""
+    def _records_of(self, chosen: DataFrame, every_entry: bool = False, carry: list[str] | None = None) -> DataFrame:
+        """Records of the chosen (delivery, member) rows, from a second pass;
+        ``carry`` names columns of ``chosen`` to keep on every record."""
         texts = explode_archives(self.deliveries, validate=False, every_entry=every_entry)
         texts = texts.where(F.col("text").isNotNull() & (F.col("is_last") | F.lit(every_entry)))
-        picked = texts.join(chosen, KEY + ["member"], "left_semi")
+        carry = carry or []
+        picked = texts.join(chosen.select(*KEY, "member", *carry), KEY + ["member"], "inner" if carry else "left_semi")
         picked = picked.withColumn("source", source_of(F.col("archive"), F.col("member")))
-        return explode_records(picked, ["source"]).select("order_id", "customer", "amount", "source")
+        return explode_records(picked, ["source", *carry]).select("order_id", "customer", "amount", "source", *carry)
+
+    def write_exactly_once(self, table_path: str) -> LedgerTable:
+        """Write the exactly-once result as a ledger table: one commit per
+        delivery that committed tasks, one ledger row per task with
+        ``zip-ingest/<source>`` as application id and its batch id as version."""
+        table = LedgerTable(self.deliveries.sparkSession, table_path)
+        c = self.commits.join(self.commit_ids, KEY).join(self.batch_ids, "path")
+        rows = self._records_of(c, carry=["commit_id"])
+        entries = c.select(
+            F.concat(F.lit(APP_PREFIX), F.col("source")).alias("app_id"),
+            F.col("batch_id").alias("txn_version"),
+            "n_rows",
+            "commit_id",
+        )
+        table.commit_all(rows, entries, first=0)
+        return table
+
+    def write_after_reset(self, table: LedgerTable, skip: str = "version") -> None:
+        """Run again with a new, empty checkpoint over the folder as it stands
+        (the latest delivery of each path), batch ids restarting at 0, and
+        the table and ledger kept.
+
+        With ``skip='version'`` a task is skipped when its key has a recorded
+        version at or above the new batch id: the idempotent-write rule as it
+        stands, under which a member whose new batch id exceeds its recorded
+        version loads again. ``skip='any'`` skips every key with a recorded
+        version, which keeps each committed member once across the reset.
+        """
+        latest = self.summary.groupBy("path").agg(F.max(F.struct("modificationTime", "delivery_id")).alias("l"))
+        latest = latest.select("path", F.col("l.modificationTime").alias("modificationTime"),
+                               F.col("l.delivery_id").alias("delivery_id"))
+        hour = F.floor(F.unix_seconds(F.col("modificationTime")) / F.lit(3600))
+        ids = running(latest, [], ["modificationTime", "delivery_id", "path"], F.lit(1), "_n", how="sum",
+                      inclusive=True, block_of=hour).select(*KEY, (F.col("_n") - 1).cast("long").alias("batch_id"))
+        stops = self.summary.where(F.col("opens")).select(*KEY, "first_bad").join(ids, KEY)
+        m = self.members.where(F.col("good") & (F.col("n_records") > 0)).join(stops, KEY)
+        m = m.where(F.col("first_bad").isNull() | (F.col("member") < F.col("first_bad")))
+        marks = table.marks().select(F.col("app_id").alias("_app"), F.col("txn_version").alias("_mark"))
+        m = m.withColumn("_app", F.concat(F.lit(APP_PREFIX), F.col("source"))).join(marks, "_app", "left")
+        if skip == "any":
+            m = m.where(F.col("_mark").isNull())
+        else:
+            m = m.where(F.col("_mark").isNull() | (F.col("_mark") < F.col("batch_id")))
+        base = table.latest_version() + 1
+        per_delivery = m.select(*KEY).distinct()
+        ranked = running(per_delivery, [], ["modificationTime", "delivery_id", "path"], F.lit(1), "_n", how="sum",
+                         inclusive=True, block_of=F.floor(F.unix_seconds(F.col("modificationTime")) / F.lit(3600)))
+        ranked = ranked.select(*KEY, (F.col("_n") - 1 + F.lit(base)).cast("long").alias("commit_id"))
+        m = m.join(ranked, KEY)
+        rows = self._records_of(m, carry=["commit_id"])
+        entries = m.select(F.col("_app").alias("app_id"), F.col("batch_id").alias("txn_version"),
+                           F.col("n_records").alias("n_rows"), "commit_id")
+        table.commit_all(rows, entries, first=base)
 
     def exactly_once(self) -> DataFrame:
         """The final table of the exactly-once ingest."""

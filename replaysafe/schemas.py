@@ -22,19 +22,22 @@ BINARY_FILE_SCHEMA = T.StructType(
     ]
 )
 
-# One row per application id per commit. commit_id is the partition folder
-# `commit_id=<n>` and is filled in from the path on read.
-LEDGER_SCHEMA = T.StructType(
+# One row per application id per commit, as stored in a ledger file.
+LEDGER_FILE_SCHEMA = T.StructType(
     [
+        T.StructField("commit_id", T.LongType()),
         T.StructField("app_id", T.StringType()),
         T.StructField("txn_version", T.LongType()),
         T.StructField("n_rows", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("table_schema", T.StringType()),
-        T.StructField("commit_id", T.LongType()),
     ]
 )
 
+# As read: ``batch`` is the partition folder ``batch=<n>`` of the write that
+# holds the commit (its first commit id), filled in from the path.
+LEDGER_SCHEMA = T.StructType(LEDGER_FILE_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+
 # What the archive expansion adds to each delivery row.
 MEMBER_FIELDS = [
     T.StructField("entry_no", T.IntegerType()),

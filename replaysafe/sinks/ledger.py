@@ -2,18 +2,21 @@
 
 Layout of a table at ``<path>``::
 
-    <path>/data/commit_id=<n>/    the rows of commit n
-    <path>/ledger/commit_id=<n>/  one file: one row per application id of commit n
-
-A commit writes its data partition first and its ledger partition last; the
-ledger file appearing is the commit. Readers take the highest ledger
-``commit_id`` as the table version and prune every data partition above it, so
-half-written or abandoned data is never read, and a retry of the same commit
-overwrites it. A versioned write records ``(app_id, txn_version)`` in the
-ledger in the same commit as its rows, and commits only when its version is
-above every version recorded for that application id on this table: an equal
-or lower version is skipped without error, even with new data. Version 0 is a
-real version. One writer per table at a time is assumed.
+    <path>/data/batch=<b>/    rows of the commits of one write, with commit_id
+    <path>/ledger/batch=<b>/  one file: one row per (commit, application id)
+
+A write holds one commit (an append) or many (a replay of a whole log); ``b``
+is its first commit id. It writes its data folder first and its ledger file
+last: the ledger file appearing is the commit of all its versions. Readers
+take the highest ledger ``commit_id`` as the table version and prune every
+data folder above the last committed write, so half-written or abandoned data
+is never read, and a retry of the same write overwrites it.
+
+A versioned write records ``(app_id, txn_version)`` in the same commit as its
+rows, and commits only when its version is above every version recorded for
+that application id on this table: an equal or lower version is skipped
+without error, even with new data. Version 0 is a real version. One writer
+per table at a time is assumed.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from replaysafe.schemas import LEDGER_SCHEMA
+from replaysafe.schemas import LEDGER_FILE_SCHEMA, LEDGER_SCHEMA
 
 OUTCOME_SCHEMA = T.StructType(
     [
@@ -46,14 +49,24 @@ class CommitStages:
     LEDGER_WRITTEN = "ledger_written"
 
 
-def _schema_json(schema: T.StructType) -> str:
-    return schema.json()
+def _missing(e: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e)
 
 
 def _same_schema(a: T.StructType, b: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
 
+def _ledger_file(entries: DataFrame, body: T.StructType) -> DataFrame:
+    """Ledger rows in file layout, in one partition (one file)."""
+    return (
+        entries.withColumn("committed_at", F.current_timestamp())
+        .withColumn("table_schema", F.lit(body.json()))
+        .select([F.col(f.name).cast(f.dataType) for f in LEDGER_FILE_SCHEMA.fields])
+        .repartition(1)
+    )
+
+
 class LedgerTable:
     """A path-addressed, append-only table whose commits carry transaction ids."""
 
@@ -65,58 +78,64 @@ class LedgerTable:
 
     # ----------------------------------------------------------------- reads
     def ledger(self) -> DataFrame:
-        """Every ledger row; empty when the table does not exist yet."""
+        """Every ledger row, with ``batch``; empty when there is no table."""
         try:
             return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_dir)
         except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            if _missing(e):
                 return self.spark.createDataFrame([], LEDGER_SCHEMA)
             raise
 
+    def _head(self):
+        row = self.ledger().agg(F.max("commit_id").alias("v"), F.max("batch").alias("b")).first()
+        if row is None or row["v"] is None:
+            return -1, -1
+        return int(row["v"]), int(row["b"])
+
     def latest_version(self) -> int:
         """Highest committed version, -1 for a table with no commit."""
-        row = self.ledger().agg(F.max("commit_id").alias("v")).first()
-        return -1 if row is None or row["v"] is None else int(row["v"])
+        return self._head()[0]
 
     def schema(self) -> T.StructType | None:
-        """The row schema recorded with the latest commit."""
-        row = (
-            self.ledger()
-            .where(F.col("table_schema").isNotNull())
-            .orderBy(F.col("commit_id").desc())
-            .select("table_schema")
-            .first()
-        )
+        """The row schema recorded with the latest write."""
+        row = self.ledger().orderBy(F.col("commit_id").desc()).select("table_schema").first()
         return None if row is None else T.StructType.fromJson(json.loads(row["table_schema"]))
 
-    def read(self, with_version: bool = False, as_of: int | None = None) -> DataFrame:
-        """The rows of every committed version (optionally up to ``as_of``).
+    def _data(self, schema: T.StructType) -> DataFrame:
+        full = T.StructType(
+            schema.fields + [T.StructField("commit_id", T.LongType()), T.StructField("batch", T.LongType())]
+        )
+        return self.spark.read.schema(full).parquet(self.data_dir)
 
-        Uncommitted data partitions are pruned by a literal partition filter,
-        so their files are never opened. ``with_version`` adds
-        ``table_version``, the commit that added each row.
+    def read(self, with_version: bool = False) -> DataFrame:
+        """The rows of every committed version.
+
+        Data folders of writes without a ledger file are pruned by a literal
+        partition filter, so their files are never opened. ``with_version``
+        adds ``table_version``, the commit that added each row.
         """
-        latest = self.latest_version() if as_of is None else as_of
+        latest, last_batch = self._head()
         schema = self.schema()
         if schema is None or latest < 0:
             empty = schema or T.StructType([])
             if with_version:
                 empty = empty.add("table_version", T.LongType())
             return self.spark.createDataFrame([], empty)
-        full = T.StructType(schema.fields + [T.StructField("commit_id", T.LongType())])
-        df = self.spark.read.schema(full).parquet(self.data_dir).where(F.col("commit_id") <= F.lit(latest))
+        df = self._data(schema).where((F.col("batch") <= F.lit(last_batch)) & (F.col("commit_id") <= F.lit(latest)))
+        df = df.drop("batch")
         if with_version:
             return df.withColumnRenamed("commit_id", "table_version")
         return df.drop("commit_id")
 
-    def rows_of(self, commit_ids: list[int]) -> DataFrame:
-        """Rows of the given committed versions, tagged with ``table_version``."""
-        schema = self.schema()
-        full = T.StructType(schema.fields + [T.StructField("commit_id", T.LongType())])
+    def rows_of(self, commits: list[tuple[int, int]]) -> DataFrame:
+        """Rows of the given committed (batch, commit_id) pairs, tagged with
+        ``table_version``."""
+        batches = sorted({int(b) for b, _ in commits})
+        ids = sorted({int(c) for _, c in commits})
         return (
-            self.spark.read.schema(full)
-            .parquet(self.data_dir)
-            .where(F.col("commit_id").isin([int(c) for c in commit_ids]))
+            self._data(self.schema())
+            .where(F.col("batch").isin(batches) & F.col("commit_id").isin(ids))
+            .drop("batch")
             .withColumnRenamed("commit_id", "table_version")
         )
 
@@ -141,9 +160,11 @@ class LedgerTable:
 
     def status(self) -> DataFrame:
         """One row: ``n_rows`` and ``latest_version`` (-1 for no commit)."""
-        latest = self.latest_version()
-        n = self.read().count() if latest >= 0 else 0
-        return self.spark.createDataFrame([(n, latest)], "n_rows long, latest_version long")
+        agg = self.ledger().agg(F.sum("n_rows").alias("n"), F.max("commit_id").alias("v"))
+        return agg.select(
+            F.coalesce("n", F.lit(0)).cast("long").alias("n_rows"),
+            F.coalesce("v", F.lit(-1)).cast("long").alias("latest_version"),
+        )
 
     # ---------------------------------------------------------------- writes
     def _check_schema(self, df: DataFrame) -> None:
@@ -153,6 +174,16 @@ class LedgerTable:
                 f"rows do not match the table: {df.schema.simpleString()} vs {current.simpleString()}"
             )
 
+    def _write_data(self, rows: DataFrame, batch: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.data_dir}/batch={batch}")
+
+    def _write_ledger(self, entries: DataFrame, body: T.StructType, batch: int) -> None:
+        _ledger_file(entries, body).write.mode("overwrite").parquet(f"{self.ledger_dir}/batch={batch}")
+
+    def _count_written(self, body: T.StructType, batch: int) -> int:
+        full = T.StructType(body.fields + [T.StructField("commit_id", T.LongType())])
+        return self.spark.read.schema(full).parquet(f"{self.data_dir}/batch={batch}").count()
+
     def append(
         self,
         df: DataFrame,
@@ -170,44 +201,26 @@ class LedgerTable:
         if (app_id is None) != (txn_version is None):
             raise ValueError("give both app_id and txn_version, or neither")
         self._check_schema(df)
+        latest = self.latest_version()
         if app_id is not None:
             mark = self.marks().where(F.col("app_id") == F.lit(app_id)).first()
             if mark is not None and int(txn_version) <= int(mark["txn_version"]):
-                return self._outcome(app_id, txn_version, 0, "skipped", self.latest_version())
-
-        n, written = self._plain_commit(df, app_id, txn_version, on_stage)
-        if written == 0:
-            return self._outcome(app_id, txn_version, 0, "empty", n - 1)
-        return self._outcome(app_id, txn_version, written, "appended", n)
-
-    def _plain_commit(self, df, app_id, txn_version, on_stage):
-        n = self.latest_version() + 1
-        target = f"{self.data_dir}/commit_id={n}"
-        df.write.mode("overwrite").parquet(target)
-        written = self.spark.read.schema(df.schema).parquet(target).count()
+                return self._outcome(app_id, txn_version, 0, "skipped", latest)
+        n = latest + 1
+        self._write_data(df.withColumn("commit_id", F.lit(n).cast("long")), n)
+        written = self._count_written(df.schema, n)
         if on_stage:
             on_stage(CommitStages.DATA_WRITTEN, n)
         if written == 0:
-            return n, 0
-        self._write_ledger(
-            self.spark.createDataFrame(
-                [(app_id, None if txn_version is None else int(txn_version), written, None, None, n)],
-                LEDGER_SCHEMA,
-            ),
-            df.schema,
-            n,
+            return self._outcome(app_id, txn_version, 0, "empty", latest)
+        entry = self.spark.createDataFrame(
+            [(n, app_id, None if txn_version is None else int(txn_version), written)],
+            "commit_id long, app_id string, txn_version long, n_rows long",
         )
+        self._write_ledger(entry, df.schema, n)
         if on_stage:
             on_stage(CommitStages.LEDGER_WRITTEN, n)
-        return n, written
-
-    def _write_ledger(self, entries: DataFrame, schema: T.StructType, n: int) -> None:
-        entries = entries.withColumn("committed_at", F.current_timestamp()).withColumn(
-            "table_schema", F.lit(_schema_json(schema))
-        )
-        entries.select([f.name for f in LEDGER_SCHEMA.fields if f.name != "commit_id"]).repartition(
-            1
-        ).write.mode("overwrite").parquet(f"{self.ledger_dir}/commit_id={n}")
+        return self._outcome(app_id, txn_version, written, "appended", n)
 
     def _outcome(self, app_id, txn_version, n_rows, status, table_version) -> DataFrame:
         return self.spark.createDataFrame(
@@ -222,7 +235,6 @@ class LedgerTable:
         txn_version: int,
         task: Column | str,
         on_stage: Callable[[str, int], None] | None = None,
-        drop_task: bool = False,
     ) -> DataFrame:
         """Give every logical write (task) inside ``df`` its own identity.
 
@@ -232,8 +244,8 @@ class LedgerTable:
         are rejected. All committing tasks go in one write and one commit.
         The task key must be stable across retries: derive it from the data.
 
-        Returns one row per task: task, app_id (the identity), n_rows and
-        status ('appended', 'skipped', 'rejected'), table_version.
+        Returns one row per task: task, app_id (the identity), n_rows,
+        status ('appended', 'skipped', 'rejected') and table_version.
         """
         task_col = F.col(task) if isinstance(task, str) else task
         keyed = df.withColumn("_task", task_col).withColumn(
@@ -252,27 +264,21 @@ class LedgerTable:
             )
         )
         committing = parts.where(F.col("status") == "appended").select("_task")
-        body = [c for c in df.columns if not (drop_task and isinstance(task, str) and c == task)]
-        rows = keyed.join(committing, keyed["_task"].eqNullSafe(committing["_task"]), "left_semi")
-        rows = rows.select(*body)
+        rows = keyed.join(committing, keyed["_task"].eqNullSafe(committing["_task"]), "left_semi").select(*df.columns)
         self._check_schema(rows)
         n = self.latest_version() + 1
-        target = f"{self.data_dir}/commit_id={n}"
-        rows.write.mode("overwrite").parquet(target)
+        self._write_data(rows.withColumn("commit_id", F.lit(n).cast("long")), n)
         if on_stage:
             on_stage(CommitStages.DATA_WRITTEN, n)
         counts = parts.where(F.col("status") == "appended").select(
-            F.col("_identity").alias("app_id"), F.lit(int(txn_version)).alias("txn_version"), "n_rows"
+            F.lit(n).cast("long").alias("commit_id"),
+            F.col("_identity").alias("app_id"),
+            F.lit(int(txn_version)).cast("long").alias("txn_version"),
+            "n_rows",
         )
         total = counts.agg(F.sum("n_rows").alias("n")).first()["n"] or 0
         if total > 0:
-            self._write_ledger(
-                counts.withColumn("committed_at", F.lit(None).cast("timestamp"))
-                .withColumn("table_schema", F.lit(None).cast("string"))
-                .withColumn("commit_id", F.lit(n).cast("long")),
-                rows.schema,
-                n,
-            )
+            self._write_ledger(counts, rows.schema, n)
             if on_stage:
                 on_stage(CommitStages.LEDGER_WRITTEN, n)
         version_after = n if total > 0 else n - 1
@@ -285,41 +291,31 @@ class LedgerTable:
         )
 
     # ----------------------------------------------------------- bulk replay
-    def commit_all(self, rows: DataFrame, entries: DataFrame) -> None:
-        """Write many commits in one job each for data and ledger.
-
-        ``rows`` carry a ``commit_id`` column; ``entries`` are ledger rows
-        (app_id, txn_version, n_rows, commit_id). Used to replay a whole log
-        of calls at once; data partitions are written before any ledger file,
-        and a rerun overwrites the same partitions.
+    def commit_all(
+        self, rows: DataFrame, entries: DataFrame, first: int, on_stage: Callable[[str, int], None] | None = None
+    ) -> None:
+        """Write many commits, numbered from ``first``, as one write.
+
+        ``rows`` carry ``commit_id``; ``entries`` are ledger rows (commit_id,
+        app_id, txn_version, n_rows). The data is written first, then one
+        ledger file holding every entry; a rerun overwrites the same folders.
         """
         body = rows.drop("commit_id")
-        (
-            rows.repartition("commit_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("commit_id")
-            .parquet(self.data_dir)
-        )
-        (
-            entries.withColumn("committed_at", F.current_timestamp())
-            .withColumn("table_schema", F.lit(_schema_json(body.schema)))
-            .select([f.name for f in LEDGER_SCHEMA.fields])
-            .repartition("commit_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("commit_id")
-            .parquet(self.ledger_dir)
-        )
+        self._write_data(rows, first)
+        if on_stage:
+            on_stage(CommitStages.DATA_WRITTEN, first)
+        self._write_ledger(entries, body.schema, first)
+        if on_stage:
+            on_stage(CommitStages.LEDGER_WRITTEN, first)
 
 
 class TableGroup:
     """Many ledger tables under one folder, written together.
 
-    Table ``name`` keeps its data in ``<root>/data/table=<name>/commit_id=<n>``
-    and its ledger in ``<root>/ledger/table=<name>/commit_id=<n>``, so that a
-    replay of many tables writes all data in one job and all ledger files in
-    a second one. Each table is also an ordinary :class:`LedgerTable`.
+    Table ``name`` keeps its data in ``<root>/data/table=<name>/batch=<b>`` and
+    its ledger in ``<root>/ledger/table=<name>/batch=<b>``, so a replay of many
+    tables writes all data in one job and all ledger files in a second one.
+    Each table is also an ordinary :class:`LedgerTable`.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -337,24 +333,29 @@ class TableGroup:
         )
 
     def commit_all(self, rows: DataFrame, entries: DataFrame) -> None:
-        """Write commits of many tables: ``rows`` and ``entries`` carry
-        ``table`` and ``commit_id``; data first, then the ledger."""
+        """First writes of many tables: ``rows`` and ``entries`` carry
+        ``table`` and ``commit_id`` (from 0 per table); data first, then one
+        ledger file per table."""
         body = rows.drop("table", "commit_id")
         (
-            rows.repartition("table", "commit_id")
+            rows.withColumn("batch", F.lit(0).cast("long"))
+            .repartition("table")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("table", "commit_id")
+            .partitionBy("table", "batch")
             .parquet(self.data_dir)
         )
-        (
+        ledger = (
             entries.withColumn("committed_at", F.current_timestamp())
-            .withColumn("table_schema", F.lit(_schema_json(body.schema)))
-            .select("table", *[f.name for f in LEDGER_SCHEMA.fields])
-            .repartition("table", "commit_id")
+            .withColumn("table_schema", F.lit(body.schema.json()))
+            .select("table", *[F.col(f.name).cast(f.dataType) for f in LEDGER_FILE_SCHEMA.fields])
+            .withColumn("batch", F.lit(0).cast("long"))
+        )
+        (
+            ledger.repartition("table")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("table", "commit_id")
+            .partitionBy("table", "batch")
             .parquet(self.ledger_dir)
         )
 
@@ -364,25 +365,30 @@ class TableGroup:
         try:
             return self.spark.read.schema(schema).parquet(self.ledger_dir)
         except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            if _missing(e):
                 return self.spark.createDataFrame([], schema)
             raise
 
     def read(self, body: T.StructType, with_version: bool = False) -> DataFrame:
-        """Committed rows of every table, with ``table``: data partitions
-        without a ledger entry are left out."""
+        """Committed rows of every table, with ``table``: data without a
+        ledger entry is left out."""
         schema = T.StructType(
-            body.fields + [T.StructField("table", T.StringType()), T.StructField("commit_id", T.LongType())]
+            body.fields
+            + [
+                T.StructField("commit_id", T.LongType()),
+                T.StructField("table", T.StringType()),
+                T.StructField("batch", T.LongType()),
+            ]
         )
         try:
             data = self.spark.read.schema(schema).parquet(self.data_dir)
         except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            if _missing(e):
                 data = self.spark.createDataFrame([], schema)
             else:
                 raise
-        committed = self.ledger().select("table", "commit_id").distinct()
-        out = data.join(committed, ["table", "commit_id"], "left_semi")
+        committed = self.ledger().select("table", "batch", "commit_id").distinct()
+        out = data.join(committed, ["table", "batch", "commit_id"], "left_semi").drop("batch")
         if with_version:
             return out.withColumnRenamed("commit_id", "table_version")
         return out.drop("commit_id")
