@@ -310,3 +310,94 @@ def ingest_after_checkpoint_reset(spark: SparkSession, tables_dir: str) -> DataF
     table = history.write_exactly_once(new_work_dir(spark, "orders"))
     history.write_after_reset(table, skip="any")
     return table.read()
+
+
+# ------------------------------------------------------ export and copies
+ORDERS_SCHEMA_DDL = "order_id string, customer string, amount double, source string"
+
+
+def archive_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the orders table back into zip archives (one per archive name,
+    one member per source) from executors; one row per member written."""
+    from replaysafe.sinks.archives import export_orders
+    from replaysafe.storage import new_work_dir, persist
+
+    # The export runs once, when its report is written; reading the report
+    # back never writes the archives again.
+    return persist(export_orders(_orders(spark, tables_dir), new_work_dir(spark, "export")), spark, "exported")
+
+
+def export_reingest_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the orders table into an empty landing folder, stream-ingest
+    the folder exactly once, and return the ingested table."""
+    from replaysafe.sinks.archives import export_orders
+    from replaysafe.storage import new_work_dir
+    from replaysafe.streaming.ingest import ingest
+
+    work = new_work_dir(spark, "roundtrip")
+    export_orders(_orders(spark, tables_dir), f"{work}/landing").count()
+    result = ingest(spark, f"{work}/landing", f"{work}/orders", f"{work}/checkpoint")
+    if not result.ok:
+        raise RuntimeError(f"ingest of the exported archives failed: {result.error}")
+    from replaysafe.sinks.ledger import LedgerTable
+
+    return LedgerTable(spark, f"{work}/orders").read()
+
+
+def _copy(spark: SparkSession, tables_dir: str, checkpoints: int, runs_per_checkpoint: int) -> DataFrame:
+    from pyspark.sql.types import _parse_datatype_string
+
+    from replaysafe.sinks.ledger import LedgerTable
+    from replaysafe.storage import new_work_dir
+    from replaysafe.streaming.copy import copy_parquet
+
+    work = new_work_dir(spark, "copy")
+    schema = _parse_datatype_string(ORDERS_SCHEMA_DDL)
+    for k in range(checkpoints):
+        for _ in range(runs_per_checkpoint):
+            result = copy_parquet(spark, tables_dir, schema, f"{work}/copy", f"{work}/checkpoint-{k}",
+                                  glob="ingested_orders.parquet")
+            if not result.ok:
+                raise RuntimeError(f"table copy failed: {result.error}")
+    return LedgerTable(spark, f"{work}/copy").read()
+
+
+def table_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the orders table into a copy, twice on one checkpoint: the
+    second run adds nothing."""
+    return _copy(spark, tables_dir, checkpoints=1, runs_per_checkpoint=2)
+
+
+def table_copy_new_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The copy run again with a new checkpoint: a new query id, so every
+    row is copied a second time."""
+    return _copy(spark, tables_dir, checkpoints=2, runs_per_checkpoint=1)
+
+
+def target_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each target of the versioned replay read as a stream of commits, each
+    commit delivered once and tagged with its version; run twice on one
+    checkpoint, the second run adds nothing."""
+    from replaysafe.sinks.ledger import LedgerTable
+    from replaysafe.storage import new_work_dir
+    from replaysafe.streaming.copy import change_feed
+
+    _, group = _replayed_targets(spark, tables_dir, "versioned")
+    work = new_work_dir(spark, "feed")
+    names = [r["target"] for r in table(spark, tables_dir, "write_requests").select("target").distinct().collect()]
+    for name in sorted(names):
+        source = group.table(name)
+        if source.latest_version() < 0:
+            continue
+        for _ in range(2):
+            result = change_feed(spark, source, f"{work}/feed/{name}", f"{work}/checkpoint/{name}", {"target": name})
+            if not result.ok:
+                raise RuntimeError(f"change feed of {name} failed: {result.error}")
+    frames = [LedgerTable(spark, f"{work}/feed/{n}").read() for n in sorted(names)]
+    frames = [f for f in frames if "target" in f.columns]
+    if not frames:
+        return spark.createDataFrame([], "target string, table_version long, order_id string, customer string, amount double")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.select("target", "table_version", "order_id", "customer", "amount")

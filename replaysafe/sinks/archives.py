@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from replaysafe import storage
 from replaysafe.storage import filesystem
 
-# Tasks get this module's functions by value, so executors need no install.
+# Tasks get these modules' functions by value, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(storage)
 
 WRITTEN_FILES = T.StructType([T.StructField("name", T.StringType()), T.StructField("n_bytes", T.LongType())])
 WRITTEN_MEMBERS = T.StructType(

@@ -28,9 +28,12 @@ def copy_stream(spark: SparkSession, stream: DataFrame, target_path: str, checkp
 
 
 def copy_parquet(spark: SparkSession, source: str, schema: T.StructType, target_path: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None) -> RunResult:
-    """Stream the Parquet files at ``source`` into the target table."""
+                 max_files_per_trigger: int | None = None, glob: str | None = None) -> RunResult:
+    """Stream the Parquet files of the folder ``source`` (those matching
+    ``glob``, if given) into the target table."""
     reader = spark.readStream.schema(schema)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return copy_stream(spark, reader.parquet(source), target_path, checkpoint)
