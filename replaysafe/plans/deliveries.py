@@ -148,20 +148,27 @@ class DeliveryHistory:
         picked = picked.withColumn("source", source_of(F.col("archive"), F.col("member")))
         return explode_records(picked, ["source", *carry]).select("order_id", "customer", "amount", "source", *carry)
 
-    def write_exactly_once(self, table_path: str) -> LedgerTable:
+    def write_exactly_once(self, table_path: str, on_stage=None) -> LedgerTable:
         """Write the exactly-once result as a ledger table: one commit per
         delivery that committed tasks, one ledger row per task with
-        ``zip-ingest/<source>`` as application id and its batch id as version."""
+        ``zip-ingest/<source>`` as application id and its batch id as version.
+
+        Tasks whose key the table's ledger already holds are skipped, so a
+        rerun after a crash at any point writes what is missing and nothing
+        twice; leftover data of an unfinished write is overwritten.
+        """
         table = LedgerTable(self.deliveries.sparkSession, table_path)
-        c = self.commits.join(self.commit_ids, KEY).join(self.batch_ids, "path")
+        base = table.latest_version() + 1
+        marks = table.marks().select(F.col("app_id").alias("_app"))
+        c = self.commits.withColumn("_app", F.concat(F.lit(APP_PREFIX), F.col("source")))
+        c = c.join(marks, "_app", "left_anti")
+        if c.isEmpty():
+            return table
+        c = c.join(self.commit_ids, KEY).join(self.batch_ids, "path")
+        c = c.withColumn("commit_id", F.col("commit_id") + F.lit(base))
         rows = self._records_of(c, carry=["commit_id"])
-        entries = c.select(
-            F.concat(F.lit(APP_PREFIX), F.col("source")).alias("app_id"),
-            F.col("batch_id").alias("txn_version"),
-            "n_rows",
-            "commit_id",
-        )
-        table.commit_all(rows, entries, first=0)
+        entries = c.select(F.col("_app").alias("app_id"), F.col("batch_id").alias("txn_version"), "n_rows", "commit_id")
+        table.commit_all(rows, entries, first=base, on_stage=on_stage)
         return table
 
     def write_after_reset(self, table: LedgerTable, skip: str = "version") -> None:
