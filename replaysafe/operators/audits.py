@@ -17,6 +17,36 @@ from replaysafe.functions.columns import revenue
 
 ROW = ["order_id", "customer", "amount"]
 
+# Reference SQL: rows of the orders table that occur more than once.
+DUPLICATE_ROWS_SQL = """
+SELECT order_id, customer, amount, source, count(*) AS count
+FROM ingested_orders
+GROUP BY order_id, customer, amount, source
+HAVING count(*) > 1
+"""
+
+# Reference SQL: rows, distinct order ids and revenue in cents per source.
+SOURCE_TOTALS_SQL = """
+SELECT source,
+       count(*) AS n_rows,
+       count(DISTINCT order_id) AS n_orders,
+       CAST(coalesce(sum(CASE WHEN NOT isnan(amount) AND NOT isinf(amount)
+                              THEN CAST(CAST(amount AS VARCHAR) AS DECIMAL(38, 2)) END), 0)
+            AS DECIMAL(38, 2)) AS revenue
+FROM ingested_orders
+GROUP BY source
+"""
+
+# Reference SQL: sources in which every distinct row occurs an even number of times.
+REPLAYED_SOURCES_SQL = """
+WITH g AS (
+  SELECT source, order_id, customer, amount, count(*) AS c
+  FROM ingested_orders GROUP BY ALL
+)
+SELECT source, sum(c) AS n_rows, count(*) AS n_distinct
+FROM g GROUP BY source HAVING max(c % 2) = 0
+"""
+
 
 def duplicates(df: DataFrame, count_col: str = "count", cols: Sequence[str] | None = None) -> DataFrame:
     """Groups of identical rows (all columns by default) with more than one
