@@ -16,8 +16,12 @@ COMMIT_FILE = r"^[0-9]{20}\.json$"
 
 
 def read_log_folders(spark: SparkSession, table_paths: list[str]) -> DataFrame:
-    """Lines of the ``_delta_log`` folders of the given tables, numbered from 1."""
-    files = spark.read.option("wholetext", "true").text([f"{p.rstrip('/')}/_delta_log/*" for p in table_paths])
+    """Lines of the ``_delta_log`` folders of the given tables, numbered from 1.
+
+    Spark's file sources skip hidden names, so a ``_last_checkpoint`` pointer
+    is not among the lines read this way; exported listings carry it.
+    """
+    files = spark.read.text([f"{p.rstrip('/')}/_delta_log/*" for p in table_paths], wholetext=True)
     files = files.select(F.col("_metadata.file_path").alias("log_file"), F.col("value"))
     # A file that ends with a newline has no line after it.
     body = F.regexp_replace("value", "\n$", "")
