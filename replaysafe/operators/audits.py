@@ -17,7 +17,7 @@ from replaysafe.functions.columns import revenue
 
 ROW = ["order_id", "customer", "amount"]
 
-# Reference SQL: rows of the orders table that occur more than once.
+# The same result in SQL: rows of the orders table that occur more than once.
 DUPLICATE_ROWS_SQL = """
 SELECT order_id, customer, amount, source, count(*) AS count
 FROM ingested_orders
@@ -25,7 +25,7 @@ GROUP BY order_id, customer, amount, source
 HAVING count(*) > 1
 """
 
-# Reference SQL: rows, distinct order ids and revenue in cents per source.
+# The same result in SQL: rows, distinct order ids and revenue in cents per source.
 SOURCE_TOTALS_SQL = """
 SELECT source,
        count(*) AS n_rows,
@@ -37,7 +37,7 @@ FROM ingested_orders
 GROUP BY source
 """
 
-# Reference SQL: sources in which every distinct row occurs an even number of times.
+# The same result in SQL: sources in which every distinct row occurs an even number of times.
 REPLAYED_SOURCES_SQL = """
 WITH g AS (
   SELECT source, order_id, customer, amount, count(*) AS c

@@ -28,6 +28,42 @@ from replaysafe.storage import persist
 
 ROW_COLS = ["order_id", "customer", "amount"]
 
+# The same result in SQL: per call, its status, committed rows and the target version
+# after it, replaying calls in request_id order under the idempotent rule.
+WRITE_OUTCOMES_SQL = """
+WITH n AS (SELECT request_id, count(*) AS n FROM request_rows GROUP BY request_id),
+c AS (
+  SELECT w.request_id, w.target, w.app_id, w.txn_version, coalesce(n.n, 0) AS n_req
+  FROM write_requests w LEFT JOIN n ON w.request_id = n.request_id
+),
+p AS (
+  SELECT *, max(CASE WHEN app_id IS NOT NULL AND txn_version IS NOT NULL AND n_req > 0 THEN txn_version END)
+            OVER (PARTITION BY target, app_id ORDER BY request_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM c
+),
+s AS (
+  SELECT *, CASE WHEN (app_id IS NULL) <> (txn_version IS NULL) THEN 'rejected'
+                 WHEN app_id IS NOT NULL AND prior IS NOT NULL AND txn_version <= prior THEN 'skipped'
+                 WHEN n_req = 0 THEN 'empty'
+                 ELSE 'appended' END AS status
+  FROM p
+)
+SELECT request_id, target, status,
+       CAST(CASE WHEN status = 'appended' THEN n_req ELSE 0 END AS BIGINT) AS n_rows,
+       CAST(sum(CASE WHEN status = 'appended' THEN 1 ELSE 0 END)
+              OVER (PARTITION BY target ORDER BY request_id ROWS UNBOUNDED PRECEDING) - 1 AS BIGINT) AS table_version
+FROM s
+"""
+
+# The same result in SQL: the final targets after the versioned replay.
+VERSIONED_APPEND_SQL = f"""
+WITH o AS ({WRITE_OUTCOMES_SQL})
+SELECT o.target, r.order_id, r.customer, r.amount
+FROM request_rows r JOIN o ON r.request_id = o.request_id
+WHERE o.status = 'appended'
+"""
+
 
 class CallLog:
     """Decisions of replaying ``requests`` (request_id, target, app_id,

@@ -16,6 +16,15 @@ from replaysafe.schemas import BINARY_FILE_SCHEMA
 
 ARCHIVE_GLOB = "*.zip"
 
+# The same result in SQL: the deliveries a *.zip landing scan yields.
+ARCHIVE_SCAN_SQL = """
+SELECT path, regexp_extract(path, '[^/]*$') AS archive, modificationTime, length
+FROM landing_files
+WHERE regexp_extract(path, '[^/]*$') LIKE '%.zip'
+  AND left(regexp_extract(path, '[^/]*$'), 1) NOT IN ('_', '.')
+  AND length > 0
+"""
+
 
 def base_name(path: Column) -> Column:
     """Text after the last '/' of a path; spaces and case are kept."""

@@ -1,0 +1,47 @@
+"""Jobs compared with SQL that states their result, run by DuckDB on the same tables."""
+
+import collections
+import decimal
+
+import duckdb
+import pytest
+
+from replaysafe import jobs
+from replaysafe.operators import audits
+from replaysafe.plans import calls
+from replaysafe.sources import landing
+from tests.conftest import data
+
+CASES = [
+    ("duplicate_audit", audits.DUPLICATE_ROWS_SQL, ["ingested_orders"]),
+    ("source_totals", audits.SOURCE_TOTALS_SQL, ["ingested_orders"]),
+    ("replayed_sources", audits.REPLAYED_SOURCES_SQL, ["ingested_orders"]),
+    ("archive_scan", landing.ARCHIVE_SCAN_SQL, ["landing_files"]),
+    ("write_outcomes", calls.WRITE_OUTCOMES_SQL, ["write_requests", "request_rows"]),
+    ("versioned_append", calls.VERSIONED_APPEND_SQL, ["write_requests", "request_rows"]),
+]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return "nan" if v != v else round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return str(v)
+    if hasattr(v, "tzinfo") and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+@pytest.mark.parametrize("name,sql,tables", CASES)
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_job_equals_sql(spark, name, sql, tables, sf):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data(sf)}/{t}.parquet'")
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    expected = collections.Counter(tuple(_norm(v) for v in row) for row in rel.fetchall())
+    got_df = getattr(jobs, name)(spark, data(sf)).select(*cols)
+    got = collections.Counter(tuple(_norm(v) for v in row) for row in got_df.collect())
+    assert got == expected
