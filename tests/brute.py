@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations, one delivery or call at a time."""
+"""Plain-Python versions of the jobs, one delivery or call at a time."""
 
 import io
 import json
