@@ -36,6 +36,17 @@ KEY = ["path", "modificationTime", "delivery_id"]
 APP_PREFIX = "zip-ingest/"
 
 
+def spread(deliveries: DataFrame) -> DataFrame:
+    """Unzipping is CPU work per archive: when the input arrives in fewer
+    partitions than the cluster has cores (a log in one large file), hash the
+    deliveries over that many partitions first. A log spread over many files
+    is left as it is read, with no shuffle."""
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    if deliveries.rdd.getNumPartitions() < cores:
+        return deliveries.repartition(cores, "delivery_id")
+    return deliveries
+
+
 class DeliveryHistory:
     """Decisions of the exactly-once and at-least-once ingest over deliveries.
 
@@ -44,7 +55,7 @@ class DeliveryHistory:
     """
 
     def __init__(self, deliveries: DataFrame):
-        self.deliveries = deliveries
+        self.deliveries = spread(deliveries)
 
     # ------------------------------------------------------------ members
     @cached_property
@@ -162,10 +173,13 @@ class DeliveryHistory:
         marks = table.marks().select(F.col("app_id").alias("_app"))
         c = self.commits.withColumn("_app", F.concat(F.lit(APP_PREFIX), F.col("source")))
         c = c.join(marks, "_app", "left_anti")
-        if c.isEmpty():
-            return table
         c = c.join(self.commit_ids, KEY).join(self.batch_ids, "path")
         c = c.withColumn("commit_id", F.col("commit_id") + F.lit(base))
+        # One row per task to commit: written once, read by the data and the
+        # ledger write alike.
+        c = persist(c, self.deliveries.sparkSession, "tasks-to-commit")
+        if c.isEmpty():
+            return table
         rows = self._records_of(c, carry=["commit_id"])
         entries = c.select(F.col("_app").alias("app_id"), F.col("batch_id").alias("txn_version"), "n_rows", "commit_id")
         table.commit_all(rows, entries, first=base, on_stage=on_stage)
