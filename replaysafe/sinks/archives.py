@@ -175,10 +175,13 @@ def write_archives(members: DataFrame, folder: str, partitions: int | None = Non
 
 def export_orders(orders: DataFrame, folder: str) -> DataFrame:
     """Export an orders table as archives: ``source`` splits at its first '/'
-    into archive and member; sources without '/' are not exported."""
+    into archive and member. Sources without '/' are not exported, nor those
+    whose member part is empty or ends in '/', which a zip can only hold as
+    a directory entry."""
     src = F.col("source")
     cut = F.instr(src, "/")
-    members = orders.where(cut > 0).select(
+    member = F.expr("substring(source, instr(source, '/') + 1)")
+    members = orders.where((cut > 0) & (member != "") & ~member.endswith("/")).select(
         F.substring(src, F.lit(1), cut - 1).alias("archive"),
         F.expr("substring(source, instr(source, '/') + 1)").alias("member"),
         record_json().alias("json"),

@@ -127,14 +127,14 @@ class LedgerTable:
             return df.withColumnRenamed("commit_id", "table_version")
         return df.drop("commit_id")
 
-    def rows_of(self, commits: list[tuple[int, int]]) -> DataFrame:
-        """Rows of the given committed (batch, commit_id) pairs, tagged with
-        ``table_version``."""
-        batches = sorted({int(b) for b, _ in commits})
-        ids = sorted({int(c) for _, c in commits})
+    def rows_of(self, commits: DataFrame) -> DataFrame:
+        """Rows of the commits listed in ``commits`` (columns batch and
+        commit_id, e.g. ledger rows), tagged with ``table_version``. The join
+        is on the partition column, so only the listed writes are read."""
+        wanted = commits.select("batch", "commit_id").distinct()
         return (
             self._data(self.schema())
-            .where(F.col("batch").isin(batches) & F.col("commit_id").isin(ids))
+            .join(wanted, ["batch", "commit_id"], "left_semi")
             .drop("batch")
             .withColumnRenamed("commit_id", "table_version")
         )
@@ -337,9 +337,10 @@ class TableGroup:
         ``table`` and ``commit_id`` (from 0 per table); data first, then one
         ledger file per table."""
         body = rows.drop("table", "commit_id")
+        # No clustering by table before the write: every task writes its own
+        # files for the tables it holds, so a hot table spreads over tasks.
         (
             rows.withColumn("batch", F.lit(0).cast("long"))
-            .repartition("table")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("table", "batch")

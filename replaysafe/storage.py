@@ -52,3 +52,11 @@ def persist(df, spark: SparkSession, name: str):
     path = new_work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint()`` at the shared root when the session
+    names one in its settings but the context has none yet."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(spark)}/replaysafe/rdd-checkpoints")

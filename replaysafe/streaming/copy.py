@@ -56,9 +56,7 @@ def change_feed(spark: SparkSession, table: LedgerTable, feed_path: str, checkpo
     feed = LedgerTable(spark, feed_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # One row per commit of this micro-batch: bounded by the trigger size.
-        commits = [(r["batch"], r["commit_id"]) for r in batch.select("batch", "commit_id").distinct().collect()]
-        rows = table.rows_of(commits)
+        rows = table.rows_of(batch)
         for k, v in (tag or {}).items():
             rows = rows.withColumn(k, F.lit(v))
         feed.append(rows, app_id=current_query_id(batch), txn_version=batch_id)

@@ -24,6 +24,7 @@ from replaysafe.operators.decode import explode_records
 from replaysafe.schemas import ORDER_SCHEMA
 from replaysafe.sinks.ledger import LedgerTable
 from replaysafe.sources.landing import read_landing
+from replaysafe.storage import ensure_checkpoint_dir
 from replaysafe.streaming.drain import RunResult, drain
 
 
@@ -78,6 +79,7 @@ class ArchiveIngest:
         )
         # Pin the batch: the cut, the data write and the ledger write are
         # separate actions and must all see the same bytes.
+        ensure_checkpoint_dir(self.spark)
         members = members.checkpoint(eager=True)
         cut = first_bad_member(members)
         wanted = members.where(F.col("error").isNull() & F.col("good") & F.col("text").isNotNull())
