@@ -37,6 +37,30 @@ FROM ingested_orders
 GROUP BY source
 """
 
+# The same result in SQL: the first twenty rows in listing order.
+ORDERED_LISTING_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY source NULLS FIRST, order_id NULLS FIRST,
+                                        customer NULLS FIRST, amount NULLS FIRST) AS INTEGER) AS pos,
+       order_id, customer, amount, source
+FROM ingested_orders
+ORDER BY pos
+LIMIT 20
+"""
+
+# The same result in SQL: the table with replayed sources halved.
+REPAIR_REPLAYED_SQL = """
+WITH g AS (
+  SELECT source, order_id, customer, amount, count(*) AS c FROM ingested_orders GROUP BY ALL
+), flagged AS (
+  SELECT source FROM g GROUP BY source HAVING max(c % 2) = 0
+)
+SELECT order_id, customer, amount, source FROM ingested_orders
+WHERE source NOT IN (SELECT source FROM flagged)
+UNION ALL
+SELECT order_id, customer, amount, source
+FROM (SELECT g.*, unnest(range(c // 2)) AS k FROM g JOIN flagged USING (source))
+"""
+
 # The same result in SQL: sources in which every distinct row occurs an even number of times.
 REPLAYED_SOURCES_SQL = """
 WITH g AS (

@@ -56,6 +56,88 @@ SELECT request_id, target, status,
 FROM s
 """
 
+# The same result in SQL: marks after the versioned replay.
+TXN_MARKS_SQL = f"""
+WITH o AS ({WRITE_OUTCOMES_SQL})
+SELECT o.target, w.app_id, max(w.txn_version) AS max_version, count(*) AS n_commits,
+       arg_max(o.request_id, w.txn_version) AS last_request_id
+FROM o JOIN write_requests w ON o.request_id = w.request_id
+WHERE o.status = 'appended' AND w.app_id IS NOT NULL
+GROUP BY o.target, w.app_id
+"""
+
+# The same result in SQL: row count and latest version per target.
+TARGET_STATUS_SQL = f"""
+WITH o AS ({WRITE_OUTCOMES_SQL})
+SELECT target, CAST(sum(n_rows) AS BIGINT) AS n_rows, max(table_version) AS latest_version
+FROM o GROUP BY target
+"""
+
+# The same result in SQL: every versioned commit of every target.
+TARGET_HISTORY_SQL = f"""
+WITH o AS ({WRITE_OUTCOMES_SQL})
+SELECT o.target, o.table_version, w.app_id, w.txn_version
+FROM o JOIN write_requests w ON o.request_id = w.request_id
+WHERE o.status = 'appended' AND w.app_id IS NOT NULL
+"""
+
+# The same result in SQL: every call appended with no identity.
+PLAIN_APPEND_SQL = """
+SELECT w.target, r.order_id, r.customer, r.amount
+FROM request_rows r JOIN write_requests w ON r.request_id = w.request_id
+"""
+
+# The same result in SQL: skipped calls with rows, and rows the target lacks.
+SKIPPED_NEW_DATA_SQL = f"""
+WITH o AS ({WRITE_OUTCOMES_SQL}),
+final AS (
+  SELECT DISTINCT o.target, r.order_id, r.customer, r.amount
+  FROM request_rows r JOIN o ON r.request_id = o.request_id WHERE o.status = 'appended'
+),
+s AS (
+  SELECT o.request_id, o.target, w.app_id, w.txn_version
+  FROM o JOIN write_requests w ON o.request_id = w.request_id WHERE o.status = 'skipped'
+)
+SELECT s.request_id, s.target, s.app_id, s.txn_version, count(*) AS n_rows,
+       count(*) FILTER (WHERE NOT EXISTS (
+         SELECT 1 FROM final f WHERE f.target = s.target AND f.order_id IS NOT DISTINCT FROM r.order_id
+           AND f.customer IS NOT DISTINCT FROM r.customer AND f.amount IS NOT DISTINCT FROM r.amount)) AS n_absent
+FROM s JOIN request_rows r ON r.request_id = s.request_id
+GROUP BY s.request_id, s.target, s.app_id, s.txn_version
+"""
+
+# The same result in SQL: per call and task, the task-keyed outcome.
+KEYED_WRITE_OUTCOMES_SQL = """
+WITH parts AS (
+  SELECT request_id, task, count(*) AS n_rows FROM request_rows GROUP BY request_id, task
+), p AS (
+  SELECT parts.*, w.target, w.app_id || '/' || parts.task AS identity, w.txn_version
+  FROM parts JOIN write_requests w ON parts.request_id = w.request_id
+  WHERE w.app_id IS NOT NULL AND w.txn_version IS NOT NULL
+), g AS (
+  SELECT *, max(CASE WHEN task IS NOT NULL THEN txn_version END)
+            OVER (PARTITION BY target, identity ORDER BY request_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM p
+)
+SELECT request_id, task, CASE WHEN task IS NOT NULL THEN identity END AS app_id,
+       CASE WHEN task IS NULL THEN 'rejected'
+            WHEN prior IS NOT NULL AND txn_version <= prior THEN 'skipped'
+            ELSE 'appended' END AS status,
+       n_rows
+FROM g
+"""
+
+# The same result in SQL: the final targets of the task-keyed replay.
+KEYED_APPEND_SQL = f"""
+WITH k AS ({KEYED_WRITE_OUTCOMES_SQL})
+SELECT w.target, r.task, r.order_id, r.customer, r.amount
+FROM request_rows r
+JOIN k ON r.request_id = k.request_id AND r.task = k.task
+JOIN write_requests w ON r.request_id = w.request_id
+WHERE k.status = 'appended'
+"""
+
 # The same result in SQL: the final targets after the versioned replay.
 VERSIONED_APPEND_SQL = f"""
 WITH o AS ({WRITE_OUTCOMES_SQL})

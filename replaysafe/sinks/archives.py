@@ -25,6 +25,26 @@ from replaysafe.storage import filesystem
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(storage)
 
+# The same result in SQL: the members an export of the orders table writes.
+ARCHIVE_EXPORT_SQL = """
+SELECT split_part(source, '/', 1) AS archive, substr(source, strpos(source, '/') + 1) AS member,
+       count(*) AS n_records
+FROM ingested_orders
+WHERE strpos(source, '/') > 0 AND substr(source, strpos(source, '/') + 1) <> ''
+  AND NOT ends_with(substr(source, strpos(source, '/') + 1), '/')
+GROUP BY ALL
+"""
+
+# The same result in SQL: the rows an export and exactly-once ingest bring back.
+EXPORT_ROUNDTRIP_SQL = """
+SELECT order_id, customer, amount, source FROM ingested_orders
+WHERE strpos(source, '/') > 0
+  AND ends_with(split_part(source, '/', 1), '.zip')
+  AND left(split_part(source, '/', 1), 1) NOT IN ('_', '.')
+  AND substr(source, strpos(source, '/') + 1) <> ''
+  AND NOT ends_with(substr(source, strpos(source, '/') + 1), '/')
+"""
+
 WRITTEN_FILES = T.StructType([T.StructField("name", T.StringType()), T.StructField("n_bytes", T.LongType())])
 WRITTEN_MEMBERS = T.StructType(
     [

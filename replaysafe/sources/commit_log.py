@@ -14,6 +14,75 @@ from pyspark.sql import functions as F
 
 COMMIT_FILE = r"^[0-9]{20}\.json$"
 
+# The same parse in SQL: one row per line of a commit file, copies once.
+PARSED_LOG_SQL = r"""
+WITH f AS (
+  SELECT log_file, line_no, any_value(line) AS line FROM commit_log GROUP BY log_file, line_no
+), c AS (
+  SELECT regexp_extract(log_file, '^(.*)/_delta_log/', 1) AS table_path,
+         CAST(regexp_extract(log_file, '([0-9]{20})\.json$', 1) AS BIGINT) AS version,
+         line_no, line
+  FROM f WHERE regexp_matches(regexp_extract(log_file, '[^/]*$'), '^[0-9]{20}\.json$')
+), a AS (
+  SELECT *, CASE WHEN trim(line, ' ' || chr(9) || chr(13) || chr(10)) = '' THEN 'blank'
+                 WHEN NOT coalesce(json_valid(line), false) OR json_type(line) <> 'OBJECT'
+                      OR len(json_keys(line)) = 0 THEN 'corrupt'
+                 ELSE json_keys(line)[1] END AS action
+  FROM c
+), parsed AS (
+  SELECT table_path, version, line_no, action,
+         CASE WHEN action = 'txn' THEN json_extract_string(line, '$.txn.appId') END AS app_id,
+         CASE WHEN action = 'txn' THEN TRY_CAST(json_extract_string(line, '$.txn.version') AS BIGINT) END AS txn_version,
+         CASE WHEN action = 'add' THEN TRY_CAST(json_extract_string(line, '$.add.size') AS BIGINT) END AS add_size,
+         CASE WHEN action = 'commitInfo' THEN json_extract_string(line, '$.commitInfo.operation') END AS operation
+  FROM a
+)
+"""
+
+COMMIT_LOG_SCAN_SQL = PARSED_LOG_SQL + "SELECT table_path, version, line_no, action, app_id, txn_version FROM parsed"
+
+LOG_TABLE_STATUS_SQL = PARSED_LOG_SQL + """
+SELECT table_path, max(version) AS latest_version, min(version) AS first_version,
+       count(DISTINCT version) AS n_commit_files
+FROM parsed GROUP BY table_path
+"""
+
+TXN_HISTORY_SQL = PARSED_LOG_SQL + """
+SELECT table_path, version, line_no, app_id, txn_version FROM parsed WHERE action = 'txn'
+"""
+
+TXN_LATEST_MARKS_SQL = PARSED_LOG_SQL + """
+SELECT table_path, app_id, max(txn_version) AS max_txn_version,
+       max(version) FILTER (WHERE txn_version = mx) AS at_version, count(*) AS n_txns
+FROM (SELECT *, max(txn_version) OVER (PARTITION BY table_path, app_id) AS mx FROM parsed WHERE action = 'txn')
+GROUP BY table_path, app_id
+"""
+
+LOG_ACTION_COUNTS_SQL = PARSED_LOG_SQL + """
+SELECT table_path, count(DISTINCT version) AS n_commits,
+       count(*) FILTER (WHERE action = 'add') AS n_add,
+       count(*) FILTER (WHERE action = 'remove') AS n_remove,
+       count(*) FILTER (WHERE action = 'txn') AS n_txn,
+       CAST(coalesce(sum(add_size) FILTER (WHERE action = 'add'), 0) AS BIGINT) AS bytes_added,
+       count(*) FILTER (WHERE action = 'commitInfo' AND operation = 'STREAMING UPDATE') AS n_streaming
+FROM parsed GROUP BY table_path
+"""
+
+LOG_INTEGRITY_SQL = PARSED_LOG_SQL + """
+, pointers AS (
+  SELECT DISTINCT regexp_extract(log_file, '^(.*)/_delta_log/', 1) AS table_path
+  FROM commit_log WHERE regexp_extract(log_file, '[^/]*$') = '_last_checkpoint'
+)
+SELECT p.table_path, min(version) AS first_version, max(version) AS latest_version,
+       max(version) - min(version) + 1 - count(DISTINCT version) AS missing,
+       count(*) FILTER (WHERE action = 'blank') AS blank_lines,
+       count(*) FILTER (WHERE action = 'corrupt') AS corrupt_lines,
+       coalesce(max(version) FILTER (WHERE action = 'corrupt') = max(version), false) AS torn_tail,
+       bool_or(q.table_path IS NOT NULL) AS has_checkpoint_pointer
+FROM parsed p LEFT JOIN pointers q ON p.table_path = q.table_path
+GROUP BY p.table_path
+"""
+
 
 def read_log_folders(spark: SparkSession, table_paths: list[str]) -> DataFrame:
     """Lines of the ``_delta_log`` folders of the given tables, numbered from 1.

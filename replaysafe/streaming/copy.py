@@ -16,6 +16,10 @@ from replaysafe.schemas import LEDGER_SCHEMA
 from replaysafe.sinks.ledger import LedgerTable
 from replaysafe.streaming.drain import RunResult, current_query_id, drain
 
+# The same results in SQL: a copy holds the source's rows once per checkpoint.
+TABLE_COPY_SQL = "SELECT order_id, customer, amount, source FROM ingested_orders"
+TABLE_COPY_TWO_CHECKPOINTS_SQL = TABLE_COPY_SQL + " UNION ALL " + TABLE_COPY_SQL
+
 
 def copy_stream(spark: SparkSession, stream: DataFrame, target_path: str, checkpoint: str) -> RunResult:
     """Append every micro-batch of ``stream`` to the target, exactly once."""

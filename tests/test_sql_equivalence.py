@@ -9,7 +9,9 @@ import pytest
 from replaysafe import jobs
 from replaysafe.operators import audits
 from replaysafe.plans import calls
-from replaysafe.sources import landing
+from replaysafe.sinks import archives
+from replaysafe.sources import commit_log, landing
+from replaysafe.streaming import copy
 from tests.conftest import data
 
 CASES = [
@@ -19,6 +21,25 @@ CASES = [
     ("archive_scan", landing.ARCHIVE_SCAN_SQL, ["landing_files"]),
     ("write_outcomes", calls.WRITE_OUTCOMES_SQL, ["write_requests", "request_rows"]),
     ("versioned_append", calls.VERSIONED_APPEND_SQL, ["write_requests", "request_rows"]),
+    ("plain_append", calls.PLAIN_APPEND_SQL, ["write_requests", "request_rows"]),
+    ("txn_marks", calls.TXN_MARKS_SQL, ["write_requests", "request_rows"]),
+    ("target_status", calls.TARGET_STATUS_SQL, ["write_requests", "request_rows"]),
+    ("target_history", calls.TARGET_HISTORY_SQL, ["write_requests", "request_rows"]),
+    ("skipped_new_data", calls.SKIPPED_NEW_DATA_SQL, ["write_requests", "request_rows"]),
+    ("keyed_write_outcomes", calls.KEYED_WRITE_OUTCOMES_SQL, ["write_requests", "request_rows"]),
+    ("keyed_append", calls.KEYED_APPEND_SQL, ["write_requests", "request_rows"]),
+    ("commit_log_scan", commit_log.COMMIT_LOG_SCAN_SQL, ["commit_log"]),
+    ("log_table_status", commit_log.LOG_TABLE_STATUS_SQL, ["commit_log"]),
+    ("txn_history", commit_log.TXN_HISTORY_SQL, ["commit_log"]),
+    ("txn_latest_marks", commit_log.TXN_LATEST_MARKS_SQL, ["commit_log"]),
+    ("log_action_counts", commit_log.LOG_ACTION_COUNTS_SQL, ["commit_log"]),
+    ("log_integrity", commit_log.LOG_INTEGRITY_SQL, ["commit_log"]),
+    ("ordered_listing", audits.ORDERED_LISTING_SQL, ["ingested_orders"]),
+    ("repair_replayed_sources", audits.REPAIR_REPLAYED_SQL, ["ingested_orders"]),
+    ("archive_export", archives.ARCHIVE_EXPORT_SQL, ["ingested_orders"]),
+    ("export_reingest_roundtrip", archives.EXPORT_ROUNDTRIP_SQL, ["ingested_orders"]),
+    ("table_copy", copy.TABLE_COPY_SQL, ["ingested_orders"]),
+    ("table_copy_new_checkpoint", copy.TABLE_COPY_TWO_CHECKPOINTS_SQL, ["ingested_orders"]),
 ]
 
 
