@@ -81,6 +81,14 @@ FROM o JOIN write_requests w ON o.request_id = w.request_id
 WHERE o.status = 'appended' AND w.app_id IS NOT NULL
 """
 
+# The same result in SQL: every committed row with the version that added it.
+TARGET_CHANGE_FEED_SQL = f"""
+WITH o AS ({WRITE_OUTCOMES_SQL})
+SELECT o.target, o.table_version, r.order_id, r.customer, r.amount
+FROM request_rows r JOIN o ON r.request_id = o.request_id
+WHERE o.status = 'appended'
+"""
+
 # The same result in SQL: every call appended with no identity.
 PLAIN_APPEND_SQL = """
 SELECT w.target, r.order_id, r.customer, r.amount

@@ -22,6 +22,7 @@ CASES = [
     ("write_outcomes", calls.WRITE_OUTCOMES_SQL, ["write_requests", "request_rows"]),
     ("versioned_append", calls.VERSIONED_APPEND_SQL, ["write_requests", "request_rows"]),
     ("plain_append", calls.PLAIN_APPEND_SQL, ["write_requests", "request_rows"]),
+    ("target_change_feed", calls.TARGET_CHANGE_FEED_SQL, ["write_requests", "request_rows"]),
     ("txn_marks", calls.TXN_MARKS_SQL, ["write_requests", "request_rows"]),
     ("target_status", calls.TARGET_STATUS_SQL, ["write_requests", "request_rows"]),
     ("target_history", calls.TARGET_HISTORY_SQL, ["write_requests", "request_rows"]),

@@ -92,3 +92,46 @@ def test_stream_matches_history_plan(spark, workdir):
 
     assert sorted(map(key, live.collect())) == sorted(map(key, planned.collect()))
     assert sorted(r["order_id"] for r in live.collect()) == ["x", "y", "z"]
+
+
+def _orders(table):
+    return sorted((r["order_id"], r["source"]) for r in table.read().collect())
+
+
+def test_replays_edits_and_arrivals(spark, workdir):
+    landing, ck = f"{workdir}/landing", f"{workdir}/ck"
+    table = LedgerTable(spark, f"{workdir}/orders")
+
+    def run():
+        return ingest(spark, landing, table.path, ck, max_files_per_trigger=1).status
+
+    rec = [{"order_id": "a1", "customer": "x", "amount": 1.0}]
+    # First member bad: nothing lands, the batch fails.
+    drop(landing, "a.zip", {"1.json": "[{", "2.json": rec})
+    assert run() == "failed" and table.read().count() == 0
+    # Still broken on the replay: fails again, still nothing.
+    drop(landing, "a.zip", {"1.json": "null", "2.json": rec})
+    assert run() == "failed" and table.read().count() == 0
+    # Repaired: both members land under the same batch id.
+    drop(landing, "a.zip", {"1.json": [{"order_id": "a0", "customer": "x", "amount": 0.5}], "2.json": rec})
+    assert run() == "ok"
+    assert _orders(table) == [("a0", "a.zip/1.json"), ("a1", "a.zip/2.json")]
+    # Second archive: member 1 lands, member 2 is bad.
+    drop(landing, "b.zip", {"1.json": [{"order_id": "b1", "customer": "y", "amount": 2.0}], "2.json": "[1]"})
+    assert run() == "failed"
+    # A new archive arrives during the failure; the repair also edits b/1.
+    drop(landing, "c.zip", {"1.json": [{"order_id": "c1", "customer": "z", "amount": 3.0}]})
+    drop(landing, "b.zip", {"1.json": [{"order_id": "EDITED", "customer": "y", "amount": 2.0}],
+                            "2.json": [{"order_id": "b2", "customer": "y", "amount": 2.5}]})
+    assert run() == "ok"
+    got = _orders(table)
+    assert ("EDITED", "b.zip/1.json") not in got
+    assert [o for o, _ in got] == ["a0", "a1", "b1", "b2", "c1"]
+    # A new checkpoint restarts batch ids at 0, in file-time order: a.zip 0,
+    # c.zip 1, b.zip 2 (rewritten last). a and c were recorded at 0 and 2, so
+    # they are skipped; b was recorded at 1 < 2, so the version rule loads its
+    # current content again.
+    for k, name in enumerate(["a.zip", "c.zip", "b.zip"]):
+        os.utime(f"{landing}/{name}", (1_700_000_000 + k, 1_700_000_000 + k))
+    assert ingest(spark, landing, table.path, f"{workdir}/ck-new", max_files_per_trigger=1).status == "ok"
+    assert [o for o, _ in _orders(table)] == ["EDITED", "a0", "a1", "b1", "b2", "b2", "c1"]
