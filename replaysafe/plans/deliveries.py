@@ -311,18 +311,23 @@ class DeliveryHistory:
 
     def fingerprints(self) -> DataFrame:
         """Per good member of every delivery: a multiset fingerprint of its
-        records, equal for equal multisets (nulls equal, NaN equals NaN)."""
+        records, equal for equal multisets (nulls equal, NaN equals NaN).
+        Members holding ``[]`` get the fingerprint of the empty multiset."""
         texts = explode_archives(self.deliveries, with_text=True)
         recs = explode_records(texts.where(F.col("is_last") & F.col("good")), KEY + ["member"])
         amount = canonical_double(F.col("amount"))
         h1 = row_hash(F.col("order_id"), F.col("customer"), amount, seed="a")
         h2 = row_hash(F.col("order_id"), F.col("customer"), amount, seed="b")
         # Hashes are summed as decimals: exact, order independent, no overflow.
-        return recs.groupBy(*KEY, "member").agg(
-            F.count(F.lit(1)).alias("n"),
+        sums = recs.groupBy(*KEY, "member").agg(
             F.sum(h1.cast("decimal(38,0)")).alias("h1"),
             F.sum(h2.cast("decimal(38,0)")).alias("h2"),
         )
+        good = self.members.where(F.col("good")).select(*KEY, "member", F.col("n_records").alias("n"))
+        zero = F.lit(0).cast("decimal(38,0)")
+        return good.join(sums, KEY + ["member"], "left").select(
+            *KEY, "member", "n", F.coalesce("h1", zero).alias("h1"), F.coalesce("h2", zero).alias("h2")
+        )
 
     def ignored_corrections(self) -> DataFrame:
         """Committed members whose content a later delivery of the same path

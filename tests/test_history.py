@@ -47,3 +47,38 @@ def test_delivery_reports_are_consistent(spark):
     assert all(r["n_written"] == 0 for r in outcomes if r["status"] == "ignored")
     cut = h.cut().collect()
     assert all(not r["written"] or r["good"] for r in cut)
+
+
+def test_corrections_match_sequential_ingest(spark):
+    deliveries = _deliveries()
+    rows = sorted((d for d in deliveries if brute.is_archive(d[0], d[2])), key=lambda d: d[1])
+    committed = {}
+    done = set()
+    for path, t, _n, content in rows:
+        if path in done:
+            continue
+        ms = brute.members(content)
+        if ms is None:
+            continue
+        stopped = False
+        for name in sorted(ms, key=lambda s: s.encode("utf-8")):
+            reason, recs = brute.validate(name, ms[name])
+            if reason:
+                stopped = True
+                break
+            src = f"{path.rsplit('/', 1)[1]}/{name}"
+            if recs and src not in committed:
+                committed[src] = (t, collections.Counter(brute.as_row(src, r) for r in recs))
+        if not stopped:
+            done.add(path)
+    expected = set()
+    for path, t, _n, content in rows:
+        ms = brute.members(content) or {}
+        for name, payload in ms.items():
+            src = f"{path.rsplit('/', 1)[1]}/{name}"
+            if src in committed and t > committed[src][0]:
+                reason, recs = brute.validate(name, payload)
+                if reason is None and collections.Counter(brute.as_row(src, r) for r in recs) != committed[src][1]:
+                    expected.add((src, t.replace(tzinfo=None)))
+    got = {(r["source"], r["corrected_at"].replace(tzinfo=None)) for r in _history(spark).ignored_corrections().collect()}
+    assert got == expected
