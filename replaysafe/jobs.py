@@ -375,29 +375,23 @@ def table_copy_new_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def target_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each target of the versioned replay read as a stream of commits, each
-    commit delivered once and tagged with its version; run twice on one
-    checkpoint, the second run adds nothing."""
+    """Every target of the versioned replay read as a stream of commits, each
+    commit delivered once and tagged with its version; the stream runs twice
+    on one checkpoint, and the second run adds nothing."""
+    from pyspark.sql.types import _parse_datatype_string
+
     from replaysafe.sinks.ledger import LedgerTable
     from replaysafe.storage import new_work_dir
-    from replaysafe.streaming.copy import change_feed
+    from replaysafe.streaming.copy import group_change_feed
 
     _, group = _replayed_targets(spark, tables_dir, "versioned")
     work = new_work_dir(spark, "feed")
-    names = [r["target"] for r in table(spark, tables_dir, "write_requests").select("target").distinct().collect()]
-    for name in sorted(names):
-        source = group.table(name)
-        if source.latest_version() < 0:
-            continue
-        for _ in range(2):
-            result = change_feed(spark, source, f"{work}/feed/{name}", f"{work}/checkpoint/{name}", {"target": name})
-            if not result.ok:
-                raise RuntimeError(f"change feed of {name} failed: {result.error}")
-    frames = [LedgerTable(spark, f"{work}/feed/{n}").read() for n in sorted(names)]
-    frames = [f for f in frames if "target" in f.columns]
-    if not frames:
+    body = _parse_datatype_string(ORDER_BODY)
+    for _ in range(2):
+        result = group_change_feed(spark, group, body, f"{work}/feed", f"{work}/checkpoint")
+        if not result.ok:
+            raise RuntimeError(f"change feed failed: {result.error}")
+    feed = LedgerTable(spark, f"{work}/feed")
+    if feed.latest_version() < 0:
         return spark.createDataFrame([], "target string, table_version long, order_id string, customer string, amount double")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select("target", "table_version", "order_id", "customer", "amount")
+    return feed.read().select(F.col("table").alias("target"), "table_version", "order_id", "customer", "amount")

@@ -370,6 +370,25 @@ class TableGroup:
                 return self.spark.createDataFrame([], schema)
             raise
 
+    def rows_of(self, body: T.StructType, commits: DataFrame) -> DataFrame:
+        """Rows of the commits listed in ``commits`` (table, batch, commit_id),
+        tagged with ``table`` and ``table_version``."""
+        schema = T.StructType(
+            body.fields
+            + [
+                T.StructField("commit_id", T.LongType()),
+                T.StructField("table", T.StringType()),
+                T.StructField("batch", T.LongType()),
+            ]
+        )
+        wanted = commits.select("table", "batch", "commit_id").distinct()
+        data = self.spark.read.schema(schema).parquet(self.data_dir)
+        return (
+            data.join(wanted, ["table", "batch", "commit_id"], "left_semi")
+            .drop("batch")
+            .withColumnRenamed("commit_id", "table_version")
+        )
+
     def read(self, body: T.StructType, with_version: bool = False) -> DataFrame:
         """Committed rows of every table, with ``table``: data without a
         ledger entry is left out."""

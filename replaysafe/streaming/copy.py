@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from replaysafe.schemas import LEDGER_SCHEMA
-from replaysafe.sinks.ledger import LedgerTable
+from replaysafe.sinks.ledger import LedgerTable, TableGroup
 from replaysafe.streaming.drain import RunResult, current_query_id, drain
 
 # The same results in SQL: a copy holds the source's rows once per checkpoint.
@@ -66,3 +66,21 @@ def change_feed(spark: SparkSession, table: LedgerTable, feed_path: str, checkpo
         feed.append(rows, app_id=current_query_id(batch), txn_version=batch_id)
 
     return drain(commit_stream(spark, table, max_commits_per_trigger), process, checkpoint)
+
+
+def group_change_feed(spark: SparkSession, group: TableGroup, body: T.StructType, feed_path: str, checkpoint: str,
+                      max_commits_per_trigger: int | None = None) -> RunResult:
+    """One stream over the ledgers of every table of a group: each commit of
+    each table is delivered once into the feed table, tagged with ``table``
+    and ``table_version``."""
+    feed = LedgerTable(spark, feed_path)
+    schema = T.StructType([T.StructField("table", T.StringType())] + LEDGER_SCHEMA.fields)
+    reader = spark.readStream.schema(schema)
+    if max_commits_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_commits_per_trigger))
+    commits = reader.parquet(group.ledger_dir)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        feed.append(group.rows_of(body, batch), app_id=current_query_id(batch), txn_version=batch_id)
+
+    return drain(commits, process, checkpoint)
