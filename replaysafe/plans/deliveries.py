@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaysafe.functions.columns import canonical_double, row_hash, source_of
@@ -99,11 +99,12 @@ class DeliveryHistory:
             "first_bad",
         )
         s = s.withColumn("completes", F.col("opens") & (F.col("n_bad") == 0))
-        earlier = Window.partitionBy("path").orderBy("modificationTime", "delivery_id").rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        s = s.withColumn("ignored", F.coalesce(F.max(F.col("completes").cast("int")).over(earlier), F.lit(0)) == 1)
-        return s
+        # "An earlier delivery of this path completed", as a blocked scan so a
+        # path delivered very many times still spreads over tasks.
+        day = F.floor(F.unix_seconds(F.col("modificationTime")) / F.lit(86400))
+        s = running(s, ["path"], ["modificationTime", "delivery_id"], F.col("completes").cast("int"), "_prior",
+                    how="max", block_of=day)
+        return s.withColumn("ignored", F.coalesce(F.col("_prior"), F.lit(0)) == 1).drop("_prior")
 
     @cached_property
     def written(self) -> DataFrame:
