@@ -84,10 +84,3 @@ def read_delivery_log(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn(
         "delivery_id", F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
     )
-
-
-def delivery_log_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The archive deliveries of a delivery log, without their bytes."""
-    return archive_deliveries(read_delivery_log(spark, path)).select(
-        "path", "archive", "modificationTime", "length"
-    )

@@ -1,7 +1,6 @@
 import collections
 
 import duckdb
-import pandas as pd
 
 from replaysafe.operators import audits
 from tests.conftest import data

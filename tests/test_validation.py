@@ -74,3 +74,10 @@ def test_explode_archives_edge_cases(spark):
     for p in ("/l/junk.zip", "/l/cut.zip"):
         [r] = by_path[p]
         assert r["error"] == "not_zip" and r["member"] is None and r["n_bytes"] is None
+
+
+def test_lineage_tag_keeps_names_exactly(spark):
+    from replaysafe.operators.decode import with_source
+
+    df = spark.createDataFrame([("batch 01.zip", "10.json"), ("B.zip", " x/y.json")], "archive string, member string")
+    assert [r["source"] for r in with_source(df).collect()] == ["batch 01.zip/10.json", "B.zip/ x/y.json"]
