@@ -86,20 +86,23 @@ class LedgerTable:
                 return self.spark.createDataFrame([], LEDGER_SCHEMA)
             raise
 
-    def _head(self):
-        row = self.ledger().agg(F.max("commit_id").alias("v"), F.max("batch").alias("b")).first()
+    def _state(self) -> tuple[int, int, T.StructType | None]:
+        """Latest version, last committed write and row schema, in one scan
+        of the ledger."""
+        row = self.ledger().agg(
+            F.max("commit_id").alias("v"), F.max("batch").alias("b"), F.max_by("table_schema", "commit_id").alias("s")
+        ).first()
         if row is None or row["v"] is None:
-            return -1, -1
-        return int(row["v"]), int(row["b"])
+            return -1, -1, None
+        return int(row["v"]), int(row["b"]), T.StructType.fromJson(json.loads(row["s"]))
 
     def latest_version(self) -> int:
         """Highest committed version, -1 for a table with no commit."""
-        return self._head()[0]
+        return self._state()[0]
 
     def schema(self) -> T.StructType | None:
         """The row schema recorded with the latest write."""
-        row = self.ledger().orderBy(F.col("commit_id").desc()).select("table_schema").first()
-        return None if row is None else T.StructType.fromJson(json.loads(row["table_schema"]))
+        return self._state()[2]
 
     def _data(self, schema: T.StructType) -> DataFrame:
         full = T.StructType(
@@ -114,8 +117,7 @@ class LedgerTable:
         partition filter, so their files are never opened. ``with_version``
         adds ``table_version``, the commit that added each row.
         """
-        latest, last_batch = self._head()
-        schema = self.schema()
+        latest, last_batch, schema = self._state()
         if schema is None or latest < 0:
             empty = schema or T.StructType([])
             if with_version:
@@ -167,8 +169,8 @@ class LedgerTable:
         )
 
     # ---------------------------------------------------------------- writes
-    def _check_schema(self, df: DataFrame) -> None:
-        current = self.schema()
+    def _check_schema(self, df: DataFrame, current: T.StructType | None = None) -> None:
+        current = current if current is not None else self.schema()
         if current is not None and not _same_schema(current, df.schema):
             raise ValueError(
                 f"rows do not match the table: {df.schema.simpleString()} vs {current.simpleString()}"
@@ -200,8 +202,8 @@ class LedgerTable:
         """
         if (app_id is None) != (txn_version is None):
             raise ValueError("give both app_id and txn_version, or neither")
-        self._check_schema(df)
-        latest = self.latest_version()
+        latest, _, current = self._state()
+        self._check_schema(df, current)
         if app_id is not None:
             mark = self.marks().where(F.col("app_id") == F.lit(app_id)).first()
             if mark is not None and int(txn_version) <= int(mark["txn_version"]):
@@ -265,8 +267,9 @@ class LedgerTable:
         )
         committing = parts.where(F.col("status") == "appended").select("_task")
         rows = keyed.join(committing, keyed["_task"].eqNullSafe(committing["_task"]), "left_semi").select(*df.columns)
-        self._check_schema(rows)
-        n = self.latest_version() + 1
+        latest, _, current = self._state()
+        self._check_schema(rows, current)
+        n = latest + 1
         self._write_data(rows.withColumn("commit_id", F.lit(n).cast("long")), n)
         if on_stage:
             on_stage(CommitStages.DATA_WRITTEN, n)
