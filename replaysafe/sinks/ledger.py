@@ -293,6 +293,27 @@ class LedgerTable:
             F.lit(version_after).cast("long").alias("table_version"),
         )
 
+    def commit(
+        self, rows: DataFrame, entries: DataFrame, on_stage: Callable[[str, int], None] | None = None
+    ) -> int:
+        """Write ``rows`` and their ledger ``entries`` (app_id, txn_version,
+        n_rows) as the next commit, for callers that have already decided what
+        commits. Returns the new version, or the current one when there is
+        nothing to record."""
+        latest, _, current = self._state()
+        self._check_schema(rows, current)
+        n = latest + 1
+        self._write_data(rows.withColumn("commit_id", F.lit(n).cast("long")), n)
+        if on_stage:
+            on_stage(CommitStages.DATA_WRITTEN, n)
+        entries = entries.withColumn("commit_id", F.lit(n).cast("long"))
+        if entries.isEmpty():
+            return latest
+        self._write_ledger(entries, rows.schema, n)
+        if on_stage:
+            on_stage(CommitStages.LEDGER_WRITTEN, n)
+        return n
+
     # ----------------------------------------------------------- bulk replay
     def commit_all(
         self, rows: DataFrame, entries: DataFrame, first: int, on_stage: Callable[[str, int], None] | None = None
