@@ -135,3 +135,27 @@ def test_replays_edits_and_arrivals(spark, workdir):
         os.utime(f"{landing}/{name}", (1_700_000_000 + k, 1_700_000_000 + k))
     assert ingest(spark, landing, table.path, f"{workdir}/ck-new", max_files_per_trigger=1).status == "ok"
     assert [o for o, _ in _orders(table)] == ["EDITED", "a0", "a1", "b1", "b2", "b2", "c1"]
+
+
+def test_jobs_per_batch_do_not_grow_with_members(spark, workdir):
+    from replaysafe.streaming.ingest import ArchiveIngest
+
+    tracker = spark.sparkContext.statusTracker()
+    counts = []
+    for n in (2, 40):
+        landing = f"{workdir}/landing-{n}"
+        members = {f"m-{i:03d}.json": [{"order_id": f"o-{i}", "customer": "c", "amount": 1.5}] for i in range(n)}
+        drop(landing, "a.zip", members)
+        drop(landing, "b.zip", members)
+        job = ArchiveIngest(spark, f"{workdir}/orders-{n}")
+        stream = read_landing(spark, landing, streaming=True).select("path", "archive", "content")
+        query = (
+            stream.writeStream.foreachBatch(job.process_batch)
+            .option("checkpointLocation", f"{workdir}/ck-{n}")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+        counts.append(len(tracker.getJobIdsForGroup(str(query.runId))))
+        assert LedgerTable(spark, f"{workdir}/orders-{n}").read().count() == 2 * n
+    assert counts[0] == counts[1]
