@@ -8,6 +8,8 @@ archive export and audits of duplicates and transaction logs.
 """
 
 from replaysafe.schemas import BINARY_FILE_SCHEMA, ORDER_SCHEMA
-from replaysafe.sinks.ledger import LedgerTable
+from replaysafe.sinks.ledger import KeyedWriter, LedgerTable
+from replaysafe.streaming.drain import RunResult, drain
+from replaysafe.streaming.ingest import ingest
 
-__all__ = ["BINARY_FILE_SCHEMA", "ORDER_SCHEMA", "LedgerTable"]
+__all__ = ["BINARY_FILE_SCHEMA", "ORDER_SCHEMA", "KeyedWriter", "LedgerTable", "RunResult", "drain", "ingest"]

@@ -77,3 +77,16 @@ def test_crash_between_data_and_ledger_is_invisible(spark, workdir):
     assert t.read().count() == 1 and t.latest_version() == 0
     assert t.append(spark.createDataFrame([("o-2", "b", 2.0)], SCHEMA), "app", 1).first()["status"] == "appended"
     assert sorted(r["order_id"] for r in t.read().collect()) == ["o-1", "o-2"]
+
+
+def test_keyed_writer_skips_a_replayed_batch(spark, workdir):
+    from replaysafe import KeyedWriter
+
+    writer = KeyedWriter("zip-ingest")
+    df = spark.createDataFrame([("o-1", "a", 1.0)], SCHEMA)
+    path = f"{workdir}/w"
+    assert writer.append(df, path, 0, "a.zip/1.json").first()["status"] == "appended"
+    assert writer.append(df, path, 1, "a.zip/2.json").first()["status"] == "appended"
+    assert writer.append(df, path, 1, "a.zip/2.json").first()["status"] == "skipped"
+    assert writer.append(df, path, 1, "a.zip/1.json").first()["status"] == "appended"
+    assert LedgerTable(spark, path).read().count() == 3
