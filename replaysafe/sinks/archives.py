@@ -108,37 +108,43 @@ def record_json() -> F.Column:
 def write_archives(members: DataFrame, folder: str, partitions: int | None = None) -> DataFrame:
     """Write zip archives from executors: one archive per ``archive`` value.
 
-    ``members`` has ``archive, member`` and either ``json`` (one record as a
-    JSON object per row; a member becomes one JSON array of its rows) or
-    ``payload`` (the member's bytes, written unchanged). Rows are clustered by
-    archive and sorted by member, and each task streams its archives into the
-    zip writer, so a member is never built as one value in memory.
-    Returns one row per member written: archive, member, n_records.
+    ``members`` has ``archive, member`` and ``json`` (one record as a JSON
+    object per row; a member becomes one JSON array of its rows), ``payload``
+    (the member's bytes, written unchanged), or both, one of them set per
+    member. Rows are clustered by archive and sorted by member, and each task
+    streams its archives into the zip writer, so a member is never built as
+    one value in memory. Returns one row per member written: archive, member,
+    n_records (rows written into it).
     """
+    has_json = "json" in members.columns
     has_payload = "payload" in members.columns
-    cols = ["archive", "member"] + (["payload"] if has_payload else ["json"])
+    cols = ["archive", "member",
+            F.col("json") if has_json else F.lit(None).cast("string").alias("json"),
+            F.col("payload") if has_payload else F.lit(None).cast("binary").alias("payload")]
     n = partitions or members.sparkSession.sparkContext.defaultParallelism
     rows = members.select(*cols).repartition(n, "archive").sortWithinPartitions("archive", "member")
     fs_root = folder
 
     def run(batches: Iterator):
+        import uuid
         import zipfile
 
         import pyarrow as pa
 
         fs, base = filesystem(fs_root)
         fs.create_dir(base, recursive=True)
-        out_a, out_m, out_n = [], [], []
-        state = {"archive": None, "member": None, "zip": None, "entry": None, "count": 0, "stream": None, "tmp": None}
+        out = {"archive": [], "member": [], "n_records": []}
+        state = {"archive": None, "member": None, "zip": None, "entry": None, "raw": False, "count": 0,
+                 "stream": None, "tmp": None}
 
         def close_member():
             if state["entry"] is not None:
-                if not has_payload:
+                if not state["raw"]:
                     state["entry"].write(b"]")
                 state["entry"].close()
-                out_a.append(state["archive"])
-                out_m.append(state["member"])
-                out_n.append(state["count"])
+                out["archive"].append(state["archive"])
+                out["member"].append(state["member"])
+                out["n_records"].append(state["count"])
                 state["entry"] = None
 
         def close_archive():
@@ -149,46 +155,44 @@ def write_archives(members: DataFrame, folder: str, partitions: int | None = Non
                 fs.move(state["tmp"], f"{base}/{state['archive']}")
                 state["zip"] = None
 
-        def open_archive(name):
-            import uuid
-
-            state["tmp"] = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
-            state["stream"] = fs.open_output_stream(state["tmp"])
-            state["zip"] = zipfile.ZipFile(state["stream"], "w", compression=zipfile.ZIP_DEFLATED)
-            state["archive"] = name
+        def flush():
+            batch = pa.RecordBatch.from_arrays(
+                [pa.array(out["archive"], pa.string()), pa.array(out["member"], pa.string()),
+                 pa.array(out["n_records"], pa.int64())],
+                names=["archive", "member", "n_records"],
+            )
+            for v in out.values():
+                v.clear()
+            return batch
 
         for batch in batches:
-            archives = batch.column("archive").to_pylist()
-            names = batch.column("member").to_pylist()
-            values = batch.column(cols[2]).to_pylist()
-            for archive, member, value in zip(archives, names, values):
+            columns = [batch.column(c).to_pylist() for c in ("archive", "member", "json", "payload")]
+            for archive, member, text, payload in zip(*columns):
                 if archive != state["archive"]:
                     close_archive()
-                    open_archive(archive)
+                    state["tmp"] = f"{base}/.{archive}.{uuid.uuid4().hex}.tmp"
+                    state["stream"] = fs.open_output_stream(state["tmp"])
+                    state["zip"] = zipfile.ZipFile(state["stream"], "w", compression=zipfile.ZIP_DEFLATED)
+                    state["archive"] = archive
+                    state["member"] = None
                 if member != state["member"] or state["entry"] is None:
                     close_member()
                     state["member"] = member
                     state["entry"] = state["zip"].open(member, "w", force_zip64=True)
                     state["count"] = 0
-                    if not has_payload:
+                    state["raw"] = payload is not None
+                    if not state["raw"]:
                         state["entry"].write(b"[")
-                if has_payload:
-                    state["entry"].write(value or b"")
+                if state["raw"]:
+                    state["entry"].write(payload or b"")
                 else:
-                    state["entry"].write((b", " if state["count"] else b"") + value.encode("utf-8"))
-                    state["count"] += 1
-            if len(out_a) > 1000:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(out_a, pa.string()), pa.array(out_m, pa.string()), pa.array(out_n, pa.int64())],
-                    names=["archive", "member", "n_records"],
-                )
-                out_a, out_m, out_n = [], [], []
+                    state["entry"].write((b", " if state["count"] else b"") + text.encode("utf-8"))
+                state["count"] += 1
+            if len(out["archive"]) > 1000:
+                yield flush()
         close_archive()
-        if out_a:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(out_a, pa.string()), pa.array(out_m, pa.string()), pa.array(out_n, pa.int64())],
-                names=["archive", "member", "n_records"],
-            )
+        if out["archive"]:
+            yield flush()
 
     return rows.mapInArrow(run, WRITTEN_MEMBERS)
 
