@@ -281,6 +281,15 @@ def ingest_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def ingest_commit_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every delivery exactly once, then check each commit of the
+    table: the rows its ledger records against the rows its write holds."""
+    from replaysafe.storage import new_work_dir
+
+    table = delivery_history(spark, tables_dir).write_exactly_once(new_work_dir(spark, "orders"))
+    return table.audit()
+
+
 def ingest_at_least_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orders table the same ingest leaves without transaction ids."""
     return delivery_history(spark, tables_dir).at_least_once()

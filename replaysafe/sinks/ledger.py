@@ -160,6 +160,34 @@ class LedgerTable:
             .orderBy("table_version", "app_id")
         )
 
+    def audit(self) -> DataFrame:
+        """Check every commit: the rows its ledger entries record against the
+        rows its committed write holds. One row per commit: table_version,
+        n_entries, ledger_rows, data_rows, consistent. A commit whose data was
+        lost or altered after its ledger entry shows as inconsistent."""
+        latest, last_batch, schema = self._state()
+        entries = self.ledger().groupBy(F.col("commit_id").alias("table_version")).agg(
+            F.count(F.lit(1)).alias("n_entries"), F.sum("n_rows").cast("long").alias("ledger_rows")
+        )
+        if schema is None:
+            return entries.select(
+                "table_version", "n_entries", "ledger_rows", F.lit(0).cast("long").alias("data_rows"),
+                (F.col("ledger_rows") == 0).alias("consistent"),
+            )
+        data = (
+            self._data(schema)
+            .where((F.col("batch") <= F.lit(last_batch)) & (F.col("commit_id") <= F.lit(latest)))
+            .groupBy(F.col("commit_id").alias("table_version"))
+            .agg(F.count(F.lit(1)).alias("data_rows"))
+        )
+        out = entries.join(data, "table_version", "full_outer")
+        return out.select(
+            "table_version",
+            F.coalesce("n_entries", F.lit(0)).cast("long").alias("n_entries"),
+            F.coalesce("ledger_rows", F.lit(0)).cast("long").alias("ledger_rows"),
+            F.coalesce("data_rows", F.lit(0)).cast("long").alias("data_rows"),
+        ).withColumn("consistent", F.col("ledger_rows") == F.col("data_rows"))
+
     def status(self) -> DataFrame:
         """One row: ``n_rows`` and ``latest_version`` (-1 for no commit)."""
         agg = self.ledger().agg(F.sum("n_rows").alias("n"), F.max("commit_id").alias("v"))

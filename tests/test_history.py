@@ -82,3 +82,10 @@ def test_corrections_match_sequential_ingest(spark):
                     expected.add((src, t.replace(tzinfo=None)))
     got = {(r["source"], r["corrected_at"].replace(tzinfo=None)) for r in _history(spark).ignored_corrections().collect()}
     assert got == expected
+
+
+def test_written_history_is_consistent(spark, workdir):
+    table = _history(spark).write_exactly_once(f"{workdir}/orders")
+    audit = table.audit().collect()
+    assert audit and all(r["consistent"] for r in audit)
+    assert sum(r["ledger_rows"] for r in audit) == table.read().count()

@@ -90,3 +90,17 @@ def test_keyed_writer_skips_a_replayed_batch(spark, workdir):
     assert writer.append(df, path, 1, "a.zip/2.json").first()["status"] == "skipped"
     assert writer.append(df, path, 1, "a.zip/1.json").first()["status"] == "appended"
     assert LedgerTable(spark, path).read().count() == 3
+
+
+def test_audit_finds_a_commit_whose_data_changed(spark, workdir):
+    t = LedgerTable(spark, f"{workdir}/a")
+    for i in range(3):
+        rows = [(f"o-{i}-{k}", "c", 1.0) for k in range(i + 1)]
+        t.append(spark.createDataFrame(rows, SCHEMA), "app", i)
+    assert all(r["consistent"] for r in t.audit().collect())
+    # Rewrite the data of commit 1 with one row missing, as a damaged copy would.
+    spark.createDataFrame([("o-1-0", "c", 1.0, 1)], SCHEMA + ", commit_id long").write.mode("overwrite").parquet(
+        f"{t.data_dir}/batch=1"
+    )
+    bad = {r["table_version"]: (r["ledger_rows"], r["data_rows"], r["consistent"]) for r in t.audit().collect()}
+    assert bad == {0: (1, 1, True), 1: (2, 1, False), 2: (3, 3, True)}
