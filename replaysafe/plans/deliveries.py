@@ -104,7 +104,9 @@ class DeliveryHistory:
         day = F.floor(F.unix_seconds(F.col("modificationTime")) / F.lit(86400))
         s = running(s, ["path"], ["modificationTime", "delivery_id"], F.col("completes").cast("int"), "_prior",
                     how="max", block_of=day)
-        return s.withColumn("ignored", F.coalesce(F.col("_prior"), F.lit(0)) == 1).drop("_prior")
+        s = s.withColumn("ignored", F.coalesce(F.col("_prior"), F.lit(0)) == 1).drop("_prior")
+        # One row per delivery, read by every later decision: written once.
+        return persist(s, self.deliveries.sparkSession, "delivery-summary")
 
     @cached_property
     def written(self) -> DataFrame:
@@ -119,7 +121,7 @@ class DeliveryHistory:
         committed it. Members without records record no task."""
         first = F.min(F.struct("modificationTime", "delivery_id", "path", "member", "n_records")).alias("c")
         c = self.written.where(F.col("n_records") > 0).groupBy("source").agg(first)
-        return c.select(
+        c = c.select(
             "source",
             F.col("c.path").alias("path"),
             F.col("c.modificationTime").alias("modificationTime"),
@@ -127,6 +129,8 @@ class DeliveryHistory:
             F.col("c.member").alias("member"),
             F.col("c.n_records").alias("n_rows"),
         )
+        # One row per committed task, read by several reports: written once.
+        return persist(c, self.deliveries.sparkSession, "committed-tasks")
 
     @cached_property
     def batch_ids(self) -> DataFrame:
