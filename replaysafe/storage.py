@@ -42,18 +42,46 @@ def filesystem(path: str):
     return fs.LocalFileSystem(), local_path(path)
 
 
-def persist(df, spark: SparkSession, name: str):
+def persist(df, spark: SparkSession, name: str, made: list | None = None):
     """Write ``df`` as a Parquet table under the shared root and read it back.
 
     Used for small, reused intermediate results (one row per call or per
     delivery): later plans read the table instead of recomputing the lineage,
-    and a lost executor costs a re-read, not a recomputation.
+    and a lost executor costs a re-read, not a recomputation. The folder is
+    appended to ``made`` when given, so that its maker can remove it.
     """
     path = new_work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
+    if made is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Folders a step makes for itself and removes when it ends.
+
+    Only folders created through this object are removed, never a path that
+    came from an argument, a setting or the data.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.made: list[str] = []
+
+    def persist(self, df, name: str):
+        return persist(df, self.spark, name, self.made)
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        for path in self.made:
+            fs, local = filesystem(path)
+            fs.delete_dir(local)
+        self.made.clear()
+        return False
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint()`` at the shared root when the session
     names one in its settings but the context has none yet."""

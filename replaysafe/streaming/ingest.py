@@ -24,7 +24,7 @@ from replaysafe.operators.decode import explode_records
 from replaysafe.schemas import ORDER_SCHEMA
 from replaysafe.sinks.ledger import LedgerTable
 from replaysafe.sources.landing import read_landing
-from replaysafe.storage import ensure_checkpoint_dir, persist
+from replaysafe.storage import Scratch, ensure_checkpoint_dir
 from replaysafe.streaming.drain import RunResult, drain
 
 
@@ -84,47 +84,48 @@ class ArchiveIngest:
         replay whose members have all committed writes nothing.
         """
         ensure_checkpoint_dir(self.spark)
-        pinned = batch.select("path", "archive", "content").checkpoint(eager=True)
-        every = not self.exactly_once
-        meta = explode_archives(
-            pinned, passthrough=("path", "archive"), with_text=False, every_entry=every, record_schema=self.record_schema
-        )
-        meta = persist(meta, self.spark, f"batch-{batch_id}-members")
-        cut = first_bad_member(meta)
-        wanted = meta.where(F.col("error").isNull() & F.col("good") & (F.col("n_records") > 0))
-        if self.exactly_once:
-            wanted = wanted.where(F.col("is_last"))
-        wanted = before_cut(wanted, cut).withColumn("source", source_of(F.col("archive"), F.col("member")))
-        if self.exactly_once:
-            marks = self.table.marks().where(F.col("txn_version") >= F.lit(batch_id)).select(
-                F.col("app_id").alias("_app")
+        with Scratch(self.spark) as scratch:
+            pinned = batch.select("path", "archive", "content").checkpoint(eager=True)
+            every = not self.exactly_once
+            meta = explode_archives(
+                pinned, passthrough=("path", "archive"), with_text=False, every_entry=every, record_schema=self.record_schema
             )
-            wanted = wanted.withColumn("_app", F.concat(F.lit(self.app_prefix + "/"), F.col("source")))
-            wanted = wanted.join(marks, "_app", "left_anti")
-        wanted = persist(wanted, self.spark, f"batch-{batch_id}-to-write")
-        if not wanted.isEmpty():
-            keys = ["path", "member"] if self.exactly_once else ["path", "member", "entry_no"]
-            texts = explode_archives(
-                pinned, passthrough=("path", "archive"), validate=False, every_entry=every,
-                record_schema=self.record_schema,
-            ).where(F.col("text").isNotNull())
+            meta = scratch.persist(meta, f"batch-{batch_id}-members")
+            cut = first_bad_member(meta)
+            wanted = meta.where(F.col("error").isNull() & F.col("good") & (F.col("n_records") > 0))
             if self.exactly_once:
-                texts = texts.where(F.col("is_last"))
-            texts = texts.join(wanted.select(*keys), keys, "left_semi")
-            texts = texts.withColumn("source", source_of(F.col("archive"), F.col("member")))
-            fields = [f.name for f in self.record_schema.fields]
-            records = explode_records(texts, ["source"], self.record_schema).select(*fields, "source")
+                wanted = wanted.where(F.col("is_last"))
+            wanted = before_cut(wanted, cut).withColumn("source", source_of(F.col("archive"), F.col("member")))
             if self.exactly_once:
-                entries = wanted.select(
-                    F.col("_app").alias("app_id"), F.lit(batch_id).cast("long").alias("txn_version"),
-                    F.col("n_records").alias("n_rows"),
+                marks = self.table.marks().where(F.col("txn_version") >= F.lit(batch_id)).select(
+                    F.col("app_id").alias("_app")
                 )
-            else:
-                entries = wanted.agg(F.sum("n_records").alias("n_rows")).select(
-                    F.lit(None).cast("string").alias("app_id"), F.lit(None).cast("long").alias("txn_version"),
-                    F.col("n_rows").cast("long"),
-                )
-            self.table.commit(records, entries, on_stage=self.on_stage)
+                wanted = wanted.withColumn("_app", F.concat(F.lit(self.app_prefix + "/"), F.col("source")))
+                wanted = wanted.join(marks, "_app", "left_anti")
+            wanted = scratch.persist(wanted, f"batch-{batch_id}-to-write")
+            if not wanted.isEmpty():
+                keys = ["path", "member"] if self.exactly_once else ["path", "member", "entry_no"]
+                texts = explode_archives(
+                    pinned, passthrough=("path", "archive"), validate=False, every_entry=every,
+                    record_schema=self.record_schema,
+                ).where(F.col("text").isNotNull())
+                if self.exactly_once:
+                    texts = texts.where(F.col("is_last"))
+                texts = texts.join(wanted.select(*keys), keys, "left_semi")
+                texts = texts.withColumn("source", source_of(F.col("archive"), F.col("member")))
+                fields = [f.name for f in self.record_schema.fields]
+                records = explode_records(texts, ["source"], self.record_schema).select(*fields, "source")
+                if self.exactly_once:
+                    entries = wanted.select(
+                        F.col("_app").alias("app_id"), F.lit(batch_id).cast("long").alias("txn_version"),
+                        F.col("n_records").alias("n_rows"),
+                    )
+                else:
+                    entries = wanted.agg(F.sum("n_records").alias("n_rows")).select(
+                        F.lit(None).cast("string").alias("app_id"), F.lit(None).cast("long").alias("txn_version"),
+                        F.col("n_rows").cast("long"),
+                    )
+                self.table.commit(records, entries, on_stage=self.on_stage)
         if cut is not None:
             raise BadMemberError(f"BadMemberError: {cut[0].rsplit('/', 1)[-1]}/{cut[1]} in batch {batch_id}")
 
