@@ -59,3 +59,10 @@ def test_ordered_listing_and_totals(spark):
     assert out[3]["amount"] == 3.0
     totals = {r["source"]: r for r in audits.source_totals(df).collect()}
     assert str(totals["s"]["revenue"]) == "6.00" and totals["s"]["n_orders"] == 3 and totals["s"]["n_rows"] == 5
+
+
+def test_duplicates_with_a_column_named_count(spark):
+    # Rows made up for the test; the data already has a column called count.
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (2, None), (3, "c")], "count long, k string")
+    out = audits.duplicates(df, count_col="n").collect()
+    assert sorted((r["count"], r["k"], r["n"]) for r in out) == [(1, "a", 2), (2, None, 2)]

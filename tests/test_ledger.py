@@ -104,3 +104,29 @@ def test_audit_finds_a_commit_whose_data_changed(spark, workdir):
     )
     bad = {r["table_version"]: (r["ledger_rows"], r["data_rows"], r["consistent"]) for r in t.audit().collect()}
     assert bad == {0: (1, 1, True), 1: (2, 1, False), 2: (3, 3, True)}
+
+
+def test_leftover_temporary_output_is_ignored_and_overwritten(spark, workdir):
+    import os
+
+    from replaysafe.storage import local_path
+
+    t = LedgerTable(spark, f"{workdir}/tmp")
+    df = spark.createDataFrame([("o-1", "a", 1.0)], SCHEMA)
+    t.append(df, "app", 0)
+    # What a writer killed mid-job leaves behind in the next ledger and data folders.
+    for folder in (t.ledger_dir, t.data_dir):
+        junk = local_path(f"{folder}/batch=1/_temporary/0/task")
+        os.makedirs(junk)
+        with open(f"{junk}/part-0.parquet", "wb") as f:
+            f.write(b"not parquet")
+    assert t.latest_version() == 0 and t.read().count() == 1
+    assert t.append(spark.createDataFrame([("o-2", "b", 2.0)], SCHEMA), "app", 1).first()["table_version"] == 1
+    assert sorted(r["order_id"] for r in t.read().collect()) == ["o-1", "o-2"]
+
+
+def test_gaps_between_versions_and_restarts_at_zero(spark, workdir):
+    t = LedgerTable(spark, f"{workdir}/gaps")
+    df = spark.createDataFrame([("o-1", "a", 1.0)], SCHEMA)
+    statuses = [t.append(df, "app", v).first()["status"] for v in (0, 7, 3, 8, 0)]
+    assert statuses == ["appended", "appended", "skipped", "appended", "skipped"]
