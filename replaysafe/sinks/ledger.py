@@ -57,14 +57,15 @@ def _same_schema(a: T.StructType, b: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
 
-def _ledger_file(entries: DataFrame, body: T.StructType) -> DataFrame:
-    """Ledger rows in file layout, in one partition (one file)."""
-    return (
+def _ledger_file(entries: DataFrame, body: T.StructType, single_file: bool = True) -> DataFrame:
+    """Ledger rows in file layout; in one file for an append (its entries are
+    bounded by one write's tasks), in parallel files for a bulk replay."""
+    rows = (
         entries.withColumn("committed_at", F.current_timestamp())
         .withColumn("table_schema", F.lit(body.json()))
         .select([F.col(f.name).cast(f.dataType) for f in LEDGER_FILE_SCHEMA.fields])
-        .repartition(1)
     )
+    return rows.coalesce(1) if single_file else rows
 
 
 class LedgerTable:
@@ -207,8 +208,8 @@ class LedgerTable:
     def _write_data(self, rows: DataFrame, batch: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.data_dir}/batch={batch}")
 
-    def _write_ledger(self, entries: DataFrame, body: T.StructType, batch: int) -> None:
-        _ledger_file(entries, body).write.mode("overwrite").parquet(f"{self.ledger_dir}/batch={batch}")
+    def _write_ledger(self, entries: DataFrame, body: T.StructType, batch: int, single_file: bool = True) -> None:
+        _ledger_file(entries, body, single_file).write.mode("overwrite").parquet(f"{self.ledger_dir}/batch={batch}")
 
     def _count_written(self, body: T.StructType, batch: int) -> int:
         full = T.StructType(body.fields + [T.StructField("commit_id", T.LongType())])
@@ -349,14 +350,16 @@ class LedgerTable:
         """Write many commits, numbered from ``first``, as one write.
 
         ``rows`` carry ``commit_id``; ``entries`` are ledger rows (commit_id,
-        app_id, txn_version, n_rows). The data is written first, then one
-        ledger file holding every entry; a rerun overwrites the same folders.
+        app_id, txn_version, n_rows). All data is written before any ledger
+        row, so every ledger row a reader sees names complete data; the
+        ledger is written by many tasks, as a whole history can record very
+        many tasks. A rerun overwrites the same folders.
         """
         body = rows.drop("commit_id")
         self._write_data(rows, first)
         if on_stage:
             on_stage(CommitStages.DATA_WRITTEN, first)
-        self._write_ledger(entries, body.schema, first)
+        self._write_ledger(entries, body.schema, first, single_file=False)
         if on_stage:
             on_stage(CommitStages.LEDGER_WRITTEN, first)
 
@@ -423,8 +426,7 @@ class TableGroup:
             .withColumn("batch", F.lit(0).cast("long"))
         )
         (
-            ledger.repartition("table")
-            .write.mode("overwrite")
+            ledger.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("table", "batch")
             .parquet(self.ledger_dir)
