@@ -22,6 +22,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replaysafe.operators.joins import join_small
 from replaysafe.operators.scan import running
 from replaysafe.sinks.ledger import TableGroup
 from replaysafe.storage import persist
@@ -203,7 +204,7 @@ class CallLog:
     def committed_rows(self) -> DataFrame:
         """Rows of committed calls, with target and the version that added them."""
         done = self.calls.where(F.col("status") == "appended").select("request_id", "target", "table_version")
-        return self.rows.join(done, "request_id").select("target", *ROW_COLS, "table_version")
+        return join_small(self.rows, done, ["request_id"]).select("target", *ROW_COLS, "table_version")
 
     def outcomes(self) -> DataFrame:
         return self.calls.select("request_id", "target", "status", "n_rows", "table_version")

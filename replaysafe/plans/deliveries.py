@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from replaysafe.functions.columns import canonical_double, row_hash, source_of
 from replaysafe.operators.archives import explode_archives
 from replaysafe.operators.decode import explode_records
+from replaysafe.operators.joins import join_small
 from replaysafe.operators.scan import running
 from replaysafe.sinks.ledger import LedgerTable
 from replaysafe.storage import persist
@@ -160,7 +161,8 @@ class DeliveryHistory:
         texts = explode_archives(self.deliveries, validate=False, every_entry=every_entry)
         texts = texts.where(F.col("text").isNotNull() & (F.col("is_last") | F.lit(every_entry)))
         carry = carry or []
-        picked = texts.join(chosen.select(*KEY, "member", *carry), KEY + ["member"], "inner" if carry else "left_semi")
+        picked = join_small(texts, chosen.select(*KEY, "member", *carry), KEY + ["member"],
+                            "inner" if carry else "left_semi")
         picked = picked.withColumn("source", source_of(F.col("archive"), F.col("member")))
         return explode_records(picked, ["source", *carry]).select("order_id", "customer", "amount", "source", *carry)
 
@@ -244,7 +246,7 @@ class DeliveryHistory:
         """The final table of the ingest without transaction ids."""
         writes = self.at_least_once_writes().select(*KEY, "member", "entry_no")
         texts = explode_archives(self.deliveries, validate=False, every_entry=True).where(F.col("text").isNotNull())
-        picked = texts.join(writes, KEY + ["member", "entry_no"], "left_semi")
+        picked = join_small(texts, writes, KEY + ["member", "entry_no"], "left_semi")
         picked = picked.withColumn("source", source_of(F.col("archive"), F.col("member")))
         return explode_records(picked, ["source"]).select("order_id", "customer", "amount", "source")
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from replaysafe.functions.columns import source_of
 from replaysafe.operators.archives import explode_archives
 from replaysafe.operators.decode import explode_records
+from replaysafe.operators.joins import join_small
 from replaysafe.schemas import ORDER_SCHEMA
 from replaysafe.sinks.ledger import LedgerTable
 from replaysafe.sources.landing import read_landing
@@ -111,7 +112,7 @@ class ArchiveIngest:
                 ).where(F.col("text").isNotNull())
                 if self.exactly_once:
                     texts = texts.where(F.col("is_last"))
-                texts = texts.join(wanted.select(*keys), keys, "left_semi")
+                texts = join_small(texts, wanted.select(*keys), keys, "left_semi")
                 texts = texts.withColumn("source", source_of(F.col("archive"), F.col("member")))
                 fields = [f.name for f in self.record_schema.fields]
                 records = explode_records(texts, ["source"], self.record_schema).select(*fields, "source")
