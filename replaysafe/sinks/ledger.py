@@ -142,6 +142,18 @@ class LedgerTable:
             .withColumnRenamed("commit_id", "table_version")
         )
 
+    def recorded_at_or_above(self, version: int) -> DataFrame:
+        """Application ids with a recorded version at or above ``version``:
+        exactly those a write at ``version`` must skip. The version filter
+        reaches the Parquet scan, so ledger files of older writes are passed
+        over by their statistics instead of being read."""
+        return (
+            self.ledger()
+            .where(F.col("app_id").isNotNull() & (F.col("txn_version") >= F.lit(int(version))))
+            .select("app_id")
+            .distinct()
+        )
+
     def marks(self) -> DataFrame:
         """The skip gate: highest recorded version per application id."""
         return (
@@ -234,8 +246,7 @@ class LedgerTable:
         latest, _, current = self._state()
         self._check_schema(df, current)
         if app_id is not None:
-            mark = self.marks().where(F.col("app_id") == F.lit(app_id)).first()
-            if mark is not None and int(txn_version) <= int(mark["txn_version"]):
+            if not self.recorded_at_or_above(txn_version).where(F.col("app_id") == F.lit(app_id)).isEmpty():
                 return self._outcome(app_id, txn_version, 0, "skipped", latest)
         n = latest + 1
         self._write_data(df.withColumn("commit_id", F.lit(n).cast("long")), n)
@@ -282,15 +293,17 @@ class LedgerTable:
         keyed = df.withColumn("_task", task_col).withColumn(
             "_identity", F.concat(F.lit(app_id + "/"), F.col("_task"))
         )
-        marks = self.marks().select(F.col("app_id").alias("_identity"), F.col("txn_version").alias("_mark"))
+        recorded = self.recorded_at_or_above(txn_version).select(
+            F.col("app_id").alias("_identity"), F.lit(True).alias("_recorded")
+        )
         parts = (
             keyed.groupBy("_task", "_identity")
             .agg(F.count(F.lit(1)).alias("n_rows"))
-            .join(marks, "_identity", "left")
+            .join(recorded, "_identity", "left")
             .withColumn(
                 "status",
                 F.when(F.col("_task").isNull(), "rejected")
-                .when(F.col("_mark").isNotNull() & (F.lit(int(txn_version)) <= F.col("_mark")), "skipped")
+                .when(F.col("_recorded").isNotNull(), "skipped")
                 .otherwise("appended"),
             )
         )

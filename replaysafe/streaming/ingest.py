@@ -98,11 +98,9 @@ class ArchiveIngest:
                 wanted = wanted.where(F.col("is_last"))
             wanted = before_cut(wanted, cut).withColumn("source", source_of(F.col("archive"), F.col("member")))
             if self.exactly_once:
-                marks = self.table.marks().where(F.col("txn_version") >= F.lit(batch_id)).select(
-                    F.col("app_id").alias("_app")
-                )
+                recorded = self.table.recorded_at_or_above(batch_id).select(F.col("app_id").alias("_app"))
                 wanted = wanted.withColumn("_app", F.concat(F.lit(self.app_prefix + "/"), F.col("source")))
-                wanted = wanted.join(marks, "_app", "left_anti")
+                wanted = wanted.join(recorded, "_app", "left_anti")
             wanted = scratch.persist(wanted, f"batch-{batch_id}-to-write")
             if not wanted.isEmpty():
                 keys = ["path", "member"] if self.exactly_once else ["path", "member", "entry_no"]
