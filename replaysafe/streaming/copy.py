@@ -21,18 +21,20 @@ TABLE_COPY_SQL = "SELECT order_id, customer, amount, source FROM ingested_orders
 TABLE_COPY_TWO_CHECKPOINTS_SQL = TABLE_COPY_SQL + " UNION ALL " + TABLE_COPY_SQL
 
 
-def copy_stream(spark: SparkSession, stream: DataFrame, target_path: str, checkpoint: str) -> RunResult:
-    """Append every micro-batch of ``stream`` to the target, exactly once."""
+def copy_stream(spark: SparkSession, stream: DataFrame, target_path: str, checkpoint: str,
+                on_stage=None) -> RunResult:
+    """Append every micro-batch of ``stream`` to the target, exactly once.
+    ``on_stage(stage, version)`` is called inside each commit."""
     target = LedgerTable(spark, target_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        target.append(batch, app_id=current_query_id(batch), txn_version=batch_id)
+        target.append(batch, app_id=current_query_id(batch), txn_version=batch_id, on_stage=on_stage)
 
     return drain(stream, process, checkpoint)
 
 
 def copy_parquet(spark: SparkSession, source: str, schema: T.StructType, target_path: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None, glob: str | None = None) -> RunResult:
+                 max_files_per_trigger: int | None = None, glob: str | None = None, on_stage=None) -> RunResult:
     """Stream the Parquet files of the folder ``source`` (those matching
     ``glob``, if given) into the target table."""
     reader = spark.readStream.schema(schema)
@@ -40,7 +42,7 @@ def copy_parquet(spark: SparkSession, source: str, schema: T.StructType, target_
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return copy_stream(spark, reader.parquet(source), target_path, checkpoint)
+    return copy_stream(spark, reader.parquet(source), target_path, checkpoint, on_stage)
 
 
 def commit_stream(spark: SparkSession, table: LedgerTable, max_commits_per_trigger: int | None = None) -> DataFrame:
