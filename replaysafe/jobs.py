@@ -17,10 +17,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from replaysafe.plans.deliveries import DeliveryHistory
+from replaysafe.schemas import ORDER_SCHEMA
 from replaysafe.sources.landing import archive_deliveries, read_delivery_log
 
+# Rows of an ingested orders table: the record fields and the lineage tag.
+_ORDERS_SCHEMA = T.StructType(ORDER_SCHEMA.fields + [T.StructField("source", T.StringType())])
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -278,7 +283,7 @@ def ingest_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     from replaysafe.storage import new_work_dir
 
     table = delivery_history(spark, tables_dir).write_exactly_once(new_work_dir(spark, "orders"))
-    return table.read()
+    return table.read(default_schema=_ORDERS_SCHEMA)
 
 
 def ingest_commit_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,7 +323,7 @@ def ingest_after_checkpoint_reset(spark: SparkSession, tables_dir: str) -> DataF
     history = delivery_history(spark, tables_dir)
     table = history.write_exactly_once(new_work_dir(spark, "orders"))
     history.write_after_reset(table, skip="any")
-    return table.read()
+    return table.read(default_schema=_ORDERS_SCHEMA)
 
 
 # ------------------------------------------------------ export and copies
@@ -350,7 +355,7 @@ def export_reingest_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame
         raise RuntimeError(f"ingest of the exported archives failed: {result.error}")
     from replaysafe.sinks.ledger import LedgerTable
 
-    return LedgerTable(spark, f"{work}/orders").read()
+    return LedgerTable(spark, f"{work}/orders").read(default_schema=_ORDERS_SCHEMA)
 
 
 def _copy(spark: SparkSession, tables_dir: str, checkpoints: int, runs_per_checkpoint: int) -> DataFrame:
@@ -368,7 +373,7 @@ def _copy(spark: SparkSession, tables_dir: str, checkpoints: int, runs_per_check
                                   glob="ingested_orders.parquet")
             if not result.ok:
                 raise RuntimeError(f"table copy failed: {result.error}")
-    return LedgerTable(spark, f"{work}/copy").read()
+    return LedgerTable(spark, f"{work}/copy").read(default_schema=schema)
 
 
 def table_copy(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,18 +111,19 @@ class LedgerTable:
         )
         return self.spark.read.schema(full).parquet(self.data_dir)
 
-    def read(self, with_version: bool = False) -> DataFrame:
+    def read(self, with_version: bool = False, default_schema: T.StructType | None = None) -> DataFrame:
         """The rows of every committed version.
 
         Data folders of writes without a ledger file are pruned by a literal
         partition filter, so their files are never opened. ``with_version``
-        adds ``table_version``, the commit that added each row.
+        adds ``table_version``, the commit that added each row. A table with
+        no commit reads as empty, with ``default_schema`` when given.
         """
         latest, last_batch, schema = self._state()
         if schema is None or latest < 0:
-            empty = schema or T.StructType([])
+            empty = schema or default_schema or T.StructType([])
             if with_version:
-                empty = empty.add("table_version", T.LongType())
+                empty = T.StructType(empty.fields + [T.StructField("table_version", T.LongType())])
             return self.spark.createDataFrame([], empty)
         df = self._data(schema).where((F.col("batch") <= F.lit(last_batch)) & (F.col("commit_id") <= F.lit(latest)))
         df = df.drop("batch")

@@ -130,3 +130,13 @@ def test_gaps_between_versions_and_restarts_at_zero(spark, workdir):
     df = spark.createDataFrame([("o-1", "a", 1.0)], SCHEMA)
     statuses = [t.append(df, "app", v).first()["status"] for v in (0, 7, 3, 8, 0)]
     assert statuses == ["appended", "appended", "skipped", "appended", "skipped"]
+
+
+def test_empty_table_reads_with_the_given_schema(spark, workdir):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("order_id", T.StringType())])
+    t = LedgerTable(spark, f"{workdir}/never")
+    assert t.read(default_schema=schema).columns == ["order_id"]
+    assert t.read(with_version=True, default_schema=schema).columns == ["order_id", "table_version"]
+    assert schema.fieldNames() == ["order_id"]
