@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaysafe.llm import bpe, line_dedup, packing, token_files, warc
+from replaysafe.llm import bpe, language, line_dedup, outliers, packing, quality, token_files, warc
+from replaysafe.llm.statistics import COUNTS
 from replaysafe.llm.tokens import ID_BYTES
 from replaysafe.storage import new_work_dir
 
@@ -69,3 +70,40 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         page("record_id").alias("page_id"), "payload_bytes",
         F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"),
     )
+
+
+def documents_judged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count words, symbols and repeats of every document and judge it by them."""
+    found = outliers.judge(documents(spark, tables_dir).select("doc_id", "text", "lang", "source"))
+    return found.select("doc_id", *COUNTS, "base_failed", "kept", "distance")
+
+
+def _bucket(parts: int) -> Column:
+    """Deals documents out by their id: the checksum of its text form."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def languages_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict each document's language; bucket 2 of 4 is held out of training."""
+    docs = documents(spark, tables_dir)
+    held_out = F.coalesce(_bucket(4) == 2, F.lit(False))
+    network = language.fit(docs.where(~held_out).select("text", "lang"))
+    found = language.identify(docs.select("doc_id", "text"), network)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+#: Documents that score less are taken for bad.
+GOOD_SCORE = 0.3
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> quality.RuleEnsemble:
+    """Rules learnt from the labelled documents outside bucket 0 of 5."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(_bucket(5) != 0)
+    return quality.fit(documents(spark, tables_dir), labels.select("doc_id", F.col("quality").alias("label")))
+
+
+def quality_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score each document's quality; bucket 0 of 5 is held out of training."""
+    found = quality.score(documents(spark, tables_dir).select("doc_id", "text"), quality_rules(spark, tables_dir))
+    good = F.when(F.col("score") >= GOOD_SCORE, 1).otherwise(0)
+    return found.select("doc_id", F.coalesce(_bucket(5) == 0, F.lit(False)).alias("held_out"), "score", good.alias("predicted"))

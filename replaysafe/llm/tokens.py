@@ -12,13 +12,17 @@ from __future__ import annotations
 import re
 import sys
 import types
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Bytes of one token id in a column of ids (little-endian, unsigned).
 ID_BYTES = 4
-MAX_PIECES = 700_000
+MAX_PIECES = 500_000
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
+#: ASCII marks but for those that begin contractions and special tokens.
+MARKS = "!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
 SPACE = re.compile("[\t\n\r ]")
 
 
@@ -37,23 +41,46 @@ class WordEncoder:
         if self.whole("a b\n.") != self.whole("a") + self.whole("b") + self.whole("."):
             raise ValueError("this tokenizer keeps white space, so texts cannot be encoded word by word")
         self.pieces: dict[str, bytes] = {"": b""}
+        self.direct = self._words_stand_alone()
+
+    def _words_stand_alone(self) -> bool:
+        """Whether words of a-z reach the model as they are, in any case and
+        with any marks after them."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if not normalizer or not splitter or normalizer.normalize_str(LETTERS.upper()) != LETTERS:
+            return False
+        return [w for w, _ in splitter.pre_tokenize_str(LETTERS + MARKS)] == [LETTERS, MARKS]
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [SPACE.sub(" ", t).split(" ") if t else [] for t in texts]
+        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") if t else [] for t in texts]
         known = self.pieces
-        missing = {p for parts in split for p in parts if p not in known}
+        missing = set().union(*split).difference(known)
         if missing and len(known) + len(missing) > MAX_PIECES:
             known.clear()
             known[""] = b""
-            missing = {p for parts in split for p in parts if p}
-        new = list(missing)
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = np.array(found.ids, "<u4").tobytes()
+            missing = set().union(*split).difference(known)
+        rest = [p for p in missing if not (self.direct and self._learn_word(p))]
+        for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            known[piece] = array("I", found.ids).tobytes()
         return [b"".join(map(known.__getitem__, parts)) for parts in split]
 
+    def _learn_word(self, piece: str) -> bool:
+        """Take a word of a-z and its marks to the model at once, which the
+        library's normalizer and splitter would only pass on. False for others."""
+        word = piece.rstrip(MARKS)
+        if not (word.isascii() and word.isalpha()):
+            return False
+        known, marks, low = self.pieces, piece[len(word) :], word.lower()
+        if low not in known:
+            known[low] = array("I", [t.id for t in self.tokenizer.model.tokenize(low)]).tobytes()
+        if marks not in known:
+            known[marks] = self.whole(marks)
+        known[piece] = known[low] + known[marks]
+        return True
+
 
 def worker_encoder(spec: str) -> WordEncoder:
     """The encoder of this Python worker for ``spec``, made at first use.
