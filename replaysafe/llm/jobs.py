@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaysafe.llm import bpe, language, line_dedup, outliers, packing, quality, token_files, warc
+from replaysafe.llm import bpe, language, line_dedup, near_duplicates, outliers, packing, quality, token_files, warc
 from replaysafe.llm.statistics import COUNTS
 from replaysafe.llm.tokens import ID_BYTES
 from replaysafe.storage import new_work_dir
@@ -107,3 +107,8 @@ def quality_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = quality.score(documents(spark, tables_dir).select("doc_id", "text"), quality_rules(spark, tables_dir))
     good = F.when(F.col("score") >= GOOD_SCORE, 1).otherwise(0)
     return found.select("doc_id", F.coalesce(_bucket(5) == 0, F.lit(False)).alias("held_out"), "score", good.alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share three quarters of their five-word shingles."""
+    return near_duplicates.group(documents(spark, tables_dir).select("doc_id", "text"))
