@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaysafe.llm import bpe, language, line_dedup, near_duplicates, outliers, packing, quality, token_files, warc
+from replaysafe.llm import bpe, fingerprints, language, line_dedup, near_duplicates, outliers, packing, quality, token_files, warc
 from replaysafe.llm.statistics import COUNTS
 from replaysafe.llm.tokens import ID_BYTES
 from replaysafe.storage import new_work_dir
@@ -112,3 +112,17 @@ def quality_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that share three quarters of their five-word shingles."""
     return near_duplicates.group(documents(spark, tables_dir).select("doc_id", "text"))
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited version, and compare them."""
+    found = fingerprints.compare_edited(documents(spark, tables_dir).select("doc_id", "text"))
+    return found.select(
+        "doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
+        "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+    )
+
+
+def with_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` set to the length of ``text``."""
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
