@@ -6,9 +6,8 @@ documents into buckets. Documents with equal sets are one class from the start.
 
 A bucket can be very large, so its pairs are never listed. First each member is
 compared with one centre of its bucket, and what is linked becomes a component.
-What is left to find are links between components of one bucket. Those pairs are
-weighed by their signatures inside the join, and only likely ones come out of it.
-Buckets still large are split by a second band first. Every link is confirmed on
+Texts in buckets that still hold several components are then searched exactly, by
+their rarest shingles, for links between components. Every link is confirmed on
 the full sets.
 """
 
@@ -34,8 +33,6 @@ BANDS = 2 * FUNCTIONS // BAND
 #: Signature values that must agree for a pair to be compared: four standard
 #: deviations below what a pair of just enough similarity has.
 LIKELY = int(2 * FUNCTIONS * (SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / (2 * FUNCTIONS)) ** 0.5))
-#: Members of a bucket beyond which it is split by a second band.
-LARGE = 500
 
 
 def describe(docs: DataFrame) -> DataFrame:
@@ -114,24 +111,47 @@ def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return persist(both.where(agreeing("_a", "_b") >= LIKELY).select("a", "b"), pairs.sparkSession, "likely-pairs")
 
 
-def _between_components(members: DataFrame, classes: DataFrame, found: DataFrame) -> DataFrame:
-    """Likely pairs that share a bucket and no component yet."""
-    spark = members.sparkSession
-    named = persist(
-        join_small(classes.select("node", "bands", "sketch"), found, ["node"], "left")
-        .withColumn("component", F.coalesce("component", "node")), spark, "named-classes"
-    )
-    exploded = named.select("node", "component", F.explode("bands").alias("bucket"))
-    buckets = exploded.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.count("*").alias("_n"))
-    mixed = persist(buckets.where("_low != _high").select("bucket", "_n"), spark, "mixed-buckets")
-    rows = named.select("node", "component", "sketch", "bands", F.explode("bands").alias("bucket")).join(mixed, "bucket")
-    small = rows.where(F.col("_n") <= LARGE).select("node", "component", "sketch", "bucket")
-    large = rows.where(F.col("_n") > LARGE).select("node", "component", "sketch", "bucket", F.explode("bands").alias("_other"))
-    large = large.where(F.col("_other") != F.col("bucket")).withColumn("bucket", F.xxhash64("bucket", "_other")).drop("_other")
-    sides = persist(small.unionByName(large), spark, "mixed-members")
-    a, b = sides.toDF("a", "_ca", "_a", "bucket"), sides.toDF("b", "_cb", "_b", "bucket")
-    pairs = a.join(b, "bucket").where((F.col("_ca") < F.col("_cb")) & (agreeing("_a", "_b") >= LIKELY))
-    return persist(pairs.select("a", "b").distinct(), spark, "likely-pairs")
+def _between_components(classes: DataFrame, found: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Pairs that share a bucket, have different components and can be linked.
+
+    Each text's shingles are ordered from rare to common. Two similar sets meet
+    within their rarest quarter, and from where they first meet on, enough must
+    be left of both. A passage that many texts share comes last in that order,
+    and near copies that differ too much fail the second test, so neither makes
+    pairs. On one side the shingle's most frequent component is left out.
+    """
+    spark = docs.sparkSession
+    named = join_small(classes.select("node", "bands"), found, ["node"], "left")
+    named = persist(named.withColumn("component", F.coalesce("component", "node")), spark, "named-classes")
+    members = named.select("node", "component", F.explode("bands").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+    mixed = persist(buckets.where("_low != _high").select("bucket"), spark, "mixed-buckets")
+    open_nodes = persist(members.join(mixed, "bucket").select("node", "component").distinct(), spark, "open-nodes")
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            sets = [shingle_set(t).view(np.int64) for t in batch.column("text").to_pylist()]
+            at = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+            rows = batch.select(["node", "component"]).take(pa.array(at))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.concatenate(sets))], names=["node", "component", "shingle"])
+
+    texts = join_small(docs.select(F.col("doc_id").cast("long").alias("node"), "text"), open_nodes, ["node"])
+    rows = persist(texts.mapInArrow(shingles, "node long, component long, shingle long"), spark, "open-shingles")
+    each = rows.groupBy("shingle", "component").agg(F.count("*").alias("_n"))
+    known = each.groupBy("shingle").agg(F.sum("_n").alias("_df"), F.max_by("component", "_n").alias("_top"))
+    # A shingle of one text meets nothing, but counts in its order.
+    known = persist(known.where("_df > 1"), spark, "shared-shingles")
+    placed = rows.join(known, "shingle", "left").select("node", "component", F.struct(F.coalesce("_df", F.lit(1)).alias("df"), "shingle", "_top").alias("s"))
+    ordered = placed.groupBy("node", "component").agg(F.sort_array(F.collect_list("s")).alias("s")).withColumn("n", F.size("s"))
+    rare = F.slice("s", F.lit(1), (F.col("n") - F.ceil(F.col("n") * similarity) + 1).cast("int"))
+    firsts = ordered.select("node", "component", "n", F.posexplode(rare).alias("at", "s")).where("s.df > 1")
+    firsts = persist(firsts.select("node", "component", "n", "at", "s.shingle", "s._top"), spark, "rare-shingles")
+    a = firsts.where("component != _top").select(F.col("node").alias("a"), F.col("component").alias("_ca"), F.col("n").alias("_na"), F.col("at").alias("_at_a"), "shingle")
+    b = firsts.select(F.col("node").alias("b"), F.col("component").alias("_cb"), F.col("n").alias("_nb"), F.col("at").alias("_at_b"), "shingle")
+    left = F.least(F.col("_na") - F.col("_at_a"), F.col("_nb") - F.col("_at_b"))
+    enough = left * (1 + similarity) >= (F.col("_na") + F.col("_nb")) * similarity
+    pairs = a.join(b, "shingle").where((F.col("_ca") != F.col("_cb")) & enough)
+    return persist(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), spark, "likely-pairs")
 
 
 def group(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -159,7 +179,7 @@ def group(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     centres = persist(centres.where("_n > 1").drop("_n"), spark, "centres")
     stars = members.join(centres, "bucket").where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     links = confirm(_likely(persist(stars, spark, "stars"), classes), docs, similarity)
-    more = confirm(_between_components(members, classes, components(links)), docs, similarity)
+    more = confirm(_between_components(classes, components(links), docs, similarity), docs, similarity)
     found = components(links.union(more))
 
     own = persist(join_small(firsts, found, ["node"], "left").select("digest", F.coalesce("component", "node").alias("component_id")), spark, "class-components")
