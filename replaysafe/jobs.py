@@ -369,8 +369,9 @@ def _copy(spark: SparkSession, tables_dir: str, checkpoints: int, runs_per_check
     schema = _parse_datatype_string(ORDERS_SCHEMA_DDL)
     for k in range(checkpoints):
         for _ in range(runs_per_checkpoint):
-            result = copy_parquet(spark, tables_dir, schema, f"{work}/copy", f"{work}/checkpoint-{k}",
-                                  glob="ingested_orders.parquet")
+            # As a pattern the path names a single file as well as a folder of part files.
+            source = f"{tables_dir}/ingested_orders.parque[t]"
+            result = copy_parquet(spark, source, schema, f"{work}/copy", f"{work}/checkpoint-{k}")
             if not result.ok:
                 raise RuntimeError(f"table copy failed: {result.error}")
     return LedgerTable(spark, f"{work}/copy").read(default_schema=schema)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +17,15 @@ def with_source(df: DataFrame) -> DataFrame:
     return df.withColumn("source", source_of(F.col("archive"), F.col("member")))
 
 
+def _quoted_numbers(text: Column, record_schema: T.StructType) -> Column:
+    """Put quotes around numbers in text fields, which then keep their exact
+    spelling: parsing would turn 1.10 into 1.1."""
+    names = [re.escape(f.name) for f in record_schema.fields if isinstance(f.dataType, T.StringType)]
+    if not names:
+        return text
+    return F.regexp_replace(text, rf'("(?:{"|".join(names)})"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+
+
 def explode_records(
     members: DataFrame,
     keep: list[str],
@@ -27,7 +38,7 @@ def explode_records(
     missing field is null, extra fields are ignored, a repeated key keeps its
     last value and a number in a string field keeps its JSON text.
     """
-    parsed = F.from_json("text", T.ArrayType(record_schema), {"allowNonNumericNumbers": "true"})
+    parsed = F.from_json(_quoted_numbers(F.col("text"), record_schema), T.ArrayType(record_schema), {"allowNonNumericNumbers": "true"})
     fields = [f.name for f in record_schema.fields]
     rows = members.where(F.col("text").isNotNull()).select(*keep, F.posexplode(parsed).alias("pos", "rec"))
     cols = [F.col(c) for c in keep] + [F.col("rec")[f].alias(f) for f in fields]

@@ -30,7 +30,7 @@ ARCHIVE_EXPORT_SQL = """
 SELECT split_part(source, '/', 1) AS archive, substr(source, strpos(source, '/') + 1) AS member,
        count(*) AS n_records
 FROM ingested_orders
-WHERE strpos(source, '/') > 0 AND substr(source, strpos(source, '/') + 1) <> ''
+WHERE strpos(source, '/') > 1 AND split_part(source, '/', 1) NOT IN ('.', '..') AND substr(source, strpos(source, '/') + 1) <> ''
   AND NOT ends_with(substr(source, strpos(source, '/') + 1), '/')
 GROUP BY ALL
 """
@@ -205,7 +205,9 @@ def export_orders(orders: DataFrame, folder: str) -> DataFrame:
     src = F.col("source")
     cut = F.instr(src, "/")
     member = F.expr("substring(source, instr(source, '/') + 1)")
-    members = orders.where((cut > 0) & (member != "") & ~member.endswith("/")).select(
+    # Names that no file can have are left out too.
+    named = (cut > 1) & ~F.substring_index(src, "/", 1).isin(".", "..")
+    members = orders.where(named & (member != "") & ~member.endswith("/")).select(
         F.substring(src, F.lit(1), cut - 1).alias("archive"),
         F.expr("substring(source, instr(source, '/') + 1)").alias("member"),
         record_json().alias("json"),

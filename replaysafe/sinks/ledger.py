@@ -79,14 +79,28 @@ class LedgerTable:
 
     # ----------------------------------------------------------------- reads
     def ledger(self) -> DataFrame:
-        """Every ledger row, with ``batch``; empty when there is no table."""
+        """Every ledger row of finished writes, with ``batch``; empty when
+        there is no table."""
         try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_dir)
+            rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_dir)
+            torn = self._unfinished()
+            return rows.where(~F.col("batch").isin(torn)) if torn else rows
         except AnalysisException as e:
             if _missing(e):
                 return self.spark.createDataFrame([], LEDGER_SCHEMA)
             raise
 
+    def _unfinished(self) -> list[int]:
+        """Writes whose ledger has files but not yet the ``_SUCCESS`` file that
+        Spark adds after the last of them. That one file is the commit, so a
+        ledger in many files appears at once or not at all."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        root = path(self.ledger_dir)
+        fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        started = {f.getPath().getName() for f in fs.globStatus(path(root, "batch=*")) or []}
+        done = {f.getPath().getParent().getName() for f in fs.globStatus(path(root, "batch=*/_SUCCESS")) or []}
+        return sorted(int(name.split("=")[1]) for name in started - done)
+
     def _state(self) -> tuple[int, int, T.StructType | None]:
         """Latest version, last committed write and row schema, in one scan
         of the ledger."""
@@ -379,12 +393,11 @@ class LedgerTable:
 
 
 class KeyedWriter:
-    """Retry-safe appends inside ``foreachBatch``: every logical write gets the
-    identity ``<app_id>/<task>`` and the micro-batch id as its version.
+    """Appends to ledger tables on behalf of one application.
 
-    The task key must be stable across retries of the same batch: derive it
-    from the data (a file name, a target), never from a counter or a clock.
-    ``task`` is a string (one task for the whole DataFrame) or a column.
+    A micro-batch that is delivered again leaves no second copy of the rows whose
+    ``task`` already has a ledger entry for it. ``task`` names the part of the
+    input a row came from: one string for all rows, or a column.
     """
 
     def __init__(self, app_id: str):

@@ -112,9 +112,9 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     text = F.col("line")
     blank = F.trim(text, F.lit(" \t\r\n")) == ""
     # Spark's JSON functions ignore text after the first value, so the line is
-    # wrapped in an array: exactly one element, and that element an object.
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    single = (F.size(values) == 1) & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    # wrapped in an array with a last element of ours, which must be its second.
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(', "end"]')), "array<string>", {"allowSingleQuotes": "false"})
+    single = (F.size(values) == 2) & (F.get(values, 1) == "end") & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
     keys = F.json_object_keys(text)
     action = (
         F.when(blank, "blank")

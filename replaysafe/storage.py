@@ -37,6 +37,9 @@ def filesystem(path: str):
     """A pyarrow filesystem and in-filesystem path for a folder URI or path."""
     from pyarrow import fs
 
+    scheme, sep, rest = path.partition("://")
+    if sep and scheme in ("s3a", "s3n"):  # Hadoop's names for what pyarrow calls s3
+        path = f"s3://{rest}"
     if "://" in path and not path.startswith("file:"):
         return fs.FileSystem.from_uri(path)
     return fs.LocalFileSystem(), local_path(path)
@@ -76,8 +79,8 @@ class Scratch:
 
     def __exit__(self, *exc):
         for path in self.made:
-            fs, local = filesystem(path)
-            fs.delete_dir(local)
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
         self.made.clear()
         return False
 

@@ -8,7 +8,7 @@ with it a full second copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,12 @@ def commit_stream(spark: SparkSession, table: LedgerTable, max_commits_per_trigg
     return reader.parquet(table.ledger_dir)
 
 
+def _deliver(feed: LedgerTable, rows: DataFrame, batch: DataFrame, commit: Column) -> None:
+    """Append each commit's rows unless the feed has them. A commit's ledger can
+    lie in several files, which may come in different micro-batches."""
+    feed.append_keyed(rows, current_query_id(batch), 0, commit)
+
+
 def change_feed(spark: SparkSession, table: LedgerTable, feed_path: str, checkpoint: str, tag: dict | None = None,
                 max_commits_per_trigger: int | None = None) -> RunResult:
     """Deliver every commit of ``table`` once into the feed table, each row
@@ -65,7 +71,7 @@ def change_feed(spark: SparkSession, table: LedgerTable, feed_path: str, checkpo
         rows = table.rows_of(batch)
         for k, v in (tag or {}).items():
             rows = rows.withColumn(k, F.lit(v))
-        feed.append(rows, app_id=current_query_id(batch), txn_version=batch_id)
+        _deliver(feed, rows, batch, F.col("table_version").cast("string"))
 
     return drain(commit_stream(spark, table, max_commits_per_trigger), process, checkpoint)
 
@@ -83,6 +89,6 @@ def group_change_feed(spark: SparkSession, group: TableGroup, body: T.StructType
     commits = reader.parquet(group.ledger_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        feed.append(group.rows_of(body, batch), app_id=current_query_id(batch), txn_version=batch_id)
+        _deliver(feed, group.rows_of(body, batch), batch, F.concat_ws("/", "table", "table_version"))
 
     return drain(commits, process, checkpoint)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 @dataclass
 class RunResult:
-    """Outcome of one run: ``ok`` or ``failed`` (with the first error line).
+    """Outcome of one run: ``ok`` or ``failed`` (with what its callback raised).
 
     A failed run leaves its micro-batch uncommitted in the checkpoint, so the
     next run on the same checkpoint replays it under the same batch id.
@@ -37,7 +37,16 @@ def drain(
     Progress is kept in ``checkpoint``; a failure is reported in the result,
     not raised, so a caller can repair the input and run again.
     """
-    writer = stream.writeStream.foreachBatch(process_batch).option("checkpointLocation", checkpoint)
+    raised: list[Exception] = []
+
+    def observed(batch: DataFrame, batch_id: int) -> None:
+        try:
+            process_batch(batch, batch_id)
+        except Exception as e:
+            raised.append(e)
+            raise
+
+    writer = stream.writeStream.foreachBatch(observed).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     query = writer.trigger(availableNow=True).start()
@@ -45,9 +54,8 @@ def drain(
         query.awaitTermination()
         return RunResult("ok", str(query.id))
     except StreamingQueryException as e:
-        lines = [ln.strip() for ln in str(e).splitlines() if ln.strip()]
-        reason = next((ln for ln in reversed(lines) if "BadMemberError" in ln), lines[0] if lines else repr(e))
-        return RunResult("failed", str(query.id), reason)
+        cause = raised[-1] if raised else e
+        return RunResult("failed", str(query.id), f"{type(cause).__name__}: {cause}")
 
 
 def current_query_id(batch: DataFrame) -> str:

@@ -126,7 +126,7 @@ class ArchiveIngest:
                     )
                 self.table.commit(records, entries, on_stage=self.on_stage)
         if cut is not None:
-            raise BadMemberError(f"BadMemberError: {cut[0].rsplit('/', 1)[-1]}/{cut[1]} in batch {batch_id}")
+            raise BadMemberError(f"{cut[0].rsplit('/', 1)[-1]}/{cut[1]} in batch {batch_id}")
 
     def run(self, landing: str, checkpoint: str, max_files_per_trigger: int | None = None) -> RunResult:
         """One run: drain the landing folder, stop, report ok or failed."""

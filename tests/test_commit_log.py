@@ -72,3 +72,10 @@ def test_exported_lines_parse_like_python(spark):
         assert got["action"] == next(iter(value))
         if got["action"] == "txn":
             assert (got["app_id"], got["txn_version"]) == (value["txn"]["appId"], value["txn"]["version"])
+
+
+def test_text_after_the_object_is_corrupt(spark):
+    path = "/t/_delta_log/" + "0" * 20 + ".json"
+    lines = ['{"add":{}}', '{"add":{}}]garbage', '{"add":{}}, {"txn":{}}', '{"add":{}} "end"']
+    found = parse_log_lines(spark.createDataFrame([(path, i, t) for i, t in enumerate(lines)], "log_file string, line_no int, line string"))
+    assert [r.action for r in found.orderBy("line_no").collect()] == ["add", "corrupt", "corrupt", "corrupt"]

@@ -1,6 +1,7 @@
 import collections
 
 
+from replaysafe import jobs
 from replaysafe.plans.deliveries import DeliveryHistory
 from replaysafe.sinks.archives import export_orders
 from replaysafe.sinks.ledger import LedgerTable
@@ -53,3 +54,19 @@ def test_change_feed_delivers_each_commit_once(spark, workdir):
         assert change_feed(spark, t, f"{workdir}/feed", f"{workdir}/ck").ok
     feed = LedgerTable(spark, f"{workdir}/feed").read().orderBy("table_version").collect()
     assert [(r["order_id"], r["table_version"]) for r in feed] == [("o-0", 0), ("o-2", 1)]
+
+
+def test_copy_reads_a_folder_of_part_files(spark, workdir):
+    orders = spark.read.parquet(f"{data('sf0.001')}/ingested_orders.parquet")
+    orders.repartition(3).write.parquet(f"{workdir}/ingested_orders.parquet")
+    assert jobs.table_copy(spark, workdir).exceptAll(orders.select("order_id", "customer", "amount", "source")).isEmpty()
+    assert jobs.table_copy(spark, workdir).count() == orders.count()
+
+
+def test_feed_repeats_nothing_when_a_ledger_has_many_files(spark, workdir):
+    t = LedgerTable(spark, f"{workdir}/t")
+    rows = spark.range(4).selectExpr("0L as commit_id", "string(id) as order_id")
+    entries = rows.selectExpr("commit_id", "order_id as app_id", "0L as txn_version", "1L as n_rows").repartition(4)
+    t.commit_all(rows, entries, 0)
+    assert change_feed(spark, t, f"{workdir}/feed", f"{workdir}/ck", max_commits_per_trigger=1).ok
+    assert LedgerTable(spark, f"{workdir}/feed").read().count() == 4

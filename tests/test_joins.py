@@ -4,8 +4,8 @@ from replaysafe.operators.joins import join_small
 def test_join_small_broadcasts_only_under_the_bound(spark, capsys):
     big = spark.createDataFrame([(i % 5, i) for i in range(100)], "k long, v long")
     small = spark.createDataFrame([(1, "a"), (3, "b")], "k long, tag string")
-    for bound, broadcast in ((10, True), (1, False)):
-        out = join_small(big, small, ["k"], max_rows=bound)
+    for bound, broadcast in ((1000, True), (1, False)):
+        out = join_small(big, small, ["k"], max_bytes=bound)
         assert out.count() == 40
         capsys.readouterr()
         out.explain()

@@ -4,6 +4,7 @@ import zipfile
 import pytest
 
 from replaysafe.operators.archives import explode_archives, validate_member
+from replaysafe.operators.decode import explode_records
 
 
 @pytest.mark.parametrize(
@@ -81,3 +82,9 @@ def test_lineage_tag_keeps_names_exactly(spark):
 
     df = spark.createDataFrame([("batch 01.zip", "10.json"), ("B.zip", " x/y.json")], "archive string, member string")
     assert [r["source"] for r in with_source(df).collect()] == ["batch 01.zip/10.json", "B.zip/ x/y.json"]
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    text = '[{"order_id": 1.10, "customer" : -1e3, "amount": 2.50}, {"order_id": "7", "customer": "\\"customer\\": 1.10", "amount": 1e1}]'
+    rows = explode_records(spark.createDataFrame([(text,)], "text string"), []).collect()
+    assert [tuple(r) for r in rows] == [("1.10", "-1e3", 2.5), ("7", '"customer": 1.10', 10.0)]
