@@ -6,6 +6,7 @@ documents into buckets. Documents with equal sets are one class from the start.
 
 A bucket can be very large, so its pairs are never listed. First each member is
 compared with one centre of its bucket, and what is linked becomes a component.
+Then members are compared with one centre of another component in their bucket.
 Texts in buckets that still hold several components are then searched exactly, by
 their rarest shingles, for links between components. Every link is confirmed on
 the full sets.
@@ -111,6 +112,26 @@ def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return persist(both.where(agreeing("_a", "_b") >= LIKELY).select("a", "b"), pairs.sparkSession, "likely-pairs")
 
 
+def _mixed_buckets(classes: DataFrame, found: DataFrame) -> DataFrame:
+    """The members (node, component, bucket) of buckets with several components."""
+    named = join_small(classes.select("node", "bands"), found, ["node"], "left")
+    members = named.select("node", F.coalesce("component", "node").alias("component"), F.explode("bands").alias("bucket"))
+    members = persist(members, classes.sparkSession, "bucket-members")
+    buckets = members.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+    return persist(members.join(buckets.where("_low != _high").select("bucket"), "bucket"), classes.sparkSession, "mixed-buckets")
+
+
+def _second_stars(classes: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs of each member of a mixed bucket and one centre of another
+    component. Centres are drawn anew for each bucket from its component of
+    least name, so a text meets as many different ones as it has buckets."""
+    mixed = _mixed_buckets(classes, found)
+    drawn = F.struct("component", F.xxhash64("node", "bucket"), "node")
+    centres = mixed.groupBy("bucket").agg(F.min(drawn).alias("_c")).select("bucket", F.col("_c.component").alias("_of"), F.col("_c.node").alias("b"))
+    pairs = mixed.join(centres, "bucket").where("component != _of").select(F.col("node").alias("a"), "b").distinct()
+    return persist(pairs, classes.sparkSession, "second-stars")
+
+
 def _between_components(classes: DataFrame, found: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Pairs that share a bucket, have different components and can be linked.
 
@@ -121,12 +142,7 @@ def _between_components(classes: DataFrame, found: DataFrame, docs: DataFrame, s
     pairs. On one side the shingle's most frequent component is left out.
     """
     spark = docs.sparkSession
-    named = join_small(classes.select("node", "bands"), found, ["node"], "left")
-    named = persist(named.withColumn("component", F.coalesce("component", "node")), spark, "named-classes")
-    members = named.select("node", "component", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-    mixed = persist(buckets.where("_low != _high").select("bucket"), spark, "mixed-buckets")
-    open_nodes = persist(members.join(mixed, "bucket").select("node", "component").distinct(), spark, "open-nodes")
+    open_nodes = persist(_mixed_buckets(classes, found).select("node", "component").distinct(), spark, "open-nodes")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
@@ -179,6 +195,7 @@ def group(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     centres = persist(centres.where("_n > 1").drop("_n"), spark, "centres")
     stars = members.join(centres, "bucket").where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     links = confirm(_likely(persist(stars, spark, "stars"), classes), docs, similarity)
+    links = links.union(confirm(_likely(_second_stars(classes, components(links)), classes), docs, similarity))
     more = confirm(_between_components(classes, components(links), docs, similarity), docs, similarity)
     found = components(links.union(more))
 
