@@ -15,7 +15,8 @@ Validation of a member (the last entry of that name in the archive):
 - ``directory``: the name ends with '/';
 - ``empty``: zero bytes;
 - ``not_utf8``: the bytes are not UTF-8 (one leading byte-order mark is dropped);
-- ``not_json``: not exactly one JSON value, white space around it allowed;
+- ``not_json``: not exactly one JSON value, white space around it allowed, or
+  a damaged entry, whose bytes cannot be unpacked or fail their checksum;
 - ``not_array``: one value that is not an array;
 - ``bad_element``: an element that is not an object;
 - ``bad_type``: a floating-point field holds a string, an integer or another
@@ -52,12 +53,15 @@ def _entry_name(info) -> str:
         return name
 
 
-def validate_member(name: str, data: bytes, float_fields: Sequence[str]):
-    """Return ``(reason, n_records, text)``; reason is None for a good member."""
+def validate_member(name: str, data: bytes | None, float_fields: Sequence[str]):
+    """Return ``(reason, n_records, text)``; reason is None for a good member.
+    ``data`` is None when the archive cannot deliver the member's bytes."""
     import json
 
     if name.endswith("/"):
         return "directory", 0, None
+    if data is None:
+        return "not_json", 0, None
     if not data:
         return "empty", 0, None
     try:
@@ -84,36 +88,34 @@ def validate_member(name: str, data: bytes, float_fields: Sequence[str]):
 
 
 def _read_archive(blob: bytes, validate: bool, float_fields: Sequence[str]):
-    """Entries of one archive as tuples, or None when it is not a readable zip."""
+    """Yield the entries of an archive, one name at a time, so that only one
+    member's text is held; None when the archive does not open."""
     import io
     import zipfile
     import zlib
 
+    unreadable = (zipfile.BadZipFile, zipfile.LargeZipFile, NotImplementedError, RuntimeError,
+                  OSError, EOFError, ValueError, zlib.error)
     try:
-        with zipfile.ZipFile(io.BytesIO(blob)) as zf:
-            infos = zf.infolist()
-            names = [_entry_name(i) for i in infos]
-            last = {n: k for k, n in enumerate(names)}
-            checked = {}
-            entries = []
-            for k, info in enumerate(infos):
-                # Reading every entry checks its CRC, so an archive that lists
-                # entries it cannot deliver counts as unreadable everywhere.
-                data = zf.read(info)
-                name = names[k]
-                if last[name] == k:
-                    if validate:
-                        checked[name] = validate_member(name, data, float_fields)
-                    else:
-                        text = data.decode("utf-8", "replace") if data else None
-                        if text and text.startswith("﻿"):
-                            text = text[1:]
-                        checked[name] = (None, None, text)
-                entries.append((k, name, info.file_size, last[name] == k))
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, NotImplementedError, RuntimeError,
-            OSError, EOFError, ValueError, zlib.error):
-        return None
-    return [(k, name, size, is_last) + checked[name] for k, name, size, is_last in entries]
+        zf = zipfile.ZipFile(io.BytesIO(blob))
+    except unreadable:
+        yield None
+        return
+    infos = zf.infolist()
+    places: dict[str, list[int]] = {}
+    for k, info in enumerate(infos):
+        places.setdefault(_entry_name(info), []).append(k)
+    for name, at in places.items():
+        try:
+            data = zf.read(infos[at[-1]])
+        except unreadable:
+            data = None
+        if validate:
+            checked = validate_member(name, data, float_fields)
+        else:
+            checked = (None, None, data.decode("utf-8", "replace").removeprefix("\ufeff") if data else None)
+        for k in at:
+            yield (k, name, infos[k].file_size, k == at[-1], *checked)
 
 
 def _expand(batches, passthrough, with_text, validate, float_fields, out_schema, every_entry=False):
@@ -140,22 +142,20 @@ def _expand(batches, passthrough, with_text, validate, float_fields, out_schema,
         content = batch.column("content")
         for i in range(batch.num_rows):
             blob = content[i].as_py() or b""
-            entries = _read_archive(blob, validate, float_fields)
-            if entries is None:
-                rows.append(i)
-                for f, v in zip(MEMBER_FIELDS, (None, None, None, None, NOT_ZIP, False, NOT_ZIP, 0, None)):
-                    columns[f.name].append(v)
-                continue
-            for k, name, size, is_last, reason, n_records, text in entries:
+            for entry in _read_archive(blob, validate, float_fields):
                 rows.append(i)
-                good = reason is None if validate else None
-                carries = with_text and (is_last or every_entry) and (good or not validate)
-                values = (k, name, size, is_last, None, good, reason, n_records, text if carries else None)
+                if entry is None:
+                    values = (None, None, None, None, NOT_ZIP, False, NOT_ZIP, 0, None)
+                else:
+                    k, name, size, is_last, reason, n_records, text = entry
+                    good = reason is None if validate else None
+                    carries = with_text and (is_last or every_entry) and (good or not validate)
+                    values = (k, name, size, is_last, None, good, reason, n_records, text if carries else None)
+                    pending_bytes += len(name) + (len(text) if carries and text else 0)
                 for f, v in zip(MEMBER_FIELDS, values):
                     columns[f.name].append(v)
-                pending_bytes += len(text) if (with_text and text) else 0
-            if pending_bytes >= FLUSH_BYTES:
-                yield flush(batch)
+                if pending_bytes >= FLUSH_BYTES:
+                    yield flush(batch)
         if rows:
             yield flush(batch)
 

@@ -83,11 +83,3 @@ class Scratch:
             folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
         self.made.clear()
         return False
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint()`` at the shared root when the session
-    names one in its settings but the context has none yet."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_root(spark)}/replaysafe/rdd-checkpoints")

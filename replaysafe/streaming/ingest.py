@@ -25,7 +25,7 @@ from replaysafe.operators.joins import join_small
 from replaysafe.schemas import ORDER_SCHEMA
 from replaysafe.sinks.ledger import LedgerTable
 from replaysafe.sources.landing import read_landing
-from replaysafe.storage import Scratch, ensure_checkpoint_dir
+from replaysafe.storage import Scratch
 from replaysafe.streaming.drain import RunResult, drain
 
 
@@ -76,22 +76,21 @@ class ArchiveIngest:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """The foreachBatch body: cut, append, then fail on a bad member.
 
-        The batch's archive bytes are pinned first, so that every action of
-        the batch sees the same input. Members are validated once, without
-        their text, into a small table; the cut and, with transaction ids,
-        the ledger's marks decide which members to write; records are
-        extracted for those members only and committed in one write, with one
-        ledger row per member (or one per batch without transaction ids). A
-        replay whose members have all committed writes nothing.
+        Archives are read and unzipped once, into a table of members that is
+        removed when the batch ends, so that every action of the batch sees
+        the same input. The cut and, with transaction ids, the ledger's marks
+        decide which members to write; records are extracted for those only
+        and committed in one write, with one ledger row per member (or one per
+        batch without transaction ids). A replay whose members have all
+        committed writes nothing.
         """
-        ensure_checkpoint_dir(self.spark)
         with Scratch(self.spark) as scratch:
-            pinned = batch.select("path", "archive", "content").checkpoint(eager=True)
-            every = not self.exactly_once
-            meta = explode_archives(
-                pinned, passthrough=("path", "archive"), with_text=False, every_entry=every, record_schema=self.record_schema
+            members = explode_archives(
+                batch.select("path", "archive", "content"), passthrough=("path", "archive"),
+                every_entry=not self.exactly_once, record_schema=self.record_schema,
             )
-            meta = scratch.persist(meta, f"batch-{batch_id}-members")
+            members = scratch.persist(members, f"batch-{batch_id}-members")
+            meta = members.drop("text")
             cut = first_bad_member(meta)
             wanted = meta.where(F.col("error").isNull() & F.col("good") & (F.col("n_records") > 0))
             if self.exactly_once:
@@ -104,12 +103,10 @@ class ArchiveIngest:
             wanted = scratch.persist(wanted, f"batch-{batch_id}-to-write")
             if not wanted.isEmpty():
                 keys = ["path", "member"] if self.exactly_once else ["path", "member", "entry_no"]
-                texts = explode_archives(
-                    pinned, passthrough=("path", "archive"), validate=False, every_entry=every,
-                    record_schema=self.record_schema,
-                ).where(F.col("text").isNotNull())
+                texts = members.where(F.col("text").isNotNull())
                 if self.exactly_once:
                     texts = texts.where(F.col("is_last"))
+                texts = texts.select("path", "archive", "member", "entry_no", "text")
                 texts = join_small(texts, wanted.select(*keys), keys, "left_semi")
                 texts = texts.withColumn("source", source_of(F.col("archive"), F.col("member")))
                 fields = [f.name for f in self.record_schema.fields]

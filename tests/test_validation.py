@@ -1,10 +1,15 @@
 import io
 import zipfile
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from replaysafe.operators import archives
 from replaysafe.operators.archives import explode_archives, validate_member
 from replaysafe.operators.decode import explode_records
+from replaysafe.schemas import MEMBER_FIELDS
 
 
 @pytest.mark.parametrize(
@@ -77,6 +82,25 @@ def test_explode_archives_edge_cases(spark):
         assert r["error"] == "not_zip" and r["member"] is None and r["n_bytes"] is None
 
 
+def test_damaged_entry_is_one_bad_member(spark):
+    # Made up for the test: one stored byte is changed, so its checksum fails.
+    blob = _zip([("1.json", b"[]"), ("2.json", b'[{"customer": "spoilt"}]'), ("3.json", b"[{}]")]).replace(b"spoilt", b"Spoilt")
+    df = spark.createDataFrame([("/l/a.zip", "a.zip", blob)], "path string, archive string, content binary")
+    rows = explode_archives(df, passthrough=("path",)).orderBy("entry_no").collect()
+    assert [(r["member"], r["error"], r["reason"], r["text"]) for r in rows] == [
+        ("1.json", None, None, "[]"), ("2.json", None, "not_json", None), ("3.json", None, None, "[{}]")]
+
+
+def test_large_archive_comes_in_several_batches(monkeypatch):
+    fields = T.StructType([T.StructField("path", T.StringType()), *MEMBER_FIELDS])
+    monkeypatch.setattr(archives, "FLUSH_BYTES", 1000)
+    blob = _zip([(f"{k}.json", b"[" + b" " * 600 + b"]") for k in range(7)])
+    batch = pa.RecordBatch.from_pydict({"path": ["/l/a.zip"], "content": [blob]})
+    out = list(archives._expand([batch], ["path"], True, True, [], to_arrow_schema(fields)))
+    assert [b.num_rows for b in out] == [2, 2, 2, 1]
+    assert [m for b in out for m in b.column("member").to_pylist()] == [f"{k}.json" for k in range(7)]
+
+
 def test_lineage_tag_keeps_names_exactly(spark):
     from replaysafe.operators.decode import with_source
 
