@@ -56,9 +56,14 @@ WRITTEN_MEMBERS = T.StructType(
 
 
 def _publish(fs, folder: str, name: str, write) -> None:
-    """Write through ``write(stream)`` to a hidden temp file, then rename."""
+    """Write through ``write(stream)`` to a hidden temp file, then rename. Folders
+    in ``name`` are made."""
     import uuid
 
+    inner, _, name = name.rpartition("/")
+    if inner:
+        folder = f"{folder}/{inner}"
+        fs.create_dir(folder, recursive=True)
     tmp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
     with fs.open_output_stream(tmp) as out:
         write(out)

@@ -83,14 +83,29 @@ FROM parsed p LEFT JOIN pointers q ON p.table_path = q.table_path
 GROUP BY p.table_path
 """
 
+UNPROTECTED_APPENDS_SQL = PARSED_LOG_SQL + """
+, commits AS (
+  SELECT table_path, version, bool_or(action = 'add') AND NOT bool_or(action = 'remove') AS appends,
+         bool_or(action = 'txn') AS named
+  FROM parsed GROUP BY table_path, version
+)
+SELECT table_path, max(version) AS latest_version, count(*) FILTER (WHERE appends) AS n_appends,
+       count(*) FILTER (WHERE appends AND NOT named) AS n_unprotected,
+       max(version) FILTER (WHERE appends AND NOT named) AS last_unprotected
+FROM commits GROUP BY table_path
+"""
+
 
 def read_log_folders(spark: SparkSession, table_paths: list[str]) -> DataFrame:
-    """Lines of the ``_delta_log`` folders of the given tables, numbered from 1.
+    """Lines of the commit files of the given tables, numbered from 1.
 
-    Spark's file sources skip hidden names, so a ``_last_checkpoint`` pointer
-    is not among the lines read this way; exported listings carry it.
+    A path may be a pattern, such as ``/warehouse/*``. Only ``.json`` files of the
+    ``_delta_log`` folders are read, not the Parquet checkpoints beside them. A
+    ``_last_checkpoint`` pointer is not among the lines; exported listings carry it.
     """
-    files = spark.read.text([f"{p.rstrip('/')}/_delta_log/*" for p in table_paths], wholetext=True)
+    files = spark.read.text(
+        [f"{p.rstrip('/')}/_delta_log" for p in table_paths], wholetext=True, pathGlobFilter="*.json"
+    )
     files = files.select(F.col("_metadata.file_path").alias("log_file"), F.col("value"))
     # A file that ends with a newline has no line after it.
     body = F.regexp_replace("value", "\n$", "")
@@ -152,6 +167,26 @@ def log_table_status(parsed: DataFrame) -> DataFrame:
     )
 
 
+def unprotected_appends(parsed: DataFrame) -> DataFrame:
+    """Per table: how many commits append rows, and how many of those name no
+    transaction, so that a retry of the write would add its rows again.
+
+    An append adds files and removes none. ``last_unprotected`` is null for a
+    table without such a commit.
+    """
+    has = lambda action: F.bool_or(F.col("action") == action)
+    commits = parsed.groupBy("table_path", "version").agg(
+        (has("add") & ~has("remove")).alias("appends"), has("txn").alias("named")
+    )
+    unprotected = F.col("appends") & ~F.col("named")
+    return commits.groupBy("table_path").agg(
+        F.max("version").alias("latest_version"),
+        F.count_if("appends").alias("n_appends"),
+        F.count_if(unprotected).alias("n_unprotected"),
+        F.max(F.when(unprotected, F.col("version"))).alias("last_unprotected"),
+    )
+
+
 def txn_history(parsed: DataFrame) -> DataFrame:
     """Every transaction identity recorded, in commit order."""
     return (

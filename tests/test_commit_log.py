@@ -8,6 +8,7 @@ from replaysafe.sources.commit_log import (
     read_log_folders,
     txn_history,
     txn_latest_marks,
+    unprotected_appends,
 )
 from tests.conftest import data
 
@@ -48,6 +49,8 @@ def test_log_folder_round_trip(spark, workdir):
     [check] = log_integrity(lines, parsed).collect()
     assert (check["missing"], check["blank_lines"], check["corrupt_lines"]) == (1, 1, 1)
     assert check["torn_tail"]
+    [appends] = unprotected_appends(parsed).drop("table_path").collect()
+    assert tuple(appends) == (4, 2, 1, 1)
 
 
 def test_exported_lines_parse_like_python(spark):
