@@ -21,7 +21,9 @@ from pyspark.sql import types as T
 
 from replaysafe.plans.deliveries import DeliveryHistory
 from replaysafe.schemas import ORDER_SCHEMA
+from replaysafe.sinks.ledger import LedgerTable
 from replaysafe.sources.landing import archive_deliveries, read_delivery_log
+from replaysafe.storage import new_work_dir
 
 # Rows of an ingested orders table: the record fields and the lineage tag.
 _ORDERS_SCHEMA = T.StructType(ORDER_SCHEMA.fields + [T.StructField("source", T.StringType())])
@@ -64,8 +66,12 @@ def archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def member_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every bad member and unreadable archive, with one reason."""
-    return delivery_history(spark, tables_dir).quarantine()
+    """Write every bad member and unreadable archive, with one reason, to a
+    quarantine table, and read it."""
+    bad = delivery_history(spark, tables_dir).quarantine()
+    table = LedgerTable(spark, new_work_dir(spark, "quarantine"))
+    table.append(bad)
+    return table.read(default_schema=bad.schema)
 
 
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,8 +86,14 @@ def stream_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def committed_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger the exactly-once ingest leaves: one row per committed task."""
-    return delivery_history(spark, tables_dir).committed_tasks()
+    """The ledger the exactly-once ingest leaves: one row per committed task.
+
+    The table and its ledger are written, and a task counts once it has a ledger
+    row; the delivery that committed it comes from the history."""
+    history = delivery_history(spark, tables_dir)
+    ledger = history.write_exactly_once(new_work_dir(spark, "orders")).ledger()
+    tasks = history.committed_tasks().drop("n_rows")
+    return tasks.join(ledger.select("app_id", "n_rows"), "app_id").select("app_id", "source", "n_rows", "committed_from")
 
 
 def replay_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +120,6 @@ KEYED_BODY = "task string, order_id string, customer string, amount double"
 
 
 def _replayed_targets(spark: SparkSession, tables_dir: str, mode: str):
-    from replaysafe.storage import new_work_dir
 
     log = _call_log(spark, tables_dir, mode)
     return log, log.materialize(spark, new_work_dir(spark, f"{mode}-targets"))
@@ -261,7 +272,6 @@ def replayed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repair_replayed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orders table rebuilt without replay damage, written as a new table."""
     from replaysafe.operators.audits import repair_replayed
-    from replaysafe.storage import new_work_dir
 
     out = new_work_dir(spark, "repaired-orders")
     repaired = repair_replayed(_orders(spark, tables_dir))
@@ -280,8 +290,6 @@ def ordered_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orders table an exactly-once ingest of every delivery leaves,
     written with its transaction ledger and read back."""
-    from replaysafe.storage import new_work_dir
-
     table = delivery_history(spark, tables_dir).write_exactly_once(new_work_dir(spark, "orders"))
     return table.read(default_schema=_ORDERS_SCHEMA)
 
@@ -289,8 +297,6 @@ def ingest_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_commit_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every delivery exactly once, then check each commit of the
     table: the rows its ledger records against the rows its write holds."""
-    from replaysafe.storage import new_work_dir
-
     table = delivery_history(spark, tables_dir).write_exactly_once(new_work_dir(spark, "orders"))
     return table.audit()
 
@@ -318,8 +324,6 @@ def ingest_after_checkpoint_reset(spark: SparkSession, tables_dir: str) -> DataF
     """Ingest exactly once, then again with a new checkpoint over the folder
     as it stands; the table after both runs. Keys already in the ledger are
     skipped whatever their version, so no committed member loads twice."""
-    from replaysafe.storage import new_work_dir
-
     history = delivery_history(spark, tables_dir)
     table = history.write_exactly_once(new_work_dir(spark, "orders"))
     history.write_after_reset(table, skip="any")
@@ -334,7 +338,7 @@ def archive_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the orders table back into zip archives (one per archive name,
     one member per source) from executors; one row per member written."""
     from replaysafe.sinks.archives import export_orders
-    from replaysafe.storage import new_work_dir, persist
+    from replaysafe.storage import persist
 
     # The export runs once, when its report is written; reading the report
     # back never writes the archives again.
@@ -345,7 +349,6 @@ def export_reingest_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame
     """Export the orders table into an empty landing folder, stream-ingest
     the folder exactly once, and return the ingested table."""
     from replaysafe.sinks.archives import export_orders
-    from replaysafe.storage import new_work_dir
     from replaysafe.streaming.ingest import ingest
 
     work = new_work_dir(spark, "roundtrip")
@@ -353,7 +356,6 @@ def export_reingest_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame
     result = ingest(spark, f"{work}/landing", f"{work}/orders", f"{work}/checkpoint")
     if not result.ok:
         raise RuntimeError(f"ingest of the exported archives failed: {result.error}")
-    from replaysafe.sinks.ledger import LedgerTable
 
     return LedgerTable(spark, f"{work}/orders").read(default_schema=_ORDERS_SCHEMA)
 
@@ -361,8 +363,6 @@ def export_reingest_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame
 def _copy(spark: SparkSession, tables_dir: str, checkpoints: int, runs_per_checkpoint: int) -> DataFrame:
     from pyspark.sql.types import _parse_datatype_string
 
-    from replaysafe.sinks.ledger import LedgerTable
-    from replaysafe.storage import new_work_dir
     from replaysafe.streaming.copy import copy_parquet
 
     work = new_work_dir(spark, "copy")
@@ -395,8 +395,6 @@ def target_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     on one checkpoint, and the second run adds nothing."""
     from pyspark.sql.types import _parse_datatype_string
 
-    from replaysafe.sinks.ledger import LedgerTable
-    from replaysafe.storage import new_work_dir
     from replaysafe.streaming.copy import group_change_feed
 
     _, group = _replayed_targets(spark, tables_dir, "versioned")

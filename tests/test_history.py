@@ -1,7 +1,9 @@
 import collections
 
 import duckdb
+import pytest
 
+from replaysafe import jobs
 from replaysafe.plans.deliveries import DeliveryHistory
 from replaysafe.sources.landing import archive_deliveries, read_delivery_log
 from tests import brute
@@ -89,3 +91,13 @@ def test_written_history_is_consistent(spark, workdir):
     audit = table.audit().collect()
     assert audit and all(r["consistent"] for r in audit)
     assert sum(r["ledger_rows"] for r in audit) == table.read().count()
+
+
+@pytest.mark.parametrize(
+    "job,plan", [(jobs.member_quarantine, DeliveryHistory.quarantine), (jobs.committed_tasks, DeliveryHistory.committed_tasks)]
+)
+def test_written_tables_hold_what_the_history_says(spark, job, plan):
+    expected, got = plan(_history(spark)), job(spark, data("odd"))
+    assert got.columns == expected.columns
+    rows = collections.Counter(got.collect())
+    assert rows and rows == collections.Counter(expected.collect())
