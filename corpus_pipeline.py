@@ -8,8 +8,10 @@ stage's result in the shared folder and reads it back for the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from replaysafe.llm import jobs, line_dedup, near_duplicates, outliers, packing, quality
+from replaysafe.operators.joins import join_small
 from replaysafe.storage import persist
 
 
@@ -32,8 +34,20 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _kept(docs, near_duplicates.group(docs.select("doc_id", "text")).where("kept"))
+    """Keep one row of each group of near duplicates, the one of least doc_id.
+
+    Rows are compared under a stored key of their own, so each counts as a
+    document, with an id or without, also where several share one. Texts
+    without words are like no other; of those only repeats of an id go.
+    """
+    keyed = persist(docs.withColumn("_key", F.monotonically_increasing_id()), spark, "keyed-documents")
+    found = near_duplicates.group(keyed.select(F.col("_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_key")
+    wordless = F.col("n_shingles") == 0
+    group = [F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("doc_id")), F.when(wordless & F.col("doc_id").isNull(), F.col("_key"))]
+    named = keyed.select("_key", "doc_id").join(found.select("_key", "component_id", "n_shingles"), "_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key"))
+    kept = named.groupBy(*[c.alias(f"_group{i}") for i, c in enumerate(group)]).agg(first.alias("_first")).select("_first._key")
+    return join_small(keyed, persist(kept, spark, "kept-documents"), ["_key"], "left_semi").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
