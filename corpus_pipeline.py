@@ -1,7 +1,8 @@
 """From raw documents to training sequences, stage by stage.
 
 Each stage takes the documents its predecessor kept and returns those it keeps,
-with all their columns; the last one returns packed pieces. ``run`` stores every
+with all their columns; the last one returns packed pieces. A row is a document,
+also without a doc_id or with one that other rows have. ``run`` stores every
 stage's result in the shared folder and reads it back for the next.
 """
 
@@ -17,14 +18,13 @@ from replaysafe.storage import persist
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier takes for bad."""
-    scored = quality.score(docs.select("doc_id", "text"), jobs.quality_rules(spark, tables_dir))
-    return _kept(docs, scored.where(scored["score"] >= jobs.GOOD_SCORE))
+    scored = quality.score(_carried(docs, "text"), jobs.quality_rules(spark, tables_dir))
+    return scored.where(scored["score"] >= jobs.GOOD_SCORE).select("_row.*")
 
 
 def within_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or are outliers by them."""
-    judged = outliers.judge(docs.select("doc_id", "text", "lang", "source"))
-    return _kept(docs, judged.where("kept"))
+    return outliers.judge(_carried(docs, "text", "lang", "source")).where("kept").select("_row.*")
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,8 +55,10 @@ def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return jobs.piece_digests(packing.pack(docs, jobs.word_tokenizer(), end_id=1))
 
 
-def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    return docs.join(decisions.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+def _carried(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and the whole row, which an operator passes on beside its
+    verdict. So the verdict holds for that row, whatever its doc_id."""
+    return docs.select(*columns, F.struct(*docs.columns).alias("_row"))
 
 
 STAGES = [

@@ -22,3 +22,27 @@ def test_one_row_of_each_group_stays(spark, table):
     found = corpus_pipeline.without_near_duplicates(spark, docs, "")
     assert found.columns == docs.columns
     assert contents(found) == {(3, text): 1, (3, other): 1, (7, ""): 1, (8, None): 1, (None, ""): 2}
+
+
+def test_documents_without_an_id_or_with_the_same_pass_all_stages(spark, table, workdir):
+    odd = lambda n: " ".join(w + "&&&" for w in prose(n).split())
+    good = [(i, prose(80)) for i in range(120)]
+    good += [(None, prose(80)), (None, prose(80)), (5, prose(80))]
+    bad = [(200 + i, odd(80)) for i in range(60)] + [(None, odd(80)), (3, odd(80))]
+    ruled_out = [(None, "a few words"), (4, "some more words")]
+    again = [good[6], good[120]]
+    rows = [(i, t + "\nread on") for i, t in good + again] + bad + ruled_out
+    table(*rows).write.parquet(f"{workdir}/documents.parquet")
+    labels = [(i, int(i < 200)) for i in (*range(10, 120), *range(200, 260))]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{workdir}/labels.parquet")
+
+    docs, left = spark.read.parquet(f"{workdir}/documents.parquet"), []
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        stage(spark, docs, workdir).write.parquet(f"{workdir}/{number}")
+        docs = spark.read.parquet(f"{workdir}/{number}")
+        left.append(docs)
+    assert contents(left[0]) == Counter(rows) - Counter(bad)
+    assert contents(left[1]) == Counter((i, t + "\nread on") for i, t in good + again)
+    assert contents(left[2]) == Counter(good + again)
+    assert contents(left[3]) == Counter(good)
+    assert Counter(r.doc_id for r in docs.where("start = 0").collect()) == Counter(i for i, _ in good)
