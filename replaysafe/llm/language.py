@@ -15,15 +15,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from replaysafe.llm.arrow import slices
+from replaysafe.operators.joins import join_small
+from replaysafe.storage import persist
 
 WIDTHS, FILTERS = (2, 3, 4), 16
 WINDOW = 256
-#: Most labelled documents to learn from, one window of each.
-SAMPLE = 8_000
+#: Most labelled texts to learn from in each language, one window of each.
+SAMPLE = 2_000
 EPOCHS, BATCH, RATE = 12, 64, 0.01
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -113,18 +115,36 @@ def train(rows: np.ndarray, wanted: np.ndarray, languages: list[str], epochs: in
     return net
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE, epochs: int = EPOCHS) -> ByteNetwork | None:
-    """Learn from ``text`` and ``lang`` of ``labelled``. At most ``sample`` rows
-    are used, chosen by a hash of the text, with one window from a place that
-    the hash sets. Rows with a null language or without letters are left out;
-    None if no row is left."""
+def choose(labelled: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """``lang``, ``text`` and ``mixed`` (the whole text's hash): a window from each
+    of at most ``sample`` different texts of every language in ``labelled``.
+
+    Texts are chosen by the hash, which also sets the window's place. Each
+    language first keeps the range of hashes in which somewhat more than enough
+    of its texts are expected, so only few rows are sorted, however common it is.
+    """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    mixed = F.xxhash64("text")
-    start = F.pmod(mixed, F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    windowed = usable.select(mixed.alias("mixed"), "lang", F.substring("text", start, F.lit(WINDOW)).alias("text"))
-    rows = windowed.orderBy("mixed", "lang").limit(sample).collect()  # at most ``sample`` short windows
+    hashed = usable.select("lang", "text", F.xxhash64("text").alias("mixed"))
+    sizes = hashed.groupBy("lang").agg(F.approx_count_distinct("mixed", 0.02).alias("_texts"))
+    # The count is a few hundredths off at most, and the range holds by chance a few roots of ``sample`` less.
+    part = F.lit(1.2 * sample + 10 * sample**0.5 + 10) / F.col("_texts")
+    sizes = persist(sizes.select("lang", part.alias("_part")), labelled.sparkSession, "language-sizes")
+    near = join_small(hashed, sizes, ["lang"]).where(F.col("mixed") / F.lit(2.0**64) + 0.5 <= F.col("_part"))
+    start = F.pmod("mixed", F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
+    windowed = near.select("lang", "mixed", F.substring("text", start, F.lit(WINDOW)).alias("text")).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("mixed", "text"))
+    return windowed.withColumn("_place", place).where(F.col("_place") <= sample).select("lang", "text", "mixed")
+
+
+def fit(labelled: DataFrame, sample: int = SAMPLE, epochs: int = EPOCHS) -> ByteNetwork | None:
+    """Learn from ``text`` and ``lang`` of ``labelled``, at most ``sample``
+    different texts of each language, so that a rare language is learnt beside
+    common ones and copies count once. Rows with a null language or without
+    letters are left out; None if no row is left."""
+    rows = choose(labelled, sample).collect()  # at most ``sample`` short windows a language
     if not rows:
         return None
+    rows.sort(key=lambda r: (r.mixed, r.lang))
     languages = sorted({r.lang for r in rows})
     data = np.stack([windows([r.text])[0][0] for r in rows])
     return train(data, np.array([languages.index(r.lang) for r in rows]), languages, epochs)

@@ -105,6 +105,17 @@ def test_language_on_held_out_texts(table):
     assert language.fit(table()) is None and language.identify(table(), None).count() == 0
 
 
+def test_rare_languages_are_learnt_and_copies_count_once(table):
+    # Made-up labels: "aa" is common, "bb" rare, and half of "cc" is one text.
+    common, rare, copied = [prose(60) for _ in range(600)], [prose(60) for _ in range(6)], [prose(60) for _ in range(30)]
+    rows = [*((t, "aa") for t in common), *((t, "bb") for t in rare), *((t, "cc") for t in copied + copied[:1] * 300)]
+    docs = table(*[(i, *r) for i, r in enumerate(rows)])
+    found = language.choose(docs, sample=20).collect()
+    assert Counter(r.lang for r in found) == {"aa": 20, "bb": 6, "cc": 20}
+    assert len({(r.lang, r.text) for r in found}) == 46
+    assert language.fit(docs, sample=1, epochs=1).languages == ["aa", "bb", "cc"]
+
+
 def test_quality_rules_on_held_out_texts(spark, table):
     rows = [(i, prose(50) if i % 3 else " ".join(w + "&&&" for w in prose(50).split())) for i in range(240)]
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(160)] + [(500, None)], "doc_id long, label int")
