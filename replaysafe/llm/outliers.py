@@ -3,8 +3,9 @@
 Documents that fail the plain rules go first. For the others, each language and
 source gets a minimum-covariance-determinant estimate of its statistics: the mean
 and covariance of the three quarters of its documents that lie most tightly
-together. A document whose Mahalanobis distance from that estimate is beyond what
-the chi-square distribution allows is rejected.
+together. It is blended with the estimate of the whole language, which weighs less
+the more documents the source has. A document whose Mahalanobis distance from the
+blend is beyond what the chi-square distribution allows is rejected.
 
 The estimate starts from medians and improves in concentration steps over all
 documents: measure distances, keep the nearest three quarters of each group, and
@@ -33,8 +34,8 @@ CENTRAL = 0.75
 STEPS = 4
 #: Chance that a document of the estimated distribution is rejected.
 TAIL = 1e-6
-#: Sources with fewer documents in a language are estimated together.
-LEAST_DOCS = 100
+#: Documents at which a source's own estimate weighs as much as its language's.
+EVEN_DOCS = 100
 
 
 def base_failed() -> Column:
@@ -111,7 +112,28 @@ def estimate(rows: DataFrame, steps: int = STEPS) -> DataFrame:
     return found
 
 
-def judge(docs: DataFrame, tail: float = TAIL, least_docs: int = LEAST_DOCS) -> DataFrame:
+def blend(own: DataFrame, whole: DataFrame, even_docs: int) -> DataFrame:
+    """Estimates per ``part`` between those of ``own`` (part, whole, n, mean,
+    inverse), which weigh n / (n + even_docs), and of ``whole`` (part, mean,
+    inverse). Means and covariances are averaged."""
+    size = len(SPREAD)
+
+    def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            means, inverses = [], []
+            for r in batch.to_pylist():
+                weights = np.array([r["n"], even_docs]) / (r["n"] + even_docs)
+                means.append((weights @ np.array([r["mean"], r["whole_mean"]])).tolist())
+                spreads = np.linalg.inv(np.array([r["inverse"], r["whole_inverse"]]).reshape(2, size, size))
+                inverses.append(np.linalg.inv(np.tensordot(weights, spreads, 1)).ravel().tolist())
+            kind = pa.list_(pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column("part"), pa.array(means, kind), pa.array(inverses, kind)], names=["part", "mean", "inverse"])
+
+    both = join_small(own, whole.toDF("whole", "whole_mean", "whole_inverse"), ["whole"])
+    return persist(both.mapInArrow(mix, "part string, mean array<double>, inverse array<double>"), own.sparkSession, "estimates")
+
+
+def judge(docs: DataFrame, tail: float = TAIL, even_docs: int = EVEN_DOCS) -> DataFrame:
     """``docs`` without ``text``, with its counts, ``base_failed``, ``distance``
     (null where the plain rules fail) and ``kept``.
 
@@ -122,13 +144,11 @@ def judge(docs: DataFrame, tail: float = TAIL, least_docs: int = LEAST_DOCS) ->
     spark, added = docs.sparkSession, ["base_failed", "distance", "kept"]
     counted = persist(count_texts(docs.drop(*added)).withColumn("base_failed", base_failed()), spark, "text-counts")
     passed = ~F.col("base_failed")
-    both, alone = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
-    sizes = counted.where(passed).groupBy(both.alias("_both")).count()
-    small = persist(sizes.where(F.col("count") < least_docs).select("_both", F.lit(True).alias("_small")), spark, "small-sources")
-    placed = join_small(counted.withColumn("_both", both), small, ["_both"], "left")
-    placed = placed.withColumn("part", F.when(F.col("_small"), alone).otherwise(F.col("_both")))
-    vectors = placed.where(passed).select("part", *[c.alias(n) for n, c in transformed().items()])
-    found = estimate(persist(vectors, spark, "vectors"))
+    placed = counted.withColumn("part", F.to_json(F.struct("lang", "source"))).withColumn("whole", F.to_json(F.struct("lang")))
+    vectors = persist(placed.where(passed).select("part", "whole", *[c.alias(n) for n, c in transformed().items()]), spark, "vectors")
+    sizes = persist(vectors.groupBy("part", "whole").agg(F.count("*").alias("n")), spark, "source-sizes")
+    own = join_small(sizes, estimate(vectors.drop("whole")), ["part"])
+    found = blend(own, estimate(vectors.drop("part").withColumnRenamed("whole", "part")), even_docs)
     measured = join_small(placed.select("*", *[c.alias(n) for n, c in transformed().items()]), found, ["part"], "left")
     distance = F.when(passed, _distance())
     limit = chi_square_quantile(1 - tail, len(SPREAD) // 2)

@@ -44,6 +44,17 @@ def test_outliers_go_and_plain_texts_stay(table):
     assert outliers.judge(table()).count() == 0
 
 
+def test_estimates_change_smoothly_with_the_size_of_a_source(table):
+    # Made-up sources: "s" writes longer words than the rest of its language.
+    rest = [(1000 + i, prose(80), "en", "t") for i in range(300)]
+    long = [(i, " ".join(w + "ab" for w in prose(80).split()), "en", "s") for i in range(101)]
+    far = []
+    for n in (20, 99, 100):
+        found = {r.doc_id: r.distance for r in outliers.judge(table(*rest, *long[:n])).collect()}
+        far.append(sum(found[i] for i in range(20)) / 20)
+    assert far[0] > 1.5 * far[1] and abs(far[1] - far[2]) < 0.1 * far[1]
+
+
 def links(sets, least=0.75):
     group = {k: k for k in sets}
     for a in sets:
