@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from replaysafe.llm.arrow import slices
+from replaysafe.llm.arrow import schema_with, slices
 from replaysafe.llm.tokens import SPACE, WordEncoder, read_spec, worker_encoder
 
 #: Code points encoded in one go.
@@ -181,18 +181,18 @@ def encode(docs: DataFrame, tokenizer: str, part: int = PART) -> DataFrame:
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Add ``decoded``: each row's ``ids`` as the library decodes them, special
     tokens included. Null ids decode to the empty text."""
-    spec = encoded.sparkSession.sparkContext.broadcast(read_spec(tokenizer))
+    known = Tokenizer.from_file(tokenizer)
+    # Without a decoder the library puts spaces between tokens, so tasks need their names only.
+    spaced = known.decoder is None
+    names = [known.id_to_token(i) or "" for i in range(known.get_vocab_size(with_added_tokens=True))] if spaced else read_spec(tokenizer)
+    shared = encoded.sparkSession.sparkContext.broadcast(names)
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Tokenizer.from_str(spec.value)
-        tokens = {i: t for t, i in known.get_vocab(with_added_tokens=True).items()}
+        named = shared.value
+        decoder = None if spaced else Tokenizer.from_str(named)
         for batch in slices(batches, "ids", 4 << 20):
             ids = [np.frombuffer(x or b"", "<u4").tolist() for x in batch.column("ids").to_pylist()]
-            if known.decoder is None:  # the library then puts spaces between tokens
-                out = [" ".join([tokens[i] for i in x]) for x in ids]
-            else:
-                out = known.decode_batch(ids, skip_special_tokens=False)
+            out = [" ".join(map(named.__getitem__, x)) for x in ids] if spaced else decoder.decode_batch(ids, skip_special_tokens=False)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.string())], names=[*batch.schema.names, "decoded"])
 
-    schema = encoded.schema.simpleString()[len("struct<") : -1].replace(":", " ")
-    return encoded.mapInArrow(texts, f"{schema}, decoded string")
+    return encoded.mapInArrow(texts, schema_with(encoded, decoded="string"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaysafe.llm import bpe, fingerprints, language, line_dedup, near_duplicates, outliers, packing, quality, token_files, warc
+from replaysafe.llm import alignment, bpe, fingerprints, language, line_dedup, near_duplicates, outliers, packing, passages, quality, search, token_files, warc
 from replaysafe.llm.statistics import COUNTS
 from replaysafe.llm.tokens import ID_BYTES
 from replaysafe.storage import new_work_dir
@@ -123,6 +123,25 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def tokens_aligned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align every document's tokens in two vocabularies; a digest of the groups."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    found = alignment.align(documents(spark, tables_dir).select("doc_id", "text"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.encode("groups", "UTF-8"), 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def repeated_passages_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop runs of 13 words that an earlier document has; a digest of what stays."""
+    cut = passages.drop_repeated_passages(documents(spark, tables_dir).select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def items_searched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.rank(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
 def with_length(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars`` set to the length of ``text``."""
     return docs.withColumn("n_chars", F.length("text").cast("long"))

@@ -9,7 +9,6 @@ texts; all windows of a text are then averaged.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from replaysafe.llm.arrow import slices
+from replaysafe.llm.arrow import schema_with, slices
 from replaysafe.operators.joins import join_small
 from replaysafe.storage import persist
 
@@ -28,7 +27,6 @@ WINDOW = 256
 SAMPLE = 2_000
 EPOCHS, BATCH, RATE = 12, 64, 0.01
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -162,7 +160,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
         net = shared.value
         for batch in slices(batches, "text", 4 << 20):
             texts = batch.column("text").to_pylist()
-            known = [k for k, t in enumerate(texts) if net and t and _LETTER.search(t)]
+            known = [k for k, t in enumerate(texts) if net and t and any(map(str.isalpha, t))]
             names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
             if known:
                 rows, starts = windows([texts[k] for k in known])
@@ -175,5 +173,4 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
                 [*map(batch.column, kept), pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=[*kept, "lang_pred", "score"]
             )
 
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
-    return docs.mapInArrow(label, ", ".join([*kept, "lang_pred string", "score double"]))
+    return docs.mapInArrow(label, schema_with(docs, ("text",), lang_pred="string", score="double"))

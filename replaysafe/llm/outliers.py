@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from replaysafe.llm.arrow import whole_row
 from replaysafe.llm.statistics import COUNTS, count_texts
 from replaysafe.operators.joins import join_small
 from replaysafe.storage import persist
@@ -142,7 +143,8 @@ def judge(docs: DataFrame, tail: float = TAIL, even_docs: int = EVEN_DOCS) -> Da
     the added ones are replaced.
     """
     spark, added = docs.sparkSession, ["base_failed", "distance", "kept"]
-    counted = persist(count_texts(docs.drop(*added)).withColumn("base_failed", base_failed()), spark, "text-counts")
+    row = whole_row(docs, ("text", *added, *COUNTS))
+    counted = persist(count_texts(docs.select("text", "lang", "source", row)).withColumn("base_failed", base_failed()), spark, "text-counts")
     passed = ~F.col("base_failed")
     placed = counted.withColumn("part", F.to_json(F.struct("lang", "source"))).withColumn("whole", F.to_json(F.struct("lang")))
     vectors = persist(placed.where(passed).select("part", "whole", *[c.alias(n) for n, c in transformed().items()]), spark, "vectors")
@@ -153,5 +155,4 @@ def judge(docs: DataFrame, tail: float = TAIL, even_docs: int = EVEN_DOCS) -> Da
     distance = F.when(passed, _distance())
     limit = chi_square_quantile(1 - tail, len(SPREAD) // 2)
     kept = F.coalesce(distance <= limit, F.lit(False))
-    columns = [c for c in counted.columns if c not in COUNTS and c != "base_failed"]
-    return measured.select(*columns, *COUNTS, "base_failed", distance.alias("distance"), kept.alias("kept"))
+    return measured.select("_row.*", *COUNTS, "base_failed", distance.alias("distance"), kept.alias("kept"))

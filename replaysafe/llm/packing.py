@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from replaysafe.llm.arrow import slices
+from replaysafe.llm.arrow import schema_with, slices
 from replaysafe.llm.tokens import ID_BYTES, read_spec, worker_encoder
 from replaysafe.operators.joins import join_small
 from replaysafe.storage import persist
@@ -37,8 +37,6 @@ def running_total(df: DataFrame, order: list[str], value: str, out: str) -> Data
     """Add ``out``: the sum of ``value`` over all rows before this one by
     ``order``, which must tell rows apart. Rows are range-partitioned and summed
     within partitions; the partitions' totals, a row each, are added after."""
-    schema = df.schema.simpleString()[len("struct<") : -1].replace(":", " ")
-
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -52,7 +50,7 @@ def running_total(df: DataFrame, order: list[str], value: str, out: str) -> Data
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "_within", "_part"])
 
     placed = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = persist(placed.mapInArrow(add, f"{schema}, _within long, _part long"), df.sparkSession, "running-total")
+    placed = persist(placed.mapInArrow(add, schema_with(df, _within="long", _part="long")), df.sparkSession, "running-total")
     parts = placed.groupBy("_part").agg(F.sum(value).alias("_sum"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # a row per partition
     parts = parts.select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
@@ -141,6 +139,7 @@ def pack(
                 kinds = [pa.int64()] * 6 + [pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
-    placed = encoded.select("row_id", "doc_id", "n_tokens", "packed").join(order, "row_id")
+    # Positions travel to the ids by a merge join at every size of table.
+    placed = encoded.select("row_id", "doc_id", "n_tokens", "packed").join(order.hint("merge"), "row_id")
     schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     return placed.select("doc_id", "n_tokens", "packed", "position").mapInArrow(cut, schema)

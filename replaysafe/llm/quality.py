@@ -20,7 +20,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from replaysafe.llm.arrow import slices
+from replaysafe.llm.arrow import schema_with, slices
 from replaysafe.llm.statistics import SYMBOLS, repeated_words
 from replaysafe.storage import persist
 
@@ -54,8 +54,7 @@ def add_statistics(docs: DataFrame) -> DataFrame:
             names = [n for n in batch.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), found], names=[*names, "_stats"])
 
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"]
-    return docs.mapInArrow(add, ", ".join([*kept, "_stats array<double>"]))
+    return docs.mapInArrow(add, schema_with(docs, ("text",), _stats="array<double>"))
 
 
 #: A condition is a statistic's number, whether it must be above, and the threshold.

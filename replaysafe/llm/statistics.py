@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from replaysafe.llm.arrow import slices
+from replaysafe.llm.arrow import schema_with, slices
 
 BLANKS = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
@@ -63,6 +63,5 @@ def count_texts(docs: DataFrame) -> DataFrame:
             names = [n for n in batch.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), *map(pa.array, found.T.copy())], names=[*names, *COUNTS])
 
-    rest = docs.drop(*COUNTS).select(*[c for c in docs.columns if c not in COUNTS])
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema if f.name != "text"]
-    return rest.mapInArrow(count, ", ".join(kept + [f"{c} long" for c in COUNTS]))
+    rest = docs.drop(*COUNTS)
+    return rest.mapInArrow(count, schema_with(rest, ("text",), **dict.fromkeys(COUNTS, "long")))

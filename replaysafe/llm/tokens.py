@@ -1,10 +1,12 @@
 """Exact encoding with a ``tokenizers`` file, for use inside tasks.
 
-White space separates words for good in the tokenizers accepted here, so a
-text's ids are those of its white-space separated pieces, one after another.
-Each distinct piece goes through the library once and is then looked up. The
-dictionary of pieces has a fixed greatest size and outlives a task, because
-Spark reuses its Python workers.
+White space separates words for good in the tokenizers accepted here, so a text's
+ids are those of its words, one after another. Texts are split, and their words
+numbered, as Arrow columns; each distinct word goes through the library once and
+is then looked up. The dictionary of words outlives a task, because Spark reuses
+its Python workers. It has two generations: when the recent one is full it becomes
+the older one, and an older word that is met again is recent again. So rare words
+leave, frequent ones stay, and the dictionary's size has a fixed bound.
 """
 
 from __future__ import annotations
@@ -15,15 +17,48 @@ import types
 from array import array
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Bytes of one token id in a column of ids (little-endian, unsigned).
 ID_BYTES = 4
-MAX_PIECES = 500_000
-LETTERS = "abcdefghijklmnopqrstuvwxyz"
-#: ASCII marks but for those that begin contractions and special tokens.
-MARKS = "!\"#$%&()*+,-./:;=>?@[\\]^_`{|}~"
+#: Words in one generation and the longest one kept: together about 60 MB.
+MAX_WORDS, LONGEST = 300_000, 48
 SPACE = re.compile("[\t\n\r ]")
+#: The last letter that all libraries put in lower case alike; U+0130 is the exception.
+LAST_PLAIN = "ž"
+#: Runs of characters that are normal (NFC) as they stand, without odd white space.
+PLAIN = r"^[\x21-\x7e\xa1-\xa7\xa9-\xac\xae\xb0-\xb3\xb5-\xb7\xb9-\x{12f}\x{131}-\x{148}\x{14a}-\x{17e}]*$"
+#: What stands alone within a word: contractions, runs of marks, and digits.
+APART = r"('s|'t|'re|'ve|'m|'ll|'d|[^\p{L}\p{N}]+|\p{N})"
+#: Texts with all of these, to see whether a tokenizer splits words so.
+PROBES = [
+    "Don't I'LL we'Ve 'Sam.'s", "x1²y--(z)!?", "ÀÉîoł Žanna·ª",
+    "".join(map(chr, range(33, 127))), "".join(map(chr, range(0xC0, 0x130))),
+]
+
+
+class RecentWords:
+    """The ids of words met lately."""
+
+    def __init__(self, size: int = MAX_WORDS):
+        self.size = size
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def look_up(self, words: list[str], learn) -> list[bytes]:
+        found = list(map(self.recent.get, words))
+        for k, ids in enumerate(found):
+            if ids is None:
+                word = words[k]
+                ids = self.older.get(word)
+                found[k] = ids = learn(word) if ids is None else ids
+                if len(word) <= LONGEST:
+                    self.recent[word] = ids
+            if len(self.recent) >= self.size:
+                self.older, self.recent = self.recent, {}
+        return found
 
 
 class WordEncoder:
@@ -40,46 +75,51 @@ class WordEncoder:
         self.tokenizer.no_padding()
         if self.whole("a b\n.") != self.whole("a") + self.whole("b") + self.whole("."):
             raise ValueError("this tokenizer keeps white space, so texts cannot be encoded word by word")
-        self.pieces: dict[str, bytes] = {"": b""}
-        self.direct = self._words_stand_alone()
-
-    def _words_stand_alone(self) -> bool:
-        """Whether words of a-z reach the model as they are, in any case and
-        with any marks after them."""
-        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        if not normalizer or not splitter or normalizer.normalize_str(LETTERS.upper()) != LETTERS:
-            return False
-        return [w for w, _ in splitter.pre_tokenize_str(LETTERS + MARKS)] == [LETTERS, MARKS]
+        self.plain = bool(self.tokenizer.normalizer and self.tokenizer.pre_tokenizer)
+        self.words = RecentWords()
+        if self.plain and self.encode(PROBES) != list(map(self.whole, PROBES)):
+            self.plain, self.words = False, RecentWords()
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") if t else [] for t in texts]
-        known = self.pieces
-        missing = set().union(*split).difference(known)
-        if missing and len(known) + len(missing) > MAX_PIECES:
-            known.clear()
-            known[""] = b""
-            missing = set().union(*split).difference(known)
-        rest = [p for p in missing if not (self.direct and self._learn_word(p))]
-        for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            known[piece] = array("I", found.ids).tobytes()
-        return [b"".join(map(known.__getitem__, parts)) for parts in split]
-
-    def _learn_word(self, piece: str) -> bool:
-        """Take a word of a-z and its marks to the model at once, which the
-        library's normalizer and splitter would only pass on. False for others."""
-        word = piece.rstrip(MARKS)
-        if not (word.isascii() and word.isalpha()):
-            return False
-        known, marks, low = self.pieces, piece[len(word) :], word.lower()
-        if low not in known:
-            known[low] = array("I", [t.id for t in self.tokenizer.model.tokenize(low)]).tobytes()
-        if marks not in known:
-            known[marks] = self.whole(marks)
-        known[piece] = known[low] + known[marks]
-        return True
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()).fill_null(""))
+        pieces = split.flatten().dictionary_encode()
+        words = pc.ascii_split_whitespace(self._apart(pieces.dictionary))
+        distinct = words.flatten().dictionary_encode()
+        ids = pa.array(self.words.look_up(distinct.dictionary.to_pylist(), self._word), pa.large_binary())
+        ids, ends = _joined(ids, distinct.indices, words.offsets)
+        ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), ids])
+        ids, ends = _joined(ids, pieces.indices, split.offsets)
+        whole = memoryview(ids)
+        return [bytes(whole[a:b]) for a, b in zip(ends.tolist(), ends[1:].tolist())]
+
+    def _apart(self, pieces: pa.Array) -> pa.Array:
+        """``pieces`` in lower case with blanks between words, or as they are
+        where the library has to see them whole: odd letters, special tokens."""
+        if not self.plain:
+            return pieces
+        plain = pc.and_not(pc.match_substring_regex(pieces, PLAIN), pc.match_substring(pieces, "<|"))
+        return pc.if_else(plain, pc.replace_substring_regex(pc.utf8_lower(pieces), APART, r" \1 "), pieces)
+
+    def _word(self, word: str) -> bytes:
+        """Plain letters are put to the model at once: the library's normalizer
+        would only pass them on."""
+        if not self.plain or not word.isalpha() or max(word) > LAST_PLAIN:
+            return self.whole(word)
+        parts = [word] if word.isascii() else [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)]
+        return array("I", [t.id for p in parts for t in self.tokenizer.model.tokenize(p)]).tobytes()
+
+
+def _joined(values: pa.Array, numbers: pa.Array, offsets: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """The bytes of ``values`` in the order of ``numbers``, and where the lists
+    that ``offsets`` cuts these into begin and end among them."""
+    taken = values.take(numbers)
+    if not len(taken):
+        return pa.py_buffer(b""), np.zeros(len(offsets), np.int64)
+    ends = np.frombuffer(taken.buffers()[1], np.int64, len(taken) + 1)
+    return taken.buffers()[2] or pa.py_buffer(b""), ends[offsets.to_numpy()]
 
 
 def worker_encoder(spec: str) -> WordEncoder:
