@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaysafe.llm import jobs, line_dedup, near_duplicates, outliers, packing, quality
+from replaysafe.llm.arrow import whole_row
 from replaysafe.operators.joins import join_small
 from replaysafe.storage import persist
 
@@ -40,14 +41,15 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
     document, with an id or without, also where several share one. Texts
     without words are like no other; of those only repeats of an id go.
     """
-    keyed = persist(docs.withColumn("_key", F.monotonically_increasing_id()), spark, "keyed-documents")
-    found = near_duplicates.group(keyed.select(F.col("_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_key")
+    keyed = docs.select(whole_row(docs), F.monotonically_increasing_id().alias("_key"))
+    keyed = persist(keyed, spark, "keyed-documents")
+    found = near_duplicates.group(keyed.select(F.col("_key").alias("doc_id"), "_row.text")).withColumnRenamed("doc_id", "_key")
     wordless = F.col("n_shingles") == 0
     group = [F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("doc_id")), F.when(wordless & F.col("doc_id").isNull(), F.col("_key"))]
-    named = keyed.select("_key", "doc_id").join(found.select("_key", "component_id", "n_shingles"), "_key")
+    named = keyed.select("_key", "_row.doc_id").join(found.select("_key", "component_id", "n_shingles"), "_key")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key"))
     kept = named.groupBy(*[c.alias(f"_group{i}") for i, c in enumerate(group)]).agg(first.alias("_first")).select("_first._key")
-    return join_small(keyed, persist(kept, spark, "kept-documents"), ["_key"], "left_semi").select(*docs.columns)
+    return join_small(keyed, persist(kept, spark, "kept-documents"), ["_key"], "left_semi").select("_row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def _carried(docs: DataFrame, *columns: str) -> DataFrame:
     """``columns`` and the whole row, which an operator passes on beside its
     verdict. So the verdict holds for that row, whatever its doc_id."""
-    return docs.select(*columns, F.struct(*docs.columns).alias("_row"))
+    return docs.select(*columns, whole_row(docs))
 
 
 STAGES = [
