@@ -25,8 +25,10 @@ from replaysafe.llm.arrow import schema_with, slices, whole_row
 from replaysafe.storage import persist
 
 WORDS = 13
-#: Text whose windows share a bucket: about four million of them, 150 MB in a task.
-BUCKET_BYTES = 24 << 20
+#: Text whose windows share a bucket: about two million of them, 80 MB in a task.
+BUCKET_BYTES = 12 << 20
+#: Text handled at once in a task.
+STEP_BYTES = 3 << 20
 #: Stands for a null id, which comes after all others.
 LAST = (1 << 63) - 1
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -122,7 +124,7 @@ def repeated_windows(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     names = ["bucket", "id", "mark", "n", "hashes"]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", STEP_BYTES):
             hashes, first = window_hashes(batch.column("text"), size)
             ids, marks = (batch.column(c).to_numpy() for c in ("id", "mark"))
             text = np.repeat(np.arange(len(ids), dtype=np.int32), np.diff(first))
@@ -205,7 +207,7 @@ def drop_repeated_passages(docs: DataFrame, size: int = WORDS, bucket_bytes: int
     found = persist(found, docs.sparkSession, "repeated-windows").groupBy("id", "mark").agg(F.collect_set("hashes").alias("repeated"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", STEP_BYTES):
             texts, repeated = batch.column("text"), batch.column("repeated").to_pylist()
             some = [k for k, r in enumerate(repeated) if r]
             hashes, first = window_hashes(texts.take(pa.array(some, pa.int64())), size)
