@@ -98,9 +98,21 @@ def earlier_elsewhere(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return out
 
 
+def short(hashes: np.ndarray) -> np.ndarray:
+    """The low seven bytes of each hash. A bucket fixes high bits of the eighth, so
+    little is lost by leaving it out."""
+    return np.ascontiguousarray(hashes.view(np.uint8).reshape(-1, 8)[:, :7])
+
+
+def from_short(raw: bytes) -> np.ndarray:
+    out = np.zeros((len(raw) // 7, 8), np.uint8)
+    out[:, :7] = np.frombuffer(raw, np.uint8).reshape(-1, 7)
+    return out.view(np.uint64).ravel()
+
+
 def _grouped(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """``values`` cut at ``ends`` into binary values."""
-    offsets = np.concatenate([[0], ends]).astype(np.int32) * values.itemsize
+    """The rows of ``values`` cut at ``ends`` into binary values."""
+    offsets = np.concatenate([[0], ends]).astype(np.int32) * (values.itemsize * values[:1].size if len(values) else 1)
     return pa.BinaryArray.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
@@ -112,7 +124,7 @@ def _by_text(hashes: np.ndarray, ids: np.ndarray, marks: np.ndarray) -> pa.Recor
     new = text | np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(ids)]
     starts, kept = np.flatnonzero(text), np.cumsum(new)
     ends = kept[np.append(starts[1:], len(ids)) - 1] if len(starts) else starts
-    return pa.RecordBatch.from_arrays([pa.array(ids[starts]), pa.array(marks[starts]), _grouped(hashes[new], ends)], names=["id", "mark", "hashes"])
+    return pa.RecordBatch.from_arrays([pa.array(ids[starts]), pa.array(marks[starts]), _grouped(short(hashes[new]), ends)], names=["id", "mark", "hashes"])
 
 
 def repeated_windows(docs: DataFrame, size: int, buckets: int) -> DataFrame:
@@ -133,7 +145,7 @@ def repeated_windows(docs: DataFrame, size: int, buckets: int) -> DataFrame:
             if answers.num_rows:
                 own, mark = (answers.column(c).to_numpy() for c in ("id", "mark"))
                 each = np.arange(1, len(own) + 1)
-                mixed = (mark.view(np.uint64) ^ own.view(np.uint64) * np.uint64(_BASE)) >> np.uint64(20)  # copies lie apart
+                mixed = (mark.astype(np.uint64) ^ own.view(np.uint64) * np.uint64(_BASE)) >> np.uint64(20)  # copies lie apart
                 to = (mixed % np.uint64(buckets)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(to), _grouped(own, each), _grouped(mark, each), pa.nulls(len(own), pa.binary()), answers.column("hashes")], names=names
@@ -150,22 +162,22 @@ def repeated_windows(docs: DataFrame, size: int, buckets: int) -> DataFrame:
                 counts = np.diff(np.append(runs, len(to))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(to[starts].astype(np.int32)), _grouped(ids[text[runs]], run_ends), _grouped(marks[text[runs]], run_ends),
-                     _grouped(counts, run_ends), _grouped(hashes, ends)], names=names,
+                     _grouped(counts, run_ends), _grouped(short(hashes), ends)], names=names,
                 )
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
         asks = rows.filter(rows["n"].is_valid())
         read = lambda c, kind: np.frombuffer(b"".join(asks[c].to_pylist()), kind)
-        n, hashes = read("n", np.int32), read("hashes", np.uint64)
-        ids, marks = np.repeat(read("id", np.int64), n), np.repeat(read("mark", np.int64), n)
+        n, hashes = read("n", np.int32), from_short(b"".join(asks["hashes"].to_pylist()))
+        ids, marks = np.repeat(read("id", np.int64), n), np.repeat(read("mark", np.int32), n)
         found = earlier_elsewhere(hashes, ids)
         answers = rows.filter(rows["n"].is_null())
-        one = lambda c: pa.array(np.frombuffer(b"".join(answers[c].to_pylist()), np.int64))
-        passed = pa.table([one("id"), one("mark"), answers["hashes"]], names=["id", "mark", "hashes"])
+        one = lambda c, kind: pa.array(np.frombuffer(b"".join(answers[c].to_pylist()), kind))
+        passed = pa.table([one("id", np.int64), one("mark", np.int32), answers["hashes"]], names=["id", "mark", "hashes"])
         return pa.concat_tables([pa.Table.from_batches([_by_text(hashes[found], ids[found], marks[found])]), passed])
 
-    return docs.mapInArrow(ask, asked).groupBy("bucket").applyInArrow(compare, "id long, mark long, hashes binary")
+    return docs.mapInArrow(ask, asked).groupBy("bucket").applyInArrow(compare, "id long, mark int, hashes binary")
 
 
 def runs_to_remove(repeated: np.ndarray, size: int) -> list[tuple[int, int]]:
@@ -195,11 +207,11 @@ def drop_repeated_passages(docs: DataFrame, size: int = WORDS, bucket_bytes: int
     Null, empty and short texts lose nothing; null becomes the empty text. A null id
     comes after all others. Documents with the same id, repeated rows among them,
     take nothing from each other. Other columns stay, except ones named like the
-    added. Hashes have 64 bits: among a trillion words about one window in thirty
+    added. Hashes have 61 to 64 bits: among a trillion words about one window in ten
     million is taken for another.
     """
     rows = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("id"), F.xxhash64("text").alias("mark"), "text",
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("id"), F.hash("text").alias("mark"), "text",
         whole_row(docs, ("text", "n_words", "n_removed")),
     )
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -213,7 +225,7 @@ def drop_repeated_passages(docs: DataFrame, size: int = WORDS, bucket_bytes: int
             hashes, first = window_hashes(texts.take(pa.array(some, pa.int64())), size)
             runs: list[list[tuple[int, int]]] = [[] for _ in repeated]
             for k, a, b in zip(some, first, first[1:]):
-                runs[k] = runs_to_remove(np.isin(hashes[a:b], np.frombuffer(b"".join(repeated[k]), np.uint64)), size)
+                runs[k] = runs_to_remove(np.isin(hashes[a:b] << np.uint64(8), from_short(b"".join(repeated[k])) << np.uint64(8)), size)
             text, n_words, n_removed = zip(*map(_cut, texts.to_pylist(), runs))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("_row"), pa.array(text, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())],
