@@ -34,7 +34,7 @@ SHARDS = 128
 #: Neighbours summed at once on each level of the tree.
 FAN = 16
 #: Distinct pairs a task holds before it passes them on, and bytes of counts a worker may hold.
-HELD_PAIRS, INDEX_BYTES = 2_000_000, 96 << 20
+HELD_PAIRS, INDEX_BYTES = 1_000_000, 64 << 20
 #: The public split pattern of this family of byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WORD_START = re.compile("(?<=[^ ]) ")
@@ -233,7 +233,7 @@ def count_pairs(tokens: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> Data
             cut = lambda x: pa.array([y.tobytes() for y in np.split(x[order], starts[1:])][: len(found)], pa.binary())
             return pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), part)), cut(pairs), cut(counts)], names=["shard", "part", "pairs", "counts"])
 
-        for batch in slices(batches, "a"):
+        for batch in slices(batches, "a", 2 << 20):
             a, b, _ = Aligned.of(batch.column("a"), batch.column("b"), *shared.value).links()
             pairs, counts = np.unique(a * width + b, return_counts=True)
             held[0].append(pairs)
@@ -354,7 +354,7 @@ def _look_up(shared, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         block, best, sizes = shared.value
         index, (size_a, width) = PairCounts(block), map(len, sizes)
         names = pa.array([f"{k}{end}" for ends, size in ((",|", size_a), (",;", width)) for k in range(size) for end in ends], pa.large_string()) if last else None
-        for batch in slices(batches, "a", 4 << 20):
+        for batch in slices(batches, "a", 2 << 20):
             texts = Aligned.of(batch.column("a"), batch.column("b"), *sizes)
             a, b, first = texts.links()
             n = index.look_up(a * width + b)
