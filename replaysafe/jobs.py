@@ -8,6 +8,8 @@ Input tables:
 
 - ``landing_files``: every delivery made to a landing folder, as rows of the
   binary-file schema (a path may be delivered several times);
+- ``landing_drops``: files put into a landing folder, those of a drop with one time;
+- ``events``: events with their ``event_type``;
 - ``ingested_orders``: an orders table loaded at-least-once, with ``source``;
 - ``write_requests`` / ``request_rows``: a log of append calls and their rows;
 - ``commit_log``: lines of transaction-log files of existing tables.
@@ -288,10 +290,20 @@ def ordered_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ ingest into tables
 def ingest_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The orders table an exactly-once ingest of every delivery leaves,
-    written with its transaction ledger and read back."""
-    table = delivery_history(spark, tables_dir).write_exactly_once(new_work_dir(spark, "orders"))
-    return table.read(default_schema=_ORDERS_SCHEMA)
+    """The orders table that an exactly-once ingest leaves, which streams the log of
+    deliveries with a checkpoint and a transaction ledger."""
+    return _stream_deliveries(spark, tables_dir, exactly_once=True)
+
+
+def _stream_deliveries(spark: SparkSession, tables_dir: str, exactly_once: bool) -> DataFrame:
+    from replaysafe.streaming.deliveries import DeliveryLogIngest
+
+    work = new_work_dir(spark, "orders")
+    ingest = DeliveryLogIngest(spark, f"{work}/orders", exactly_once)
+    result = ingest.run(f"{tables_dir}/landing_files.parque[t]", f"{work}/checkpoint")
+    if not result.ok:
+        raise RuntimeError(f"ingest of the delivery log failed: {result.error}")
+    return ingest.table.read(default_schema=_ORDERS_SCHEMA)
 
 
 def ingest_commit_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,7 +315,63 @@ def ingest_commit_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_at_least_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The orders table the same ingest leaves without transaction ids."""
-    return delivery_history(spark, tables_dir).at_least_once()
+    return _stream_deliveries(spark, tables_dir, exactly_once=False)
+
+
+def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every delivery exactly once, then give each loaded member the records
+    of its newest good version."""
+    history = delivery_history(spark, tables_dir)
+    table = history.write_exactly_once(new_work_dir(spark, "orders"))
+    history.apply_corrections(table)
+    return table.read(default_schema=_ORDERS_SCHEMA)
+
+
+def _folder_stream(spark: SparkSession, tables_dir: str):
+    from replaysafe.streaming.drops import ingest_drops
+    from replaysafe.streaming.ingest import ArchiveIngest
+
+    work = new_work_dir(spark, "folder-stream")
+    ingest = ArchiveIngest(spark, f"{work}/orders")
+    runs = ingest_drops(ingest, table(spark, tables_dir, "landing_drops"), f"{work}/landing", f"{work}/checkpoint")
+    return ingest, runs
+
+
+def folder_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders table that one stream leaves over a folder filling drop by drop."""
+    ingest, _ = _folder_stream(spark, tables_dir)
+    return ingest.table.read(default_schema=_ORDERS_SCHEMA)
+
+
+def ingest_stream_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run of that stream: the micro-batches it tried, how many members they
+    committed and where they failed. A run without work has one row, without a batch."""
+    ingest, runs = _folder_stream(spark, tables_dir)
+    numbers = spark.range(1, runs + 1).withColumnRenamed("id", "run_no")
+    return numbers.join(ingest.tries(), "run_no", "left").select(
+        "run_no", "batch_id", F.coalesce("status", F.lit("ok")).alias("status"),
+        F.coalesce("n_committed", F.lit(0)).cast("long").alias("n_committed"), "failed_at",
+    )
+
+
+def ingest_member_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member that stream reached, each time: appended, or skipped because it
+    had committed before."""
+    ingest, _ = _folder_stream(spark, tables_dir)
+    return ingest.member_outcomes()
+
+
+def event_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream events into one table per event type; the rows of all tables."""
+    from replaysafe.streaming.fanout import Fanout
+
+    work = new_work_dir(spark, "events")
+    schema = table(spark, tables_dir, "events").schema
+    tables = Fanout(spark, f"{work}/tables", "event_type")
+    result = tables.run(spark.readStream.schema(schema).parquet(f"{tables_dir}/events.parque[t]"), f"{work}/checkpoint")
+    if not result.ok:
+        raise RuntimeError(f"writing events by type failed: {result.error}")
+    return tables.read(schema)
 
 
 def ingest_revenue_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:

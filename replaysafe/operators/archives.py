@@ -2,13 +2,12 @@
 
 ``explode_archives`` turns every delivery row into one row per zip entry. It is
 a ``mapInArrow`` over the delivery rows, so archives are opened where they are
-read and never pass through the driver; output batches are flushed by size, so
-a large archive does not build one huge Arrow batch.
+read and never pass through the driver.
 
-Each member name is also validated, with the standard-library JSON parser and
-the strict rules below, because Spark's own JSON reader ignores text after the
-first value and accepts integers and quoted special values in double fields.
-Records themselves are extracted later, in the JVM, from validated text only.
+Each member name is also checked by the strict rules below, because Spark's own
+JSON reader ignores text after the first value and accepts integers and quoted
+special values in double fields. No record data is kept;
+:func:`replaysafe.operators.decode.read_records` reads the members that count.
 
 Validation of a member (the last entry of that name in the archive):
 
@@ -32,166 +31,77 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from replaysafe.operators import decode, zips
 from replaysafe.schemas import MEMBER_FIELDS, ORDER_SCHEMA
 
 NOT_ZIP = "not_zip"
-FLUSH_BYTES = 32 << 20
+#: Entries sent on at once.
+FLUSH_ROWS = 20_000
 
 # Tasks get this module's functions by value, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _entry_name(info) -> str:
-    """The entry name as stored: UTF-8 when the archive says so or when the
-    raw bytes decode as UTF-8, else as Python's zip reader decoded it."""
-    name = info.orig_filename
-    if info.flag_bits & 0x800:
-        return name
+def _entries(blob: bytes | None, float_fields: Sequence[str]) -> Iterator[tuple]:
+    """The values of MEMBER_FIELDS for each entry; one row if the archive does not open."""
     try:
-        return name.encode("cp437").decode("utf-8")
-    except (UnicodeEncodeError, UnicodeDecodeError):
-        return name
-
-
-def validate_member(name: str, data: bytes | None, float_fields: Sequence[str]):
-    """Return ``(reason, n_records, text)``; reason is None for a good member.
-    ``data`` is None when the archive cannot deliver the member's bytes."""
-    import json
-
-    if name.endswith("/"):
-        return "directory", 0, None
-    if data is None:
-        return "not_json", 0, None
-    if not data:
-        return "empty", 0, None
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return "not_utf8", 0, None
-    if text.startswith("﻿"):
-        text = text[1:]
-    try:
-        value = json.loads(text)
-    except (ValueError, RecursionError):
-        return "not_json", 0, None
-    if not isinstance(value, list):
-        return "not_array", 0, None
-    for element in value:
-        if not isinstance(element, dict):
-            return "bad_element", 0, None
-    for element in value:
-        for field in float_fields:
-            v = element.get(field)
-            if v is not None and type(v) is not float:
-                return "bad_type", 0, None
-    return None, len(value), text
-
-
-def _read_archive(blob: bytes, validate: bool, float_fields: Sequence[str]):
-    """Yield the entries of an archive, one name at a time, so that only one
-    member's text is held; None when the archive does not open."""
-    import io
-    import zipfile
-    import zlib
-
-    unreadable = (zipfile.BadZipFile, zipfile.LargeZipFile, NotImplementedError, RuntimeError,
-                  OSError, EOFError, ValueError, zlib.error)
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(blob))
-    except unreadable:
-        yield None
+        archive = zips.open_archive(blob)
+    except (*zips.UNREADABLE, ValueError):
+        yield None, None, None, None, NOT_ZIP, False, NOT_ZIP, 0
         return
-    infos = zf.infolist()
-    places: dict[str, list[int]] = {}
-    for k, info in enumerate(infos):
-        places.setdefault(_entry_name(info), []).append(k)
-    for name, at in places.items():
+    checked = {}
+    for name, info in archive.last.items():
         try:
-            data = zf.read(infos[at[-1]])
-        except unreadable:
-            data = None
-        if validate:
-            checked = validate_member(name, data, float_fields)
-        else:
-            checked = (None, None, data.decode("utf-8", "replace").removeprefix("\ufeff") if data else None)
-        for k in at:
-            yield (k, name, infos[k].file_size, k == at[-1], *checked)
-
-
-def _expand(batches, passthrough, with_text, validate, float_fields, out_schema, every_entry=False):
-    import pyarrow as pa
-
-    columns = {f.name: [] for f in MEMBER_FIELDS}
-    rows: list[int] = []
-    pending_bytes = 0
-
-    def flush(batch):
-        nonlocal rows, columns, pending_bytes
-        base = batch.select(passthrough).take(pa.array(rows, pa.int64()))
-        arrays = list(base.columns) + [
-            pa.array(columns[f.name], type=out_schema.field(f.name).type) for f in MEMBER_FIELDS
-        ]
-        names = list(passthrough) + [f.name for f in MEMBER_FIELDS]
-        out = pa.RecordBatch.from_arrays(arrays, names=names)
-        rows = []
-        columns = {f.name: [] for f in MEMBER_FIELDS}
-        pending_bytes = 0
-        return out
-
-    for batch in batches:
-        content = batch.column("content")
-        for i in range(batch.num_rows):
-            blob = content[i].as_py() or b""
-            for entry in _read_archive(blob, validate, float_fields):
-                rows.append(i)
-                if entry is None:
-                    values = (None, None, None, None, NOT_ZIP, False, NOT_ZIP, 0, None)
-                else:
-                    k, name, size, is_last, reason, n_records, text = entry
-                    good = reason is None if validate else None
-                    carries = with_text and (is_last or every_entry) and (good or not validate)
-                    values = (k, name, size, is_last, None, good, reason, n_records, text if carries else None)
-                    pending_bytes += len(name) + (len(text) if carries and text else 0)
-                for f, v in zip(MEMBER_FIELDS, values):
-                    columns[f.name].append(v)
-                if pending_bytes >= FLUSH_BYTES:
-                    yield flush(batch)
-        if rows:
-            yield flush(batch)
+            with archive.zip.open(info) as stream:
+                checked[name] = decode.check(name, stream, float_fields)
+        except zips.UNREADABLE:
+            checked[name] = ("directory" if name.endswith("/") else "not_json"), 0
+    for k, (name, info) in enumerate(archive.entries):
+        reason, n = checked[name]
+        yield k, name, info.file_size, archive.last[name] is info, None, reason is None, reason, n
 
 
 def explode_archives(
     deliveries: DataFrame,
     passthrough: Sequence[str] = ("path", "archive", "modificationTime", "delivery_id"),
-    with_text: bool = True,
-    validate: bool = True,
     record_schema: T.StructType = ORDER_SCHEMA,
-    every_entry: bool = False,
 ) -> DataFrame:
     """One row per zip entry of every delivery, or one ``not_zip`` row.
 
     Output: the ``passthrough`` columns, then ``entry_no, member, n_bytes,
-    is_last, error, good, reason, n_records, text``. ``member`` is the entry
-    name byte for byte; a name repeated in one archive gives one row per entry,
-    all carrying the validation of its last entry, and ``is_last`` marks that
-    one. ``text`` is the decoded member (byte-order mark dropped) for good
-    members when ``with_text``. With ``validate=False`` the JSON check is
-    skipped and ``text`` is returned for every last entry. With
-    ``every_entry`` each entry of a repeated name carries the last entry's
-    text, as a writer that reads names one by one would see it.
+    is_last, error, good, reason, n_records``. ``member`` is the entry name byte
+    for byte; a name repeated in one archive gives one row per entry, all carrying
+    the verdict on its last entry, and ``is_last`` marks that one.
     """
-    passthrough = [c for c in passthrough if c in deliveries.columns]
-    source = deliveries.select(*passthrough, "content")
-    fields = [source.schema[c] for c in passthrough] + MEMBER_FIELDS
-    out_type = T.StructType(fields)
-    float_fields = [f.name for f in record_schema.fields
-                    if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-
+    import pyarrow as pa
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    arrow_schema = to_arrow_schema(out_type)
-
-    def run(batches: Iterator):
-        yield from _expand(batches, passthrough, with_text, validate, float_fields, arrow_schema, every_entry)
-
-    return source.mapInArrow(run, out_type)
+    passthrough = [c for c in passthrough if c in deliveries.columns]
+    source = deliveries.select(*passthrough, "content")
+    out_type = T.StructType([source.schema[c] for c in passthrough] + MEMBER_FIELDS)
+    kinds = to_arrow_schema(T.StructType(MEMBER_FIELDS))
+    float_fields = [f.name for f in record_schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[tuple] = []
+            of: list[int] = []
+
+            def flush() -> pa.RecordBatch:
+                given = batch.select(passthrough).take(pa.array(of, pa.int64()))
+                found = [pa.array(c, f.type) for c, f in zip(zip(*rows), kinds)]
+                out = pa.RecordBatch.from_arrays([*given.columns, *found], names=[*passthrough, *kinds.names])
+                rows.clear()
+                of.clear()
+                return out
+
+            for k, content in enumerate(batch.column("content")):
+                for row in _entries(content.as_py(), float_fields):
+                    rows.append(row)
+                    of.append(k)
+                    if len(rows) >= FLUSH_ROWS:
+                        yield flush()
+            if rows:
+                yield flush()
+
+    return source.mapInArrow(expand, out_type)

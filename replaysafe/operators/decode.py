@@ -1,47 +1,233 @@
-"""Typed records from validated members, and the lineage tag."""
+"""Records of archive members, parsed one at a time.
+
+A member is one JSON array of objects. It is unpacked and parsed as a stream, so
+memory holds one record and not the member. Whether a member is good is known only
+at its end; ``check`` therefore reads it to the end first and counts its records, and
+``read_records`` reads the members that were chosen again. Both use the same parser,
+so a good member never yields fewer records than were counted: a difference stops
+the task.
+
+Numbers keep the spelling they have in the JSON text.
+"""
 
 from __future__ import annotations
 
+import codecs
+import json
 import re
+import sys
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from replaysafe.functions.columns import source_of
+from replaysafe.operators import zips
+from replaysafe.operators.joins import join_small
 from replaysafe.schemas import ORDER_SCHEMA
 
+#: Bytes unpacked at once, and text of records sent on at once.
+STEP, FLUSH_BYTES = 1 << 20, 16 << 20
+_BLANK = re.compile(r"[ \t\n\r]*")
+
+# Tasks get this module's functions by value, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(zips)
+
+
+class Number(str):
+    """A number as it is spelled."""
+
+
+class Fraction(Number):
+    """A number with a fraction or an exponent, NaN or Infinity."""
+
+
+class NotAnArray(Exception):
+    """The text is one JSON value, but no array."""
+
+
+class JsonText:
+    """JSON text that is read from ``stream`` as far as parsing has come."""
+
+    def __init__(self, stream, step: int = STEP):
+        self.stream, self.step = stream, step
+        self.decode = codecs.getincrementaldecoder("utf-8")().decode
+        self.scan = json.JSONDecoder(parse_float=Fraction, parse_int=Number, parse_constant=Fraction).raw_decode
+        self.text, self.at, self.size, self.ended = "", 0, 0, False
+        while not self.text and self.more():
+            pass
+        self.text = self.text.removeprefix("\ufeff")
+
+    def more(self) -> bool:
+        """Read on, at least as much as is waiting to be parsed."""
+        if self.ended:
+            return False
+        raw = self.stream.read(max(self.step, len(self.text) - self.at))
+        self.size += len(raw)
+        self.ended = not raw
+        self.text, self.at = self.text[self.at :] + self.decode(raw, self.ended), 0
+        return True
 
-def with_source(df: DataFrame) -> DataFrame:
-    """Add ``source`` = archive base name + '/' + member name."""
-    return df.withColumn("source", source_of(F.col("archive"), F.col("member")))
+    def next(self) -> str:
+        """The next character that is not blank, or '' at the end; not consumed."""
+        while True:
+            self.at = _BLANK.match(self.text, self.at).end()
+            if self.at < len(self.text) or not self.more():
+                return self.text[self.at : self.at + 1]
 
+    def value(self):
+        self.next()
+        while True:
+            try:
+                found, end = self.scan(self.text, self.at)
+            except json.JSONDecodeError as e:
+                cut_off = e.msg.startswith("Unterminated") or e.pos >= len(self.text) - 16
+                if cut_off and self.more():
+                    continue
+                raise
+            if end < len(self.text) or isinstance(found, (dict, list)) or not self.more():
+                self.at = end
+                return found
 
-def _quoted_numbers(text: Column, record_schema: T.StructType) -> Column:
-    """Put quotes around numbers in text fields, which then keep their exact
-    spelling: parsing would turn 1.10 into 1.1."""
-    names = [re.escape(f.name) for f in record_schema.fields if isinstance(f.dataType, T.StringType)]
-    if not names:
-        return text
-    return F.regexp_replace(text, rf'("(?:{"|".join(names)})"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    def elements(self) -> Iterator:
+        """The elements of the array that the text must be, with nothing after it."""
+        if self.next() != "[":
+            self.value()
+            if self.next():
+                raise ValueError("text after the first value")
+            raise NotAnArray
+        self.at += 1
+        if self.next() == "]":
+            self.at += 1
+        else:
+            while True:
+                yield self.value()
+                mark = self.next()
+                self.at += 1
+                if mark == "]":
+                    break
+                if mark != ",":
+                    raise ValueError("no comma between elements")
+        if self.next():
+            raise ValueError("text after the array")
 
 
-def explode_records(
-    members: DataFrame,
-    keep: list[str],
+def _check_text(text: JsonText, float_fields: Sequence[str]) -> tuple[str | None, int]:
+    n, objects, typed = 0, True, True
+    try:
+        for element in text.elements():
+            n += 1
+            if not isinstance(element, dict):
+                objects = False
+            elif any(not isinstance(element.get(f), (Fraction, type(None))) for f in float_fields):
+                typed = False
+    except UnicodeDecodeError:
+        raise
+    except NotAnArray:
+        return "not_array", 0
+    except (ValueError, RecursionError):
+        while text.more():  # what follows may show that it is no text at all
+            text.text = ""
+        return "not_json", 0
+    if not objects or not typed:
+        return ("bad_type" if objects else "bad_element"), 0
+    return None, n
+
+
+def check(name: str, stream, float_fields: Sequence[str], step: int = STEP) -> tuple[str | None, int]:
+    """Why the member ``name`` is bad, or None, and its number of records. The
+    reasons are listed in :mod:`replaysafe.operators.archives`. Errors of
+    ``stream`` are passed on."""
+    if name.endswith("/"):
+        return "directory", 0
+    text = None
+    try:
+        text = JsonText(stream, step)
+        if not text.size:
+            return "empty", 0
+        return _check_text(text, float_fields)
+    except UnicodeDecodeError:
+        while stream.read(step):  # to the end, where its checksum is compared
+            pass
+        return "not_utf8", 0
+
+
+def json_text(value) -> str | None:
+    """A value of a text field: text as it is, anything else as JSON."""
+    return value if value is None or type(value) is str else _json(value)
+
+
+def _json(value) -> str:
+    if isinstance(value, Number):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_json(k)}:{_json(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
+
+
+def read_records(
+    deliveries: DataFrame,
+    chosen: DataFrame,
+    keys: Sequence[str],
+    carry: Sequence[str] = (),
     record_schema: T.StructType = ORDER_SCHEMA,
-    with_position: bool = False,
 ) -> DataFrame:
-    """One row per object of every member row that carries ``text``.
+    """The records of the ``chosen`` members, a row each: ``carry``, then the fields.
 
-    Parsing runs in the JVM on text the expansion already validated, so a
-    missing field is null, extra fields are ignored, a repeated key keeps its
-    last value and a number in a string field keeps its JSON text.
+    ``chosen`` names members of ``deliveries`` by ``keys`` and ``member``, with
+    ``n_records``, which must be right, and the columns ``carry``; a member chosen
+    twice is read twice. Only archives with a chosen member are opened. A missing
+    field is null, a repeated one keeps its last value, others are ignored. Values
+    of other types than the field's become text or, if that fails, null.
     """
-    parsed = F.from_json(_quoted_numbers(F.col("text"), record_schema), T.ArrayType(record_schema), {"allowNonNumericNumbers": "true"})
-    fields = [f.name for f in record_schema.fields]
-    rows = members.where(F.col("text").isNotNull()).select(*keep, F.posexplode(parsed).alias("pos", "rec"))
-    cols = [F.col(c) for c in keep] + [F.col("rec")[f].alias(f) for f in fields]
-    if with_position:
-        cols.append(F.col("pos"))
-    return rows.select(*cols)
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    keys, carry, fields = list(keys), list(carry), record_schema.fields
+    floats = [isinstance(f.dataType, (T.DoubleType, T.FloatType)) for f in fields]
+    raw = T.StructType([T.StructField(f.name, T.DoubleType() if real else T.StringType()) for f, real in zip(fields, floats)])
+    carried = T.StructType([chosen.schema[c] for c in carry])
+    out_type = T.StructType([*carried.fields, *raw.fields])
+    arrow = to_arrow_schema(out_type)
+    per_archive = chosen.groupBy(*keys).agg(F.collect_list(F.struct(*{"member", "n_records", *carry})).alias("_chosen"))
+    rows = join_small(deliveries.select(*keys, "content"), per_archive, keys).select("content", "_chosen")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns: list[list] = [[] for _ in out_type.fields]
+
+        def flush() -> pa.RecordBatch:
+            batch = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
+            for c in columns:
+                c.clear()
+            return batch
+
+        waiting = 0  # bytes whose records were not sent on yet
+        for batch in batches:
+            for content, wanted in zip(batch.column("content"), batch.column("_chosen")):
+                archive = zips.open_archive(content.as_py())
+                for member in wanted.as_py():
+                    given = [member[c] for c in carry]
+                    n = taken = 0
+                    with archive.open(member["member"]) as stream:
+                        text = JsonText(stream)
+                        for record in text.elements():
+                            values = [record.get(f.name) for f in fields]
+                            values = [v if v is None else float(v) if real else json_text(v) for v, real in zip(values, floats)]
+                            for column, v in zip(columns, given + values):
+                                column.append(v)
+                            n += 1
+                            waiting, taken = waiting + text.size - taken, text.size
+                            if waiting >= FLUSH_BYTES:
+                                waiting = 0
+                                yield flush()
+                    if n != member["n_records"]:
+                        raise ValueError(f"{member['member']}: {n} records, {member['n_records']} were counted")
+        yield flush()
+
+    found = rows.mapInArrow(read, out_type)
+    typed = [F.col(f.name) if f.dataType == r.dataType else F.col(f.name).try_cast(f.dataType).alias(f.name) for f, r in zip(fields, raw)]
+    return found.select(*carry, *typed)

@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 
 from replaysafe.functions.columns import canonical_double, row_hash, source_of
 from replaysafe.operators.archives import explode_archives
-from replaysafe.operators.decode import explode_records
-from replaysafe.operators.joins import join_small
+from replaysafe.operators.decode import read_records
 from replaysafe.operators.scan import running
 from replaysafe.sinks.ledger import LedgerTable
 from replaysafe.storage import persist
@@ -52,11 +51,13 @@ class DeliveryHistory:
     """Decisions of the exactly-once and at-least-once ingest over deliveries.
 
     ``deliveries`` has ``path, archive, modificationTime, length, content,
-    delivery_id`` (see :mod:`replaysafe.sources.landing`).
+    delivery_id`` (see :mod:`replaysafe.sources.landing`). ``completed`` lists the
+    paths (path) that deliveries before these have completed.
     """
 
-    def __init__(self, deliveries: DataFrame):
+    def __init__(self, deliveries: DataFrame, completed: DataFrame | None = None):
         self.deliveries = spread(deliveries)
+        self.completed = completed
 
     # ------------------------------------------------------------ members
     @cached_property
@@ -67,7 +68,7 @@ class DeliveryHistory:
         so they are written once to the shared work folder: archives are
         validated once, and a lost executor costs a re-read.
         """
-        return persist(explode_archives(self.deliveries, with_text=False), self.deliveries.sparkSession, "entries")
+        return persist(explode_archives(self.deliveries), self.deliveries.sparkSession, "entries")
 
     @cached_property
     def members(self) -> DataFrame:
@@ -105,7 +106,11 @@ class DeliveryHistory:
         day = F.floor(F.unix_seconds(F.col("modificationTime")) / F.lit(86400))
         s = running(s, ["path"], ["modificationTime", "delivery_id"], F.col("completes").cast("int"), "_prior",
                     how="max", block_of=day)
-        s = s.withColumn("ignored", F.coalesce(F.col("_prior"), F.lit(0)) == 1).drop("_prior")
+        ignored = F.coalesce(F.col("_prior"), F.lit(0)) == 1
+        if self.completed is not None:
+            s = s.join(self.completed.select("path", F.lit(True).alias("_before")).distinct(), "path", "left")
+            ignored = ignored | F.coalesce("_before", F.lit(False))
+        s = s.withColumn("ignored", ignored).drop("_prior", "_before")
         # One row per delivery, read by every later decision: written once.
         return persist(s, self.deliveries.sparkSession, "delivery-summary")
 
@@ -155,43 +160,74 @@ class DeliveryHistory:
         return ranked.select(*KEY, (F.col("_n") - 1).cast("long").alias("commit_id"))
 
     # ------------------------------------------------------------ records
-    def _records_of(self, chosen: DataFrame, every_entry: bool = False, carry: list[str] | None = None) -> DataFrame:
-        """Records of the chosen (delivery, member) rows, from a second pass;
-        ``carry`` names columns of ``chosen`` to keep on every record."""
-        texts = explode_archives(self.deliveries, validate=False, every_entry=every_entry)
-        texts = texts.where(F.col("text").isNotNull() & (F.col("is_last") | F.lit(every_entry)))
+    def _records_of(self, chosen: DataFrame, carry: list[str] | None = None) -> DataFrame:
+        """Records of the chosen members (KEY, member, source, n_records), from a
+        second pass over their archives; ``carry`` names columns of ``chosen`` to
+        keep on every record."""
         carry = carry or []
-        picked = join_small(texts, chosen.select(*KEY, "member", *carry), KEY + ["member"],
-                            "inner" if carry else "left_semi")
-        picked = picked.withColumn("source", source_of(F.col("archive"), F.col("member")))
-        return explode_records(picked, ["source", *carry]).select("order_id", "customer", "amount", "source", *carry)
+        return read_records(self.deliveries, chosen, KEY, ["source", *carry]).select(
+            "order_id", "customer", "amount", "source", *carry
+        )
 
-    def write_exactly_once(self, table_path: str, on_stage=None) -> LedgerTable:
+    def write_exactly_once(
+        self, table_path: str, on_stage=None, batch_id: int | None = None, notes: DataFrame | None = None
+    ) -> LedgerTable:
         """Write the exactly-once result as a ledger table: one commit per
         delivery that committed tasks, one ledger row per task with
         ``zip-ingest/<source>`` as application id and its batch id as version.
 
         Tasks whose key the table's ledger already holds are skipped, so a
         rerun after a crash at any point writes what is missing and nothing
-        twice; leftover data of an unfinished write is overwritten.
+        twice; leftover data of an unfinished write is overwritten. ``batch_id`` is
+        the micro-batch that all deliveries come from, if they come as one. ``notes``
+        are further ledger entries (app_id, txn_version, n_rows) of the same write.
         """
         table = LedgerTable(self.deliveries.sparkSession, table_path)
         base = table.latest_version() + 1
         marks = table.marks().select(F.col("app_id").alias("_app"))
         c = self.commits.withColumn("_app", F.concat(F.lit(APP_PREFIX), F.col("source")))
         c = c.join(marks, "_app", "left_anti")
-        c = c.join(self.commit_ids, KEY).join(self.batch_ids, "path")
+        c = c.join(self.commit_ids, KEY)
+        c = c.join(self.batch_ids, "path") if batch_id is None else c.withColumn("batch_id", F.lit(batch_id).cast("long"))
         c = c.withColumn("commit_id", F.col("commit_id") + F.lit(base))
         # One row per task to commit: written once, read by the data and the
         # ledger write alike.
         c = persist(c, self.deliveries.sparkSession, "tasks-to-commit")
-        if c.isEmpty():
+        if c.isEmpty() and (notes is None or notes.isEmpty()):
             return table
-        rows = self._records_of(c, carry=["commit_id"])
+        rows = self._records_of(c.withColumnRenamed("n_rows", "n_records"), carry=["commit_id"])
         entries = c.select(F.col("_app").alias("app_id"), F.col("batch_id").alias("txn_version"), "n_rows", "commit_id")
+        if notes is not None:
+            entries = entries.unionByName(notes.withColumn("commit_id", F.lit(base).cast("long")))
         table.commit_all(rows, entries, first=base, on_stage=on_stage)
         return table
 
+    def newly_completed(self) -> DataFrame:
+        """The paths (path) that these deliveries complete."""
+        return self.summary.where(F.col("completes") & ~F.col("ignored")).select("path").distinct()
+
+    def corrections(self) -> DataFrame:
+        """Committed members with a newer good version: KEY, member, source and
+        n_records of the newest one. At equal times the committed one counts."""
+        committed = self.commits.select("path", "member", "source", F.col("delivery_id").alias("_committed"))
+        versions = self.members.where("good").drop("source").join(committed, ["path", "member"])
+        own = F.col("delivery_id") == F.col("_committed")
+        newest = F.max(F.struct("modificationTime", own.alias("own"), "delivery_id", "n_records")).alias("v")
+        found = versions.groupBy("path", "member", "source").agg(newest).where("not v.own")
+        return found.select("path", "v.modificationTime", "v.delivery_id", "member", "source", "v.n_records")
+
+    def apply_corrections(self, table: LedgerTable) -> None:
+        """Replace the records of corrected members in ``table``, which
+        :meth:`write_exactly_once` has filled, in one commit. Its version is the time
+        of the newest delivery, so applying the same corrections again is skipped."""
+        corrected = persist(self.corrections(), self.deliveries.sparkSession, "corrections")
+        if corrected.isEmpty():
+            return
+        rows = table.read()
+        kept = rows.join(corrected.select("source"), "source", "left_anti").select(*rows.columns)
+        until = self.summary.agg(F.unix_micros(F.max("modificationTime"))).first()[0]
+        table.replace(kept.unionByName(self._records_of(corrected.where("n_records > 0"))), "corrections", until)
+
     def write_after_reset(self, table: LedgerTable, skip: str = "version") -> None:
         """Run again with a new, empty checkpoint over the folder as it stands
         (the latest delivery of each path), batch ids restarting at 0, and
@@ -231,7 +267,7 @@ class DeliveryHistory:
 
     def exactly_once(self) -> DataFrame:
         """The final table of the exactly-once ingest."""
-        return self._records_of(self.commits.select(*KEY, "member"))
+        return self._records_of(self.commits.withColumnRenamed("n_rows", "n_records"))
 
     def at_least_once_writes(self) -> DataFrame:
         """Every member write of the ingest without transaction ids: each
@@ -244,11 +280,7 @@ class DeliveryHistory:
 
     def at_least_once(self) -> DataFrame:
         """The final table of the ingest without transaction ids."""
-        writes = self.at_least_once_writes().select(*KEY, "member", "entry_no")
-        texts = explode_archives(self.deliveries, validate=False, every_entry=True).where(F.col("text").isNotNull())
-        picked = join_small(texts, writes, KEY + ["member", "entry_no"], "left_semi")
-        picked = picked.withColumn("source", source_of(F.col("archive"), F.col("member")))
-        return explode_records(picked, ["source"]).select("order_id", "customer", "amount", "source")
+        return self._records_of(self.at_least_once_writes())
 
     # ------------------------------------------------------------ reports
     def committed_tasks(self) -> DataFrame:
@@ -320,8 +352,8 @@ class DeliveryHistory:
         """Per good member of every delivery: a multiset fingerprint of its
         records, equal for equal multisets (nulls equal, NaN equals NaN).
         Members holding ``[]`` get the fingerprint of the empty multiset."""
-        texts = explode_archives(self.deliveries, with_text=True)
-        recs = explode_records(texts.where(F.col("is_last") & F.col("good")), KEY + ["member"])
+        good = self.members.where(F.col("good"))
+        recs = read_records(self.deliveries, good, KEY, KEY + ["member"])
         amount = canonical_double(F.col("amount"))
         h1 = row_hash(F.col("order_id"), F.col("customer"), amount, seed="a")
         h2 = row_hash(F.col("order_id"), F.col("customer"), amount, seed="b")
@@ -330,7 +362,7 @@ class DeliveryHistory:
             F.sum(h1.cast("decimal(38,0)")).alias("h1"),
             F.sum(h2.cast("decimal(38,0)")).alias("h2"),
         )
-        good = self.members.where(F.col("good")).select(*KEY, "member", F.col("n_records").alias("n"))
+        good = good.select(*KEY, "member", F.col("n_records").alias("n"))
         zero = F.lit(0).cast("decimal(38,0)")
         return good.join(sums, KEY + ["member"], "left").select(
             *KEY, "member", "n", F.coalesce("h1", zero).alias("h1"), F.coalesce("h2", zero).alias("h2")
@@ -358,9 +390,8 @@ class DeliveryHistory:
 
     def json_records(self) -> DataFrame:
         """Every record of every good member of every delivery."""
-        texts = explode_archives(self.deliveries, with_text=True).where(F.col("is_last") & F.col("good"))
-        texts = texts.withColumn("source", source_of(F.col("archive"), F.col("member")))
-        return explode_records(texts, ["path", "modificationTime", "member", "source"]).select(
+        good = self.members.where(F.col("good"))
+        return read_records(self.deliveries, good, KEY, ["path", "modificationTime", "member", "source"]).select(
             "path", "modificationTime", "member", "order_id", "customer", "amount", "source"
         )
 

@@ -31,6 +31,7 @@ LEDGER_FILE_SCHEMA = T.StructType(
         T.StructField("n_rows", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("table_schema", T.StringType()),
+        T.StructField("replaces", T.BooleanType()),
     ]
 )
 
@@ -48,5 +49,4 @@ MEMBER_FIELDS = [
     T.StructField("good", T.BooleanType()),
     T.StructField("reason", T.StringType()),
     T.StructField("n_records", T.LongType()),
-    T.StructField("text", T.StringType()),
 ]

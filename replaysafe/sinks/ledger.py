@@ -29,7 +29,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from replaysafe.operators.joins import join_small
 from replaysafe.schemas import LEDGER_FILE_SCHEMA, LEDGER_SCHEMA
+from replaysafe.storage import Scratch, persist
 
 OUTCOME_SCHEMA = T.StructType(
     [
@@ -49,20 +51,26 @@ class CommitStages:
     LEDGER_WRITTEN = "ledger_written"
 
 
-def _missing(e: AnalysisException) -> bool:
+def is_missing(e: AnalysisException) -> bool:
     return "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def _same_schema(a: T.StructType, b: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
 
-def _ledger_file(entries: DataFrame, body: T.StructType, single_file: bool = True) -> DataFrame:
+def _ledger_file(entries: DataFrame, body: T.StructType, single_file: bool = True, replaces: bool = False) -> DataFrame:
     """Ledger rows in file layout; in one file for an append (its entries are
     bounded by one write's tasks), in parallel files for a bulk replay."""
     rows = (
         entries.withColumn("committed_at", F.current_timestamp())
         .withColumn("table_schema", F.lit(body.json()))
+        .withColumn("replaces", F.lit(replaces))
         .select([F.col(f.name).cast(f.dataType) for f in LEDGER_FILE_SCHEMA.fields])
     )
     return rows.coalesce(1) if single_file else rows
@@ -71,8 +79,13 @@ def _ledger_file(entries: DataFrame, body: T.StructType, single_file: bool = Tru
 class LedgerTable:
     """A path-addressed, append-only table whose commits carry transaction ids."""
 
-    def __init__(self, spark: SparkSession, path: str, data_dir: str | None = None, ledger_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, data_dir: str | None = None, ledger_dir: str | None = None, bulk_dir: str | None = None
+    ):
+        """The folders and ``bulk_dir``, where a bulk write of many tables is
+        finished, are given for a table of a :class:`TableGroup`."""
         self.spark = spark
+        self.bulk_dir = bulk_dir
         self.path = path.rstrip("/")
         self.data_dir = data_dir or f"{self.path}/data"
         self.ledger_dir = ledger_dir or f"{self.path}/ledger"
@@ -86,20 +99,38 @@ class LedgerTable:
             torn = self._unfinished()
             return rows.where(~F.col("batch").isin(torn)) if torn else rows
         except AnalysisException as e:
-            if _missing(e):
+            if is_missing(e):
                 return self.spark.createDataFrame([], LEDGER_SCHEMA)
             raise
 
+    def _writes(self) -> dict[int, bool]:
+        """Every write that has a ledger folder, and whether it is finished.
+
+        Spark adds a ``_SUCCESS`` file after the last file of a ledger. That one
+        file is the commit, so a ledger in many files appears at once or not at
+        all. Readers, writers and change feeds all go by this rule. The first
+        write of a table in a group is finished with that of the whole group.
+        """
+        started, done = (self._batches(f"{self.ledger_dir}/batch=*{end}") for end in ("", "/_SUCCESS"))
+        if self.bulk_dir and _exists(self.spark, f"{self.bulk_dir}/_SUCCESS"):
+            done.add(0)
+        return {b: b in done for b in started}
+
+    def _batches(self, pattern: str) -> set[int]:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []
+        return {int(f.getPath().toString().rsplit("batch=", 1)[1].split("/")[0]) for f in found}
+
     def _unfinished(self) -> list[int]:
-        """Writes whose ledger has files but not yet the ``_SUCCESS`` file that
-        Spark adds after the last of them. That one file is the commit, so a
-        ledger in many files appears at once or not at all."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path
-        root = path(self.ledger_dir)
-        fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        started = {f.getPath().getName() for f in fs.globStatus(path(root, "batch=*")) or []}
-        done = {f.getPath().getParent().getName() for f in fs.globStatus(path(root, "batch=*/_SUCCESS")) or []}
-        return sorted(int(name.split("=")[1]) for name in started - done)
+        return sorted(b for b, done in self._writes().items() if not done)
+
+    def finished_writes(self) -> list[tuple[str | None, int]]:
+        """The writes that a change feed may deliver, as (table, batch)."""
+        return [(None, b) for b, done in sorted(self._writes().items()) if done]
+
+    def _first_batch(self) -> int:
+        """The write that readers start at: the last one that replaced all rows."""
+        return self.ledger().where("replaces").agg(F.coalesce(F.max("batch"), F.lit(0))).first()[0]
 
     def _state(self) -> tuple[int, int, T.StructType | None]:
         """Latest version, last committed write and row schema, in one scan
@@ -139,7 +170,8 @@ class LedgerTable:
             if with_version:
                 empty = T.StructType(empty.fields + [T.StructField("table_version", T.LongType())])
             return self.spark.createDataFrame([], empty)
-        df = self._data(schema).where((F.col("batch") <= F.lit(last_batch)) & (F.col("commit_id") <= F.lit(latest)))
+        current = F.col("batch").between(self._first_batch(), last_batch)
+        df = self._data(schema).where(current & (F.col("commit_id") <= F.lit(latest)))
         df = df.drop("batch")
         if with_version:
             return df.withColumnRenamed("commit_id", "table_version")
@@ -195,7 +227,7 @@ class LedgerTable:
         lost or altered after its ledger entry shows as inconsistent."""
         latest, last_batch, schema = self._state()
         entries = self.ledger().groupBy(F.col("commit_id").alias("table_version")).agg(
-            F.count(F.lit(1)).alias("n_entries"), F.sum("n_rows").cast("long").alias("ledger_rows")
+            F.count(F.when(F.col("n_rows") > 0, 1)).alias("n_entries"), F.sum("n_rows").cast("long").alias("ledger_rows")
         )
         if schema is None:
             return entries.select(
@@ -218,7 +250,8 @@ class LedgerTable:
 
     def status(self) -> DataFrame:
         """One row: ``n_rows`` and ``latest_version`` (-1 for no commit)."""
-        agg = self.ledger().agg(F.sum("n_rows").alias("n"), F.max("commit_id").alias("v"))
+        held = F.when(F.col("batch") >= self._first_batch(), F.col("n_rows"))
+        agg = self.ledger().agg(F.sum(held).alias("n"), F.max("commit_id").alias("v"))
         return agg.select(
             F.coalesce("n", F.lit(0)).cast("long").alias("n_rows"),
             F.coalesce("v", F.lit(-1)).cast("long").alias("latest_version"),
@@ -235,8 +268,8 @@ class LedgerTable:
     def _write_data(self, rows: DataFrame, batch: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.data_dir}/batch={batch}")
 
-    def _write_ledger(self, entries: DataFrame, body: T.StructType, batch: int, single_file: bool = True) -> None:
-        _ledger_file(entries, body, single_file).write.mode("overwrite").parquet(f"{self.ledger_dir}/batch={batch}")
+    def _write_ledger(self, entries: DataFrame, body: T.StructType, batch: int, single_file: bool = True, replaces: bool = False) -> None:
+        _ledger_file(entries, body, single_file, replaces).write.mode("overwrite").parquet(f"{self.ledger_dir}/batch={batch}")
 
     def _count_written(self, body: T.StructType, batch: int) -> int:
         full = T.StructType(body.fields + [T.StructField("commit_id", T.LongType())])
@@ -295,60 +328,45 @@ class LedgerTable:
     ) -> DataFrame:
         """Give every logical write (task) inside ``df`` its own identity.
 
-        A row's identity is ``<app_id>/<task>`` and its version
-        ``txn_version``; a task commits when the version is above every one
-        recorded for its identity, else it is skipped. Rows with a null task
-        are rejected. All committing tasks go in one write and one commit.
-        The task key must be stable across retries: derive it from the data.
+        A row's identity is ``<app_id>/<task>`` and its version ``txn_version``; a
+        task commits when the version is above every one recorded for its
+        identity, else it is skipped. Rows with a null task are rejected. All
+        committing tasks go in one write and one commit. A repeated call skips
+        what it wrote before only if each row falls to the same task again.
+        ``df`` is computed once.
 
         Returns one row per task: task, app_id (the identity), n_rows,
         status ('appended', 'skipped', 'rejected') and table_version.
         """
         task_col = F.col(task) if isinstance(task, str) else task
-        keyed = df.withColumn("_task", task_col).withColumn(
-            "_identity", F.concat(F.lit(app_id + "/"), F.col("_task"))
-        )
-        recorded = self.recorded_at_or_above(txn_version).select(
-            F.col("app_id").alias("_identity"), F.lit(True).alias("_recorded")
-        )
-        parts = (
-            keyed.groupBy("_task", "_identity")
-            .agg(F.count(F.lit(1)).alias("n_rows"))
-            .join(recorded, "_identity", "left")
-            .withColumn(
-                "status",
-                F.when(F.col("_task").isNull(), "rejected")
-                .when(F.col("_recorded").isNotNull(), "skipped")
-                .otherwise("appended"),
-            )
-        )
-        committing = parts.where(F.col("status") == "appended").select("_task")
-        rows = keyed.join(committing, keyed["_task"].eqNullSafe(committing["_task"]), "left_semi").select(*df.columns)
         latest, _, current = self._state()
-        self._check_schema(rows, current)
+        self._check_schema(df, current)
         n = latest + 1
-        self._write_data(rows.withColumn("commit_id", F.lit(n).cast("long")), n)
-        if on_stage:
-            on_stage(CommitStages.DATA_WRITTEN, n)
-        counts = parts.where(F.col("status") == "appended").select(
-            F.lit(n).cast("long").alias("commit_id"),
-            F.col("_identity").alias("app_id"),
-            F.lit(int(txn_version)).cast("long").alias("txn_version"),
-            "n_rows",
-        )
-        total = counts.agg(F.sum("n_rows").alias("n")).first()["n"] or 0
-        if total > 0:
-            self._write_ledger(counts, rows.schema, n)
-            if on_stage:
-                on_stage(CommitStages.LEDGER_WRITTEN, n)
-        version_after = n if total > 0 else n - 1
-        return parts.select(
-            F.col("_task").alias("task"),
-            F.when(F.col("_task").isNotNull(), F.col("_identity")).alias("app_id"),
-            "n_rows",
-            "status",
-            F.lit(version_after).cast("long").alias("table_version"),
-        )
+        with Scratch(self.spark) as scratch:
+            keyed = scratch.persist(df.select(task_col.cast("string").alias("_task"), F.struct(*df.columns).alias("_row")), "keyed-rows")
+            recorded = self.recorded_at_or_above(txn_version).select("app_id", F.lit(True).alias("_recorded"))
+            parts = (
+                keyed.groupBy(F.col("_task").alias("task"))
+                .agg(F.count(F.lit(1)).alias("n_rows"))
+                .withColumn("app_id", F.concat(F.lit(app_id + "/"), F.col("task")))
+                .join(recorded, "app_id", "left")
+            )
+            status = F.when(F.col("task").isNull(), "rejected").when(F.col("_recorded"), "skipped").otherwise("appended")
+            parts = persist(parts.select("task", "app_id", "n_rows", status.alias("status")), self.spark, "keyed-outcome")
+            new = parts.where("status = 'appended'")
+            some = not new.isEmpty()
+            if some:
+                rows = join_small(keyed, new.select(F.col("task").alias("_task")), ["_task"], "left_semi").select("_row.*")
+                self._write_data(rows.withColumn("commit_id", F.lit(n).cast("long")), n)
+                if on_stage:
+                    on_stage(CommitStages.DATA_WRITTEN, n)
+                entries = new.select(
+                    F.lit(n).cast("long").alias("commit_id"), "app_id", F.lit(int(txn_version)).cast("long").alias("txn_version"), "n_rows"
+                )
+                self._write_ledger(entries, df.schema, n)
+                if on_stage:
+                    on_stage(CommitStages.LEDGER_WRITTEN, n)
+        return parts.withColumn("table_version", F.lit(n if some else latest).cast("long"))
 
     def commit(
         self, rows: DataFrame, entries: DataFrame, on_stage: Callable[[str, int], None] | None = None
@@ -371,6 +389,29 @@ class LedgerTable:
             on_stage(CommitStages.LEDGER_WRITTEN, n)
         return n
 
+    def replace(self, rows: DataFrame, app_id: str, txn_version: int, on_stage: Callable[[str, int], None] | None = None) -> DataFrame:
+        """Put ``rows`` in place of all rows of the table, in one commit.
+
+        Readers see either the earlier rows or the new ones. Every recorded version
+        stays, so earlier writes that are repeated are still skipped. ``rows`` may be
+        read from this table: its earlier files are left where they are. The call is
+        skipped like an append when ``txn_version`` is not new. Returns an outcome row.
+        """
+        latest, _, current = self._state()
+        self._check_schema(rows, current)
+        if not self.recorded_at_or_above(txn_version).where(F.col("app_id") == F.lit(app_id)).isEmpty():
+            return self._outcome(app_id, txn_version, 0, "skipped", latest)
+        n = latest + 1
+        self._write_data(rows.withColumn("commit_id", F.lit(n).cast("long")), n)
+        written = self._count_written(rows.schema, n)
+        if on_stage:
+            on_stage(CommitStages.DATA_WRITTEN, n)
+        entry = self.spark.createDataFrame([(n, app_id, int(txn_version), written)], "commit_id long, app_id string, txn_version long, n_rows long")
+        self._write_ledger(entry, rows.schema, n, replaces=True)
+        if on_stage:
+            on_stage(CommitStages.LEDGER_WRITTEN, n)
+        return self._outcome(app_id, txn_version, written, "replaced", n)
+
     # ----------------------------------------------------------- bulk replay
     def commit_all(
         self, rows: DataFrame, entries: DataFrame, first: int, on_stage: Callable[[str, int], None] | None = None
@@ -414,7 +455,8 @@ class TableGroup:
 
     Table ``name`` keeps its data in ``<root>/data/table=<name>/batch=<b>`` and
     its ledger in ``<root>/ledger/table=<name>/batch=<b>``, so a replay of many
-    tables writes all data in one job and all ledger files in a second one.
+    tables writes all data in one job and all ledger files in a second one. A ``_SUCCESS`` file
+    beside the tables' ledgers then finishes that write for all of them.
     Each table is also an ordinary :class:`LedgerTable`.
     """
 
@@ -430,6 +472,7 @@ class TableGroup:
             f"{self.root}/{name}",
             data_dir=f"{self.data_dir}/table={name}",
             ledger_dir=f"{self.ledger_dir}/table={name}",
+            bulk_dir=self.ledger_dir,
         )
 
     def commit_all(self, rows: DataFrame, entries: DataFrame) -> None:
@@ -449,6 +492,7 @@ class TableGroup:
         ledger = (
             entries.withColumn("committed_at", F.current_timestamp())
             .withColumn("table_schema", F.lit(body.schema.json()))
+            .withColumn("replaces", F.lit(False))
             .select("table", *[F.col(f.name).cast(f.dataType) for f in LEDGER_FILE_SCHEMA.fields])
             .withColumn("batch", F.lit(0).cast("long"))
         )
@@ -458,17 +502,25 @@ class TableGroup:
             .partitionBy("table", "batch")
             .parquet(self.ledger_dir)
         )
+        # Spark leaves no such file when it replaces partitions.
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.ledger_dir}/_SUCCESS")
+        done.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(done, True).close()
 
     def ledger(self) -> DataFrame:
         """Ledger rows of every table, with ``table``."""
         schema = T.StructType([T.StructField("table", T.StringType())] + LEDGER_SCHEMA.fields)
         try:
-            return self.spark.read.schema(schema).parquet(self.ledger_dir)
+            rows = self.spark.read.schema(schema).parquet(self.ledger_dir)
+            return rows if _exists(self.spark, f"{self.ledger_dir}/_SUCCESS") else rows.where("batch > 0")
         except AnalysisException as e:
-            if _missing(e):
+            if is_missing(e):
                 return self.spark.createDataFrame([], schema)
             raise
 
+    def finished_writes(self) -> list[tuple[str | None, int]]:
+        """The writes that a change feed may deliver, as (table, batch)."""
+        return [tuple(r) for r in self.ledger().select("table", "batch").distinct().collect()]  # a row per write
+
     def rows_of(self, body: T.StructType, commits: DataFrame) -> DataFrame:
         """Rows of the commits listed in ``commits`` (table, batch, commit_id),
         tagged with ``table`` and ``table_version``."""
@@ -502,7 +554,7 @@ class TableGroup:
         try:
             data = self.spark.read.schema(schema).parquet(self.data_dir)
         except AnalysisException as e:
-            if _missing(e):
+            if is_missing(e):
                 data = self.spark.createDataFrame([], schema)
             else:
                 raise

@@ -8,12 +8,12 @@ with it a full second copy.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from replaysafe.schemas import LEDGER_SCHEMA
-from replaysafe.sinks.ledger import LedgerTable, TableGroup
+from replaysafe.sinks.ledger import LedgerTable, TableGroup, is_missing
 from replaysafe.streaming.drain import RunResult, current_query_id, drain
 
 # The same results in SQL: a copy holds the source's rows once per checkpoint.
@@ -45,14 +45,30 @@ def copy_parquet(spark: SparkSession, source: str, schema: T.StructType, target_
     return copy_stream(spark, reader.parquet(source), target_path, checkpoint, on_stage)
 
 
-def commit_stream(spark: SparkSession, table: LedgerTable, max_commits_per_trigger: int | None = None) -> DataFrame:
-    """A table's commits as a stream: one row per ledger entry, in the order
-    the ledger files appear. Data files are never streamed directly, so rows
-    of an uncommitted write are never delivered."""
-    reader = spark.readStream.schema(LEDGER_SCHEMA)
+_WRITE = T.StructType().add("table", "string").add("batch", "long")
+
+
+def commit_stream(spark: SparkSession, table: LedgerTable | TableGroup, feed_path: str, max_commits_per_trigger: int | None = None) -> DataFrame:
+    """The finished writes of a table, or of a group of tables, as a stream of
+    (table, batch). Writes that finished since the last call are first listed in a
+    folder of the feed, one file each, and the stream reads that list. So its
+    offsets count finished writes: a write that is still going on, or was torn, has
+    none and comes once it is finished."""
+    listed = f"{feed_path.rstrip('/')}/listed-writes"
+    try:
+        known = {tuple(r) for r in spark.read.schema(_WRITE).parquet(listed).collect()}  # a row per write
+    except AnalysisException as e:
+        if not is_missing(e):
+            raise
+        known = set()
+        spark.createDataFrame([], _WRITE).write.parquet(listed)
+    new = [w for w in table.finished_writes() if w not in known]
+    if new:
+        spark.createDataFrame(new, _WRITE).repartition(len(new), "batch", "table").write.mode("append").parquet(listed)
+    reader = spark.readStream.schema(_WRITE)
     if max_commits_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_commits_per_trigger))
-    return reader.parquet(table.ledger_dir)
+    return reader.parquet(listed)
 
 
 def _deliver(feed: LedgerTable, rows: DataFrame, batch: DataFrame, commit: Column) -> None:
@@ -68,12 +84,12 @@ def change_feed(spark: SparkSession, table: LedgerTable, feed_path: str, checkpo
     feed = LedgerTable(spark, feed_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = table.rows_of(batch)
+        rows = table.rows_of(table.ledger().join(F.broadcast(batch.select("batch")), "batch", "left_semi"))
         for k, v in (tag or {}).items():
             rows = rows.withColumn(k, F.lit(v))
         _deliver(feed, rows, batch, F.col("table_version").cast("string"))
 
-    return drain(commit_stream(spark, table, max_commits_per_trigger), process, checkpoint)
+    return drain(commit_stream(spark, table, feed_path, max_commits_per_trigger), process, checkpoint)
 
 
 def group_change_feed(spark: SparkSession, group: TableGroup, body: T.StructType, feed_path: str, checkpoint: str,
@@ -82,13 +98,9 @@ def group_change_feed(spark: SparkSession, group: TableGroup, body: T.StructType
     each table is delivered once into the feed table, tagged with ``table``
     and ``table_version``."""
     feed = LedgerTable(spark, feed_path)
-    schema = T.StructType([T.StructField("table", T.StringType())] + LEDGER_SCHEMA.fields)
-    reader = spark.readStream.schema(schema)
-    if max_commits_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_commits_per_trigger))
-    commits = reader.parquet(group.ledger_dir)
+    commits = commit_stream(spark, group, feed_path, max_commits_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _deliver(feed, group.rows_of(body, batch), batch, F.concat_ws("/", "table", "table_version"))
+        _deliver(feed, group.rows_of(body, group.ledger().join(F.broadcast(batch), ["table", "batch"], "left_semi")), batch, F.concat_ws("/", "table", "table_version"))
 
     return drain(commits, process, checkpoint)

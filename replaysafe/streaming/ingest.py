@@ -1,57 +1,68 @@
 """Streaming ingest of zipped JSON from a landing folder into a ledger table.
 
-Each micro-batch is one plan on the executors: archives are unzipped and
-members validated where they are read; the batch is cut in (path, member)
-order before its first bad member; the records before the cut are appended in
-one write. With transaction ids (exactly-once) every member is its own task
-``zip-ingest/<archive>/<member>`` with the batch id as version, so the replay
-of a failed batch skips the members that had committed; without them
-(at-least-once) a replay writes them again. After writing, a batch with a bad
+Each micro-batch is one plan on the executors: archives are opened and members
+checked where they are read; the batch is cut in (archive, member) order before its
+first bad member; the records before the cut are appended in one write. With
+transaction ids (exactly-once) every member is its own task
+``zip-ingest/<archive>/<member>`` with the batch id as version, and a member that has
+committed is skipped from then on, under whatever batch id it comes again; without
+them (at-least-once) a replay writes members again. After writing, a batch with a bad
 member fails, which leaves it uncommitted in the checkpoint for the replay.
+
+Every try of a micro-batch leaves an outcome: whether it went through, where it
+stopped, and for each member whether it was appended or skipped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from replaysafe.functions.columns import source_of
 from replaysafe.operators.archives import explode_archives
-from replaysafe.operators.decode import explode_records
-from replaysafe.operators.joins import join_small
+from replaysafe.operators.decode import read_records
 from replaysafe.schemas import ORDER_SCHEMA
-from replaysafe.sinks.ledger import LedgerTable
+from replaysafe.sinks.ledger import LedgerTable, is_missing
 from replaysafe.sources.landing import read_landing
 from replaysafe.storage import Scratch
 from replaysafe.streaming.drain import RunResult, drain
 
+#: One row per try (``source`` null) and one per member that it reached. ``commit_id``
+#: is the commit that holds what the try appended, null if it appended nothing.
+OUTCOME_SCHEMA = (
+    T.StructType().add("source", "string").add("status", "string").add("n_rows", "long").add("failed_at", "string")
+    .add("commit_id", "long").add("run_no", "long").add("batch_id", "long")
+)
+
 
 class BadMemberError(RuntimeError):
     """A micro-batch held a member that cannot be decoded."""
 
 
-def first_bad_member(members: DataFrame):
-    """The smallest (path, member) that is bad in a batch, or None.
+def first_bad_member(entries: DataFrame) -> tuple[str, str | None] | None:
+    """The smallest (archive, member) that is bad in a batch, or None.
 
-    An archive that does not open counts as bad before all its members. This
-    is one global minimum, returned to the driver as a single row.
+    An archive that does not open counts as bad before all members, which it has
+    none of. This is one global minimum, returned to the driver as a single row.
     """
-    bad = members.where(
-        F.col("error").isNotNull() | (F.col("is_last") & ~F.col("good"))
-    ).select(F.struct("path", F.coalesce(F.col("member"), F.lit("")).alias("member")).alias("k"))
-    row = bad.agg(F.min("k").alias("k")).first()
-    return None if row is None or row["k"] is None else (row["k"]["path"], row["k"]["member"])
+    bad = entries.where(F.col("error").isNotNull() | (F.col("is_last") & ~F.col("good")))
+    row = bad.agg(F.min(F.struct("archive", "member")).alias("k")).first()
+    return None if row["k"] is None else (row["k"]["archive"], row["k"]["member"])
 
 
-def before_cut(members: DataFrame, cut) -> DataFrame:
-    """Rows strictly before ``cut`` in (path, member) order; all rows if None."""
+def before_cut(entries: DataFrame, cut: tuple[str, str | None] | None) -> DataFrame:
+    """Rows strictly before ``cut`` in (archive, member) order; all rows if None."""
     if cut is None:
-        return members
-    path, member = cut
-    return members.where((F.col("path") < F.lit(path)) | ((F.col("path") == F.lit(path)) & (F.col("member") < F.lit(member))))
+        return entries
+    archive, member = cut
+    earlier = F.col("archive") < F.lit(archive)
+    if member is not None:
+        earlier = earlier | ((F.col("archive") == F.lit(archive)) & (F.col("member") < F.lit(member)))
+    return entries.where(earlier)
 
 
 class ArchiveIngest:
@@ -72,64 +83,97 @@ class ArchiveIngest:
         self.app_prefix = app_prefix
         self.record_schema = record_schema
         self.on_stage = on_stage
+        self.run_no = 1
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """The foreachBatch body: cut, append, then fail on a bad member.
 
-        Archives are read and unzipped once, into a table of members that is
-        removed when the batch ends, so that every action of the batch sees
-        the same input. The cut and, with transaction ids, the ledger's marks
-        decide which members to write; records are extracted for those only
-        and committed in one write, with one ledger row per member (or one per
-        batch without transaction ids). A replay whose members have all
-        committed writes nothing.
+        The batch's archives are copied once, into a table that is removed when the
+        batch ends, so that a file replaced meanwhile is not read in two versions.
+        The cut and, with transaction ids, the ledger decide which members to write;
+        only their records are read, and they are committed in one write, with one
+        ledger row per member (or one per batch without transaction ids).
         """
         with Scratch(self.spark) as scratch:
-            members = explode_archives(
-                batch.select("path", "archive", "content"), passthrough=("path", "archive"),
-                every_entry=not self.exactly_once, record_schema=self.record_schema,
-            )
-            members = scratch.persist(members, f"batch-{batch_id}-members")
-            meta = members.drop("text")
-            cut = first_bad_member(meta)
-            wanted = meta.where(F.col("error").isNull() & F.col("good") & (F.col("n_records") > 0))
-            if self.exactly_once:
-                wanted = wanted.where(F.col("is_last"))
-            wanted = before_cut(wanted, cut).withColumn("source", source_of(F.col("archive"), F.col("member")))
-            if self.exactly_once:
-                recorded = self.table.recorded_at_or_above(batch_id).select(F.col("app_id").alias("_app"))
-                wanted = wanted.withColumn("_app", F.concat(F.lit(self.app_prefix + "/"), F.col("source")))
-                wanted = wanted.join(recorded, "_app", "left_anti")
-            wanted = scratch.persist(wanted, f"batch-{batch_id}-to-write")
-            if not wanted.isEmpty():
-                keys = ["path", "member"] if self.exactly_once else ["path", "member", "entry_no"]
-                texts = members.where(F.col("text").isNotNull())
-                if self.exactly_once:
-                    texts = texts.where(F.col("is_last"))
-                texts = texts.select("path", "archive", "member", "entry_no", "text")
-                texts = join_small(texts, wanted.select(*keys), keys, "left_semi")
-                texts = texts.withColumn("source", source_of(F.col("archive"), F.col("member")))
+            archives = scratch.persist(batch.select("archive", "content"), f"batch-{batch_id}")
+            entries = scratch.persist(explode_archives(archives, ("archive",), self.record_schema), f"batch-{batch_id}-entries")
+            cut = first_bad_member(entries)
+            reached = before_cut(entries.where(F.col("good") & (F.col("n_records") > 0)), cut)
+            reached = reached.withColumn("source", source_of(F.col("archive"), F.col("member")))
+            reached = reached.withColumn("app_id", F.concat(F.lit(self.app_prefix + "/"), F.col("source")))
+            status = F.lit("appended")
+            if self.exactly_once:  # a plain writer writes a repeated name once per entry
+                known = self.table.marks().select("app_id", F.lit(True).alias("_known"))
+                reached = reached.where("is_last").join(known, "app_id", "left")
+                status = F.when(F.col("_known"), "skipped").otherwise(status)
+            reached = reached.select("archive", "member", "source", "app_id", "n_records", status.alias("status"))
+            reached = scratch.persist(reached, f"batch-{batch_id}-reached")
+            wanted = reached.where("status = 'appended'")
+            new = wanted.agg(F.count("*").alias("members"), F.sum("n_records").alias("rows")).first()
+            version = self.table.latest_version() + 1 if new["members"] else None
+            failed_at = cut and "/".join(x for x in cut if x is not None)
+            self._note(reached, batch_id, version, failed_at)
+            if new["members"]:
                 fields = [f.name for f in self.record_schema.fields]
-                records = explode_records(texts, ["source"], self.record_schema).select(*fields, "source")
+                records = read_records(archives, wanted, ["archive"], ["source"], self.record_schema).select(*fields, "source")
                 if self.exactly_once:
-                    entries = wanted.select(
-                        F.col("_app").alias("app_id"), F.lit(batch_id).cast("long").alias("txn_version"),
-                        F.col("n_records").alias("n_rows"),
-                    )
+                    entries = wanted.select("app_id", F.lit(batch_id).cast("long").alias("txn_version"), F.col("n_records").alias("n_rows"))
                 else:
-                    entries = wanted.agg(F.sum("n_records").alias("n_rows")).select(
-                        F.lit(None).cast("string").alias("app_id"), F.lit(None).cast("long").alias("txn_version"),
-                        F.col("n_rows").cast("long"),
-                    )
+                    entries = self.spark.createDataFrame([(None, None, new["rows"])], "app_id string, txn_version long, n_rows long")
                 self.table.commit(records, entries, on_stage=self.on_stage)
         if cut is not None:
-            raise BadMemberError(f"{cut[0].rsplit('/', 1)[-1]}/{cut[1]} in batch {batch_id}")
-
-    def run(self, landing: str, checkpoint: str, max_files_per_trigger: int | None = None) -> RunResult:
-        """One run: drain the landing folder, stop, report ok or failed."""
+            raise BadMemberError(f"{failed_at} in batch {batch_id}")
+
+    # -------------------------------------------------------------- outcomes
+    def _note(self, reached: DataFrame, batch_id: int, version: int | None, failed_at: str | None) -> None:
+        """Write the outcome of this try, before its commit. If the process dies in
+        between, the version never appears and the repeated try writes anew. If it
+        dies after the commit, the outcome stands and the repeated try, which
+        would find all members committed, leaves it."""
+        earlier = self._noted().where((F.col("run_no") == self.run_no) & (F.col("batch_id") == batch_id))
+        row = earlier.agg(F.max("commit_id")).first()
+        if row[0] is not None and row[0] <= self.table.latest_version():
+            return
+        commit = F.lit(version).cast("long").alias("commit_id")
+        members = reached.select("source", "status", F.when(F.col("status") == "appended", F.col("n_records")).otherwise(0).alias("n_rows"),
+                                 F.lit(None).cast("string").alias("failed_at"), commit)
+        head = self.spark.range(1).select(
+            F.lit(None).cast("string").alias("source"), F.lit("failed" if failed_at else "ok").alias("status"),
+            F.lit(0).cast("long").alias("n_rows"), F.lit(failed_at).cast("string").alias("failed_at"), commit,
+        )
+        rows = head.unionByName(members).coalesce(1)  # one file, so it is there whole or not at all
+        rows.write.mode("overwrite").parquet(f"{self.table.path}/outcomes/run_no={self.run_no}/batch_id={batch_id}")
+
+    def _noted(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(OUTCOME_SCHEMA).parquet(f"{self.table.path}/outcomes")
+        except AnalysisException as e:
+            if is_missing(e):
+                return self.spark.createDataFrame([], OUTCOME_SCHEMA)
+            raise
+
+    def tries(self) -> DataFrame:
+        """Each try of a micro-batch: run_no, batch_id, status ('ok' or 'failed'),
+        n_committed (members it appended) and failed_at (the member, or the archive
+        that does not open, where it stopped)."""
+        head = F.col("source").isNull()
+        return self._noted().groupBy("run_no", "batch_id").agg(
+            F.max(F.when(head, F.col("status"))).alias("status"),
+            F.count(F.when(~head & (F.col("status") == "appended"), 1)).alias("n_committed"),
+            F.max("failed_at").alias("failed_at"),
+        )
+
+    def member_outcomes(self) -> DataFrame:
+        """Each member with records that a try reached: run_no, batch_id, source,
+        status ('appended' or 'skipped') and n_rows appended."""
+        return self._noted().where(F.col("source").isNotNull()).select("run_no", "batch_id", "source", "status", "n_rows")
+
+    def run(self, landing: str, checkpoint: str, max_files_per_trigger: int | None = None, run_no: int = 1) -> RunResult:
+        """One run: drain the landing folder, stop, report ok or failed. ``run_no``
+        names the run in the outcomes."""
+        self.run_no = run_no
         stream = read_landing(self.spark, landing, streaming=True, max_files_per_trigger=max_files_per_trigger)
-        stream = stream.select("path", "archive", "content")
-        return drain(stream, self.process_batch, checkpoint)
+        return drain(stream.select("archive", "content"), self.process_batch, checkpoint)
 
 
 def ingest(

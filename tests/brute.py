@@ -84,6 +84,69 @@ def ingest(deliveries, exactly_once=True):
     return table
 
 
+def folder_stream(files):
+    """Files (id, time, name, content) drop by drop, one run after each: the table's
+    rows, the tries (run, batch, status, committed, failed at) and what became of
+    each member (run, batch, source, status, rows)."""
+    folder, batches, committed = {}, [], set()
+    table, runs, outcomes, waiting = [], [], [], False
+
+    def attempt(run, number):
+        new = 0
+        for name in sorted(batches[number], key=lambda s: s.encode("utf-8")):
+            ms = members(folder[name])
+            if ms is None:
+                return new, name
+            for member in sorted(ms, key=lambda s: s.encode("utf-8")):
+                source = f"{name}/{member}"
+                reason, recs = validate(member, ms[member])
+                if reason:
+                    return new, source
+                if recs:
+                    again = source in committed
+                    outcomes.append((run, number, source, "skipped" if again else "appended", 0 if again else len(recs)))
+                    new += not again
+                    table.extend([] if again else [as_row(source, r) for r in recs])
+                    committed.add(source)
+        return new, None
+
+    for run, time in enumerate(sorted({f[1] for f in files}), 1):
+        folder.update({f[2]: f[3] for f in sorted(files, key=lambda f: f[0]) if f[1] == time})
+        todo = [len(batches) - 1] if waiting else []
+        tried = 0
+        while True:
+            if not todo:
+                fresh = [n for n, c in folder.items() if is_archive(n, len(c)) and not any(n in b for b in batches)]
+                if not fresh:
+                    break
+                batches.append(fresh)
+                todo = [len(batches) - 1]
+            number = todo.pop()
+            new, failed_at = attempt(run, number)
+            tried += 1
+            waiting = failed_at is not None
+            runs.append((run, number, "failed" if waiting else "ok", new, failed_at))
+            if waiting:
+                break
+        if not tried:
+            runs.append((run, None, "ok", 0, None))
+    return table, runs, outcomes
+
+
+def corrected(deliveries):
+    """The exactly-once table with each source's newest good version."""
+    committed = {row[3] for row in ingest(deliveries)}
+    newest = {}
+    first = {}
+    for path, time, length, content in sorted((d for d in deliveries if is_archive(d[0], d[2])), key=lambda d: d[1]):
+        for name, data in (members(content) or {}).items():
+            source = f"{path.rsplit('/', 1)[-1]}/{name}"
+            reason, recs = validate(name, data)
+            if source in committed and not reason and (source not in newest or time > first[source]):
+                newest[source], first[source] = recs, time
+    return [as_row(source, r) for source, recs in newest.items() for r in recs]
+
+
 def replay_calls(requests, rows, mode="versioned"):
     """Call-by-call replay; returns {request_id: (status, n_rows, version)}
     and the final rows per target."""

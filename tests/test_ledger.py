@@ -2,7 +2,8 @@ from pathlib import Path
 
 import pytest
 
-from replaysafe.sinks.ledger import CommitStages, LedgerTable
+from replaysafe.sinks.ledger import CommitStages, LedgerTable, TableGroup
+from replaysafe.streaming.copy import change_feed
 
 SCHEMA = "order_id string, customer string, amount double"
 
@@ -33,6 +34,44 @@ def test_ledger_in_many_files_appears_at_once(spark, workdir):
     assert t.read().count() == 40 and t.latest_version() == 39
 
 
+def test_feed_waits_for_unfinished_writes(spark, workdir):
+    """A feed delivers what readers see, and a torn write once it is finished."""
+    table, feed = LedgerTable(spark, f"{workdir}/t"), LedgerTable(spark, f"{workdir}/feed")
+
+    def fed():
+        assert change_feed(spark, table, feed.path, f"{workdir}/ck").ok
+        return sorted(r.order_id for r in feed.read().collect())
+
+    table.append(spark.createDataFrame([("o-1", "a", 1.0)], SCHEMA), "app", 0)
+    table.append(spark.createDataFrame([("o-2", "b", 2.0)], SCHEMA), "app", 1)
+    mark = Path(table.ledger_dir, "batch=1", "_SUCCESS")
+    mark.unlink()
+    assert fed() == ["o-1"] == [r.order_id for r in table.read().collect()]
+    mark.touch()
+    assert fed() == ["o-1", "o-2"]
+    assert fed() == ["o-1", "o-2"]
+
+
+def test_tables_of_a_group_are_ledger_tables(spark, workdir):
+    group = TableGroup(spark, f"{workdir}/g")
+    rows = spark.createDataFrame([("x", 0, "o-1"), ("x", 1, "o-2"), ("y", 0, "o-3")], "table string, commit_id long, order_id string")
+    group.commit_all(rows, rows.selectExpr("table", "commit_id", "order_id as app_id", "0L as txn_version", "1L as n_rows"))
+    x = group.table("x")
+    assert x.latest_version() == 1 and sorted(r.order_id for r in x.read().collect()) == ["o-1", "o-2"]
+    assert x.append(rows.limit(1).select("order_id"), "o-1", 0).first().status == "skipped"
+    assert x.append(spark.createDataFrame([("o-4",)], "order_id string"), "o-1", 1).first().table_version == 2
+    assert x.read().count() == 3 and group.table("y").read().count() == 1
+    Path(group.ledger_dir, "_SUCCESS").unlink()
+    assert group.table("y").latest_version() == -1 and group.ledger().count() == 1
+
+
+def test_keyed_append_computes_its_input_once(spark, workdir):
+    read = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([(1, "a"), (2, "b")], 2).map(lambda r: (read.add(1), r)[1]).toDF("n long, task string")
+    LedgerTable(spark, f"{workdir}/k").append_keyed(rows, "app", 0, "task")
+    assert read.value == 2
+
+
 def test_missing_table_and_rejections(spark, workdir):
     t = LedgerTable(spark, f"{workdir}/none")
     assert t.latest_version() == -1

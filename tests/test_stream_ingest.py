@@ -1,11 +1,10 @@
 import json
 import os
-import zipfile
-from pathlib import Path
 
 import pytest
 
 from replaysafe.plans.deliveries import DeliveryHistory
+from replaysafe.sinks.archives import write_archives
 from replaysafe.sinks.ledger import LedgerTable
 from replaysafe.sources.landing import read_landing
 from replaysafe.streaming.ingest import ingest
@@ -15,17 +14,19 @@ def sold(*amounts):
     return [{"order_id": f"till-{a}", "customer": "walk-in", "amount": a} for a in amounts]
 
 
-def deliver(folder, name, members):
-    """Put an archive into the folder; text stands for a member's raw content."""
-    target = Path(folder, name)
-    target.parent.mkdir(parents=True, exist_ok=True)
-    with zipfile.ZipFile(target, "w") as archive:
-        for member, content in members.items():
-            archive.writestr(member, content if isinstance(content, str) else json.dumps(content))
+@pytest.fixture()
+def deliver(spark):
+    """Lands archives of made-up members; bytes of a str member are taken as they are."""
+
+    def land(folder, name, members):
+        rows = [(name, m, (c if isinstance(c, str) else json.dumps(c)).encode()) for m, c in members.items()]
+        write_archives(spark.createDataFrame(rows, "archive string, member string, payload binary"), folder).count()
+
+    return land
 
 
 @pytest.mark.parametrize("exactly_once", [True, False])
-def test_archive_lands_while_another_waits_for_repair(spark, workdir, exactly_once):
+def test_archive_lands_while_another_waits_for_repair(spark, deliver, workdir, exactly_once):
     """Monday loads. Tuesday's second till is garbled, so the run stops after the
     first. Before the repair Wednesday lands too and gets a micro-batch of its own."""
     landing, table = f"{workdir}/landing", LedgerTable(spark, f"{workdir}/sales")
@@ -48,7 +49,7 @@ def test_archive_lands_while_another_waits_for_repair(spark, workdir, exactly_on
     assert result.ok and amounts == sorted([0.5, 1.5, 2.5, 3.5, 4.5, 5.5, 6.5, 7.5, *again])
 
 
-def test_stream_matches_history_plan(spark, workdir):
+def test_stream_matches_history_plan(spark, deliver, workdir):
     """When each failed delivery is repaired before anything else lands, the
     live stream and the whole-history plan give the same table."""
     landing = f"{workdir}/landing"
@@ -83,7 +84,7 @@ def _orders(table):
     return sorted((r["order_id"], r["source"]) for r in table.read().collect())
 
 
-def test_replays_edits_and_arrivals(spark, workdir):
+def test_replays_edits_and_arrivals(spark, deliver, workdir):
     landing, ck = f"{workdir}/landing", f"{workdir}/ck"
     table = LedgerTable(spark, f"{workdir}/orders")
 
@@ -112,17 +113,15 @@ def test_replays_edits_and_arrivals(spark, workdir):
     got = _orders(table)
     assert ("EDITED", "b.zip/1.json") not in got
     assert [o for o, _ in got] == ["a0", "a1", "b1", "b2", "c1"]
-    # A new checkpoint restarts batch ids at 0, in file-time order: a.zip 0,
-    # c.zip 1, b.zip 2 (rewritten last). a and c were recorded at 0 and 2, so
-    # they are skipped; b was recorded at 1 < 2, so the version rule loads its
-    # current content again.
+    # A new checkpoint restarts batch ids at 0, so b.zip may come with a higher one
+    # than it committed with. Its members are skipped all the same.
     for k, name in enumerate(["a.zip", "c.zip", "b.zip"]):
         os.utime(f"{landing}/{name}", (1_700_000_000 + k, 1_700_000_000 + k))
     assert ingest(spark, landing, table.path, f"{workdir}/ck-new", max_files_per_trigger=1).status == "ok"
-    assert [o for o, _ in _orders(table)] == ["EDITED", "a0", "a1", "b1", "b2", "b2", "c1"]
+    assert [o for o, _ in _orders(table)] == ["a0", "a1", "b1", "b2", "c1"]
 
 
-def test_jobs_per_batch_do_not_grow_with_members(spark, workdir):
+def test_jobs_per_batch_do_not_grow_with_members(spark, deliver, workdir):
     from replaysafe.streaming.ingest import ArchiveIngest
 
     tracker = spark.sparkContext.statusTracker()
@@ -133,7 +132,7 @@ def test_jobs_per_batch_do_not_grow_with_members(spark, workdir):
         deliver(landing, "a.zip", members)
         deliver(landing, "b.zip", members)
         job = ArchiveIngest(spark, f"{workdir}/orders-{n}")
-        stream = read_landing(spark, landing, streaming=True).select("path", "archive", "content")
+        stream = read_landing(spark, landing, streaming=True).select("archive", "content")
         query = (
             stream.writeStream.foreachBatch(job.process_batch)
             .option("checkpointLocation", f"{workdir}/ck-{n}")

@@ -1,15 +1,12 @@
 import io
 import zipfile
 
-import pyarrow as pa
 import pytest
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
 
-from replaysafe.operators import archives
-from replaysafe.operators.archives import explode_archives, validate_member
-from replaysafe.operators.decode import explode_records
-from replaysafe.schemas import MEMBER_FIELDS
+from replaysafe.functions.columns import source_of
+from replaysafe.operators.archives import explode_archives
+from replaysafe.operators.decode import check, read_records
 
 
 @pytest.mark.parametrize(
@@ -37,13 +34,20 @@ from replaysafe.schemas import MEMBER_FIELDS
         ("a.json", b'[{"amount": 5}]', "bad_type", 0),
         ("a.json", b'[{"amount": "NaN"}]', "bad_type", 0),
         ("a.json", b'[{"amount": 1.0, "amount": 2}]', "bad_type", 0),
+        ("a.json", b"[{},]", "not_json", 0),
+        ("a.json", b"[{} {}]", "not_json", 0),
+        ("a.json", b"   ", "not_json", 0),
+        ("a.json", b"[{}, 12, true]", "bad_element", 0),
+        ("a.json", b"[{}, 12, tru]", "not_json", 0),
+        ("a.json", b"[{'a': 1}, \xff]", "not_utf8", 0),
+        ("a.json", b'[{"a": ' + b"[" * 1100 + b"]" * 1100 + b"}]", None, 1),
+        ("a.json", b'[{"a": ' + b"7" * 6000 + b"}]", None, 1),
+        ("a.json", '[{"customer": "\u96ea\U0001f642", "amount": -1.5E-7}, {}]'.encode(), None, 2),
     ],
 )
-def test_member_rules(name, payload, reason, n):
-    got_reason, got_n, text = validate_member(name, payload, ["amount"])
-    assert got_reason == reason
-    assert got_n == n
-    assert (text is None) == (reason is not None)
+@pytest.mark.parametrize("step", [1, 7, 1 << 20])
+def test_member_rules(name, payload, reason, n, step):
+    assert check(name, io.BytesIO(payload), ["amount"], step) == (reason, n)
 
 
 def _zip(entries):
@@ -87,28 +91,42 @@ def test_damaged_entry_is_one_bad_member(spark):
     blob = _zip([("1.json", b"[]"), ("2.json", b'[{"customer": "spoilt"}]'), ("3.json", b"[{}]")]).replace(b"spoilt", b"Spoilt")
     df = spark.createDataFrame([("/l/a.zip", "a.zip", blob)], "path string, archive string, content binary")
     rows = explode_archives(df, passthrough=("path",)).orderBy("entry_no").collect()
-    assert [(r["member"], r["error"], r["reason"], r["text"]) for r in rows] == [
-        ("1.json", None, None, "[]"), ("2.json", None, "not_json", None), ("3.json", None, None, "[{}]")]
-
-
-def test_large_archive_comes_in_several_batches(monkeypatch):
-    fields = T.StructType([T.StructField("path", T.StringType()), *MEMBER_FIELDS])
-    monkeypatch.setattr(archives, "FLUSH_BYTES", 1000)
-    blob = _zip([(f"{k}.json", b"[" + b" " * 600 + b"]") for k in range(7)])
-    batch = pa.RecordBatch.from_pydict({"path": ["/l/a.zip"], "content": [blob]})
-    out = list(archives._expand([batch], ["path"], True, True, [], to_arrow_schema(fields)))
-    assert [b.num_rows for b in out] == [2, 2, 2, 1]
-    assert [m for b in out for m in b.column("member").to_pylist()] == [f"{k}.json" for k in range(7)]
+    assert [(r["member"], r["error"], r["reason"], r["n_records"]) for r in rows] == [
+        ("1.json", None, None, 0), ("2.json", None, "not_json", 0), ("3.json", None, None, 1)]
 
 
 def test_lineage_tag_keeps_names_exactly(spark):
-    from replaysafe.operators.decode import with_source
-
     df = spark.createDataFrame([("batch 01.zip", "10.json"), ("B.zip", " x/y.json")], "archive string, member string")
-    assert [r["source"] for r in with_source(df).collect()] == ["batch 01.zip/10.json", "B.zip/ x/y.json"]
+    found = df.select(source_of(F.col("archive"), F.col("member"))).collect()
+    assert [r[0] for r in found] == ["batch 01.zip/10.json", "B.zip/ x/y.json"]
+
+
+def records(spark, *members):
+    """All records of one archive with these members, as the two passes find them."""
+    blob = _zip([(f"{k}.json", m) for k, m in enumerate(members)])
+    df = spark.createDataFrame([("a.zip", blob)], "archive string, content binary")
+    good = explode_archives(df, ("archive",)).where("good")
+    return [tuple(r) for r in read_records(df, good, ["archive"], ["member"]).orderBy("member", "order_id").collect()]
 
 
 def test_numbers_in_text_fields_keep_their_spelling(spark):
-    text = '[{"order_id": 1.10, "customer" : -1e3, "amount": 2.50}, {"order_id": "7", "customer": "\\"customer\\": 1.10", "amount": 1e1}]'
-    rows = explode_records(spark.createDataFrame([(text,)], "text string"), []).collect()
-    assert [tuple(r) for r in rows] == [("1.10", "-1e3", 2.5), ("7", '"customer": 1.10', 10.0)]
+    text = '''[{"order_id": 1.10, "customer" : -1e3, "amount": 2.50},
+        {"order_id": "7", "customer": "\\"customer\\": 1.10", "amount": 1e1},
+        {"order_id": "8", "customer": {"order_id": 1.10, "é": [true, null, "x"]}, "amount": NaN}]'''
+    first, second, third = records(spark, text)
+    assert first == ("0.json", "1.10", "-1e3", 2.5) and second == ("0.json", "7", '"customer": 1.10', 10.0)
+    assert third[2] == '{"order_id":1.10,"é":[true,null,"x"]}' and third[3] != third[3]
+
+
+def test_good_members_lose_no_records(spark):
+    deep = '[{"order_id": "deep", "x": ' + "[" * 1100 + "]" * 1100 + "}]"
+    long = '[{"order_id": "long", "amount": 0.' + "3" * 1100 + '}, {"order_id": ' + "9" * 1100 + "}]"
+    assert records(spark, deep, "[]", "[null]", long) == [
+        ("0.json", "deep", None, None), ("3.json", "9" * 1100, None, None), ("3.json", "long", None, 1 / 3)]
+
+
+def test_a_different_number_of_records_stops_the_read(spark):
+    df = spark.createDataFrame([("a.zip", _zip([("1.json", "[{}, {}]")]))], "archive string, content binary")
+    chosen = spark.createDataFrame([("a.zip", "1.json", 3)], "archive string, member string, n_records long")
+    with pytest.raises(Exception, match="2 records, 3 were counted"):
+        read_records(df, chosen, ["archive"]).collect()
