@@ -29,8 +29,9 @@ from replaysafe.llm.statistics import COUNTS, count_texts
 from replaysafe.operators.joins import join_small
 from replaysafe.storage import persist
 
-#: Least standard deviation of each transformed statistic.
-SPREAD = {"length": 0.035, "symbols": 0.03, "lines": 0.08, "repeats": 0.15}
+#: Least standard deviation of each transformed statistic, small enough for each to
+#: reject a text alone within what the plain rules let pass.
+SPREAD = {"length": 0.035, "symbols": 0.03, "lines": 0.08, "repeats": 0.07}
 CENTRAL = 0.75
 STEPS = 4
 #: Chance that a document of the estimated distribution is rejected.

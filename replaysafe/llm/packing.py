@@ -84,17 +84,18 @@ def mixed_order(sizes: DataFrame, shares: dict[str, float] | None = None, window
     """Give each row of ``sizes`` (row_id, doc_id, source, n_tokens) its
     ``position`` in the stream of all tokens.
 
-    ``shares`` are target proportions by source; a source not named gets its
-    part of all tokens, as every source does without ``shares``. A queue that
+    ``shares`` are target proportions by source; sources not named divide what is
+    left of 1 by their tokens, as all sources do without ``shares``. A queue that
     runs empty leaves its room to the others.
     """
     queued = running_total(sizes, ["source", "doc_id", "row_id"], "n_tokens", "_queued")
     sources = persist(
         queued.groupBy("source").agg(F.sum("n_tokens").alias("_tokens"), F.min("_queued").alias("_first")), sizes.sparkSession, "sources"
     )
-    total = sources.agg(F.sum("_tokens")).first()[0] or 1
-    share = F.col("_tokens") / F.lit(total)
-    for name, part in (shares or {}).items():
+    shares = shares or {}
+    total = sources.where(~F.col("source").isin(list(shares))).agg(F.sum("_tokens")).first()[0] or 1
+    share = F.col("_tokens") / F.lit(total) * max(0.0, 1 - sum(shares.values()))
+    for name, part in shares.items():
         share = F.when(F.col("source") == name, F.lit(float(part))).otherwise(share)
     quantum = F.greatest(share * F.lit(window), F.lit(1e-9))
     sources = sources.select("source", "_first", quantum.alias("_quantum"))

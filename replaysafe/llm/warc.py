@@ -49,8 +49,14 @@ def _record(kind: str, page_id: int | None, url: str | None, date: str, digest:
     if kind == "revisit":
         fields += [("WARC-Profile", REVISIT_PROFILE), ("WARC-Refers-To", f"<{RECORD_ID}{original}>")]
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields) + "\r\n"
-    pack = zlib.compressobj(6, zlib.DEFLATED, GZIP_BITS)
-    return pack.compress(head.encode() + block + b"\r\n\r\n") + pack.flush()
+    for strategy in (zlib.Z_DEFAULT_STRATEGY, zlib.Z_FIXED):
+        pack = zlib.compressobj(6, zlib.DEFLATED, GZIP_BITS, strategy=strategy)
+        record = pack.compress(head.encode() + block + b"\r\n\r\n") + pack.flush()
+        # A payload that is compressed itself may be stored as it is. If it holds an archive, a
+        # reader that starts inside would find its records; fixed codes leave no byte in place.
+        if record.find(GZIP_MAGIC, 1) < 0:
+            break
+    return record
 
 
 def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 1000) -> DataFrame:
@@ -160,7 +166,8 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
     for responses), payload_bytes, payload_digest (SHA-1, lower-case hex) and
     payload (null for revisits, whose other payload columns tell of the full
     payload). Other record types are passed over; a member that cannot be
-    decompressed is skipped.
+    decompressed is skipped. In files of other writers a record that stores a whole
+    archive uncompressed can have its inner records read too.
     """
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("path", "length")
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long")))

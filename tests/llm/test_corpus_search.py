@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from replaysafe.llm import alignment, passages, search
+from replaysafe.llm import alignment, packing, passages, search
 
 RNG = random.Random(5)
 # Made-up texts: few words, so that runs repeat; odd spacing, letters and marks.
@@ -145,3 +145,13 @@ def test_tokens_aligned(spark, files, index):
 
 def test_nothing_to_align(spark, files):
     assert alignment.align(spark.createDataFrame([], "doc_id long, text string"), *files).count() == 0
+
+
+def test_packing_meets_the_given_shares(spark):
+    """Three sources of very different size; while all have documents, half of the
+    tokens come from the smallest."""
+    rows = [(k, k, source, 10) for source, first, n in (("a", 0, 400), ("b", 1000, 3000), ("c", 9000, 600)) for k in range(first, first + n)]
+    sizes = spark.createDataFrame(rows, "row_id long, doc_id long, source string, n_tokens long")
+    order = packing.mixed_order(sizes, {"a": 0.5}, window=1000)
+    early = Counter(r.source for r in order.join(sizes, "row_id").where("position < 6000").collect())
+    assert abs(early["a"] / 600 - 0.5) < 0.02 and abs(early["b"] / early["c"] - 5) < 0.5

@@ -29,6 +29,15 @@ def test_any_ranges_read_each_record_once():
         assert [m for k in range(0, len(raw), size) for m in warc.members(io.BytesIO(raw), k, k + size)] == whole
 
 
+def test_an_archive_within_an_archive_is_one_payload():
+    page = lambda k, payload: warc._record("response", k, "u", "d", "00" * 20, payload, None)
+    inner = b"".join(page(k, hashlib.sha256(bytes([k])).digest() * 40) for k in range(3))
+    raw = page(7, b"before") + page(8, inner) + page(9, b"after")
+    for size in (50, 100, len(raw)):
+        found = [warc.parse(m)[0]["warc-record-id"] for k in range(0, len(raw), size) for _, m in warc.members(io.BytesIO(raw), k, k + size)]
+        assert found == [f"<urn:x-page:{k}>" for k in (7, 8, 9)]
+
+
 def test_no_pages(spark):
     folder = new_work_dir(spark, "test")
     assert warc.write_archives(spark.createDataFrame([], PAGES), folder).count() == 0
