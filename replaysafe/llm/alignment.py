@@ -61,7 +61,7 @@ class BytePieces:
         self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(self.encoding.encode_ordinary(f" {t}"), np.uint32) for t in texts]
+        return [self.encoding.encode_to_numpy(f" {t}", disallowed_special=()) for t in texts]
 
 
 class SpacedPieces:
@@ -116,7 +116,7 @@ def encode_both(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = [_encoder(kind, content) for kind, content in zip((BytePieces, SpacedPieces), files.value)]
         pieces = [pa.array(x.pieces, pa.large_binary()) for x in both]
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             texts = batch.column("text").to_pylist()
             some = [k for k, t in enumerate(texts) if t]
             given = [texts[k] for k in some]
