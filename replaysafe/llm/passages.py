@@ -18,6 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,55 +131,71 @@ def _by_text(hashes: np.ndarray, ids: np.ndarray, marks: np.ndarray) -> pa.Recor
 
 def repeated_windows(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     """For each text of ``docs`` (id, mark, text) the hashes of its windows that a
-    text with a smaller id holds: id, mark, hashes; several rows for some texts."""
-    # Rows for a bucket name their texts and how many windows each has there. Rows without
-    # a count are answers already; they are dealt out by text and pass through.
-    asked = "bucket int, id binary, mark binary, n binary, hashes binary"
-    names = ["bucket", "id", "mark", "n", "hashes"]
+    text with a smaller id holds: id, mark, hashes.
+
+    A batch of texts sends each bucket one row: the batch's number, its texts, how many
+    windows each has there, and their hashes. Back comes the same row with the repeated
+    windows only. What a batch knows by itself is sent as such a row too, marked as
+    ``known``. So rows grow with batches and not with texts times buckets.
+    """
+    names = ["bucket", "known", "batch", "id", "mark", "n", "hashes"]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for batch in slices(batches, "text", STEP_BYTES):
+            number += 1
             hashes, first = window_hashes(batch.column("text"), size)
             ids, marks = (batch.column(c).to_numpy() for c in ("id", "mark"))
             text = np.repeat(np.arange(len(ids), dtype=np.int32), np.diff(first))
             known = earlier_elsewhere(hashes, ids[text])
-            answers = _by_text(hashes[known], ids[text[known]], marks[text[known]])
-            if answers.num_rows:
-                own, mark = (answers.column(c).to_numpy() for c in ("id", "mark"))
-                each = np.arange(1, len(own) + 1)
-                mixed = (mark.astype(np.uint64) ^ own.view(np.uint64) * np.uint64(_BASE)) >> np.uint64(20)  # copies lie apart
-                to = (mixed % np.uint64(buckets)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(to), _grouped(own, each), _grouped(mark, each), pa.nulls(len(own), pa.binary()), answers.column("hashes")], names=names
-                )
-            hashes, text = hashes[~known], text[~known]
-            to = (hashes >> np.uint64(32)).astype(np.int64) * buckets >> 32
-            order = np.argsort(to.astype(np.uint16) if buckets < 1 << 16 else to, kind="stable")
-            to, hashes, text = to[order], hashes[order], text[order]
-            new = np.concatenate([[True], to[1:] != to[:-1]])[: len(to)]
-            runs = np.flatnonzero(new | np.concatenate([[True], text[1:] != text[:-1]])[: len(to)])
-            starts = np.flatnonzero(new)
-            ends, run_ends = np.append(starts[1:], len(to)), np.searchsorted(runs, np.append(starts[1:], len(to)))
-            if len(starts):
-                counts = np.diff(np.append(runs, len(to))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(to[starts].astype(np.int32)), _grouped(ids[text[runs]], run_ends), _grouped(marks[text[runs]], run_ends),
-                     _grouped(counts, run_ends), _grouped(short(hashes), ends)], names=names,
-                )
+            for own in (True, False):
+                mine, of = hashes[known == own], text[known == own]
+                if own:
+                    to = np.full(len(mine), number % buckets)
+                else:
+                    to = (mine >> np.uint64(32)).astype(np.int64) * buckets >> 32
+                    order = np.argsort(to, kind="stable")
+                    to, mine, of = to[order], mine[order], of[order]
+                if len(to):
+                    yield pa.RecordBatch.from_arrays(_packed(to, of, ids, marks, mine, own, number), names=names)
 
     def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
-        asks = rows.filter(rows["n"].is_valid())
+        rows = rows.select(names[2:] + ["known"]).combine_chunks()
+        asks, known = rows.filter(pc.invert(rows["known"])), rows.filter(rows["known"])
         read = lambda c, kind: np.frombuffer(b"".join(asks[c].to_pylist()), kind)
         n, hashes = read("n", np.int32), from_short(b"".join(asks["hashes"].to_pylist()))
-        ids, marks = np.repeat(read("id", np.int64), n), np.repeat(read("mark", np.int32), n)
-        found = earlier_elsewhere(hashes, ids)
-        answers = rows.filter(rows["n"].is_null())
-        one = lambda c, kind: pa.array(np.frombuffer(b"".join(answers[c].to_pylist()), kind))
-        passed = pa.table([one("id", np.int64), one("mark", np.int32), answers["hashes"]], names=["id", "mark", "hashes"])
-        return pa.concat_tables([pa.Table.from_batches([_by_text(hashes[found], ids[found], marks[found])]), passed])
-
-    return docs.mapInArrow(ask, asked).groupBy("bucket").applyInArrow(compare, "id long, mark int, hashes binary")
+        ids, marks, text = read("id", np.int64), read("mark", np.int32), np.repeat(np.arange(len(n)), n)
+        found = earlier_elsewhere(hashes, ids[text])
+        row = np.repeat(np.arange(len(asks)), [len(x) // 4 for x in asks["n"].to_pylist()])[text[found]]
+        columns = _packed(row, text[found], ids, marks, hashes[found], False, 0)
+        number = asks["batch"].to_numpy()[columns[0].to_numpy()]
+        answers = pa.table([pa.array(number), *columns[3:]], names=names[2:])
+        return pa.concat_tables([answers, known.select(names[2:])])
+
+    def gather(rows: pa.Table) -> pa.Table:
+        read = lambda c, kind: np.frombuffer(b"".join(rows[c].to_pylist()), kind)
+        n = read("n", np.int32)
+        hashes = from_short(b"".join(rows["hashes"].to_pylist()))
+        return pa.Table.from_batches([_by_text(hashes, np.repeat(read("id", np.int64), n), np.repeat(read("mark", np.int32), n))])
+
+    packed = "batch long, id binary, mark binary, n binary, hashes binary"
+    answers = docs.mapInArrow(ask, f"bucket long, known boolean, {packed}").groupBy("bucket").applyInArrow(compare, packed)
+    return answers.groupBy("batch").applyInArrow(gather, "id long, mark int, hashes binary")
+
+
+def _packed(to: np.ndarray, text: np.ndarray, ids: np.ndarray, marks: np.ndarray, hashes: np.ndarray, known: bool, number: int) -> list[pa.Array]:
+    """A row for each run of equal values in ``to``; within it, texts come in runs."""
+    first = np.ones(len(to), bool)
+    first[1:] = to[1:] != to[:-1]
+    run = first.copy()
+    run[1:] |= text[1:] != text[:-1]
+    starts, runs = np.flatnonzero(first), np.flatnonzero(run)
+    ends = np.append(starts[1:], len(to)) if len(starts) else starts
+    run_ends, counts = np.searchsorted(runs, ends), np.diff(np.append(runs, len(to))).astype(np.int32)
+    return [
+        pa.array(to[starts].astype(np.int64)), pa.array(np.full(len(starts), known)), pa.array(np.full(len(starts), number, np.int64)),
+        _grouped(ids[text[runs]], run_ends), _grouped(marks[text[runs]], run_ends), _grouped(counts[: len(runs)], run_ends), _grouped(short(hashes), ends),
+    ]
 
 
 def runs_to_remove(repeated: np.ndarray, size: int) -> list[tuple[int, int]]:
