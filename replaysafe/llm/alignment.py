@@ -98,6 +98,11 @@ def _encoder(kind: type, content: bytes):
     return kept[kind.__name__][1]
 
 
+def _kind(vocabulary: int) -> str:
+    """How ids are stored: two bytes are enough for most vocabularies."""
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
+
+
 def _whole(ids: list[np.ndarray], pieces: pa.Array, texts: list[str]) -> list[bool]:
     """Whether each text's tokens, joined, are the text with a blank before it."""
     joined = pieces.take(pa.array(np.concatenate([*ids, np.zeros(0, np.uint32)])))
@@ -108,7 +113,7 @@ def _whole(ids: list[np.ndarray], pieces: pa.Array, texts: list[str]) -> list[bo
 
 def encode_both(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """``docs`` with its ``text`` replaced by ``a`` and ``b``, its ids in both
-    vocabularies (little-endian unsigned 32-bit); none for a null or empty text,
+    vocabularies (little-endian, see ``_kind``); none for a null or empty text,
     or where either tokenizer doesn't give the text's bytes back."""
     read = lambda path: open(path, "rb").read()
     files = docs.sparkSession.sparkContext.broadcast((read(byte_file), read(piece_file)))
@@ -123,10 +128,11 @@ def encode_both(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
             ids = [x.encode(given) if given else [] for x in both]
             exact = [all(w) for w in zip(*(_whole(i, p, given) for i, p in zip(ids, pieces)))]
             columns = []
-            for found in ids:
+            for found, pieces_of in zip(ids, both):
+                kind = _kind(len(pieces_of.pieces))
                 column = [b""] * len(texts)
                 for k, x, ok in zip(some, found, exact):
-                    column[k] = x.tobytes() if ok else b""
+                    column[k] = x.astype(kind).tobytes() if ok else b""
                 columns.append(pa.array(column, pa.binary()))
             kept = [n for n in batch.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *columns], names=[*kept, "a", "b"])
@@ -148,11 +154,11 @@ class Aligned:
 
     @classmethod
     def of(cls, a: pa.Array, b: pa.Array, sizes_a: np.ndarray, sizes_b: np.ndarray) -> Aligned:
-        def read(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        def read(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
             each = column.to_pylist()
-            return np.frombuffer(b"".join(each), np.uint32).astype(np.int64), np.cumsum([0, *(len(x) // 4 for x in each)])
+            return np.frombuffer(b"".join(each), kind).astype(np.int64), np.cumsum([0, *(len(x) // kind.itemsize for x in each)])
 
-        (a, first_a), (b, first_b) = read(a), read(b)
+        (a, first_a), (b, first_b) = (read(x, np.dtype(_kind(len(s)))) for x, s in ((a, sizes_a), (b, sizes_b)))
         return cls(a, b, first_a, first_b, np.cumsum(sizes_a[a]), np.cumsum(sizes_b[b]))
 
     def __post_init__(self):
@@ -233,7 +239,7 @@ def count_pairs(tokens: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> Data
             cut = lambda x: pa.array([y.tobytes() for y in np.split(x[order], starts[1:])][: len(found)], pa.binary())
             return pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), part)), cut(pairs), cut(counts)], names=["shard", "part", "pairs", "counts"])
 
-        for batch in slices(batches, "a", 2 << 20):
+        for batch in slices(batches, "a", 1 << 20):
             a, b, _ = Aligned.of(batch.column("a"), batch.column("b"), *shared.value).links()
             pairs, counts = np.unique(a * width + b, return_counts=True)
             held[0].append(pairs)
@@ -354,7 +360,7 @@ def _look_up(shared, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         block, best, sizes = shared.value
         index, (size_a, width) = PairCounts(block), map(len, sizes)
         names = pa.array([f"{k}{end}" for ends, size in ((",|", size_a), (",;", width)) for k in range(size) for end in ends], pa.large_string()) if last else None
-        for batch in slices(batches, "a", 2 << 20):
+        for batch in slices(batches, "a", 1 << 20):
             texts = Aligned.of(batch.column("a"), batch.column("b"), *sizes)
             a, b, first = texts.links()
             n = index.look_up(a * width + b)
