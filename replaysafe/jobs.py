@@ -76,6 +76,13 @@ def member_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read(default_schema=bad.schema)
 
 
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON fields and value types that arrive, declared or not, and since when."""
+    from replaysafe.operators.drift import field_types
+
+    return field_types(archive_deliveries(read_delivery_log(spark, f"{tables_dir.rstrip('/')}/landing_files.parquet")))
+
+
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paths delivered more than once, with distinct contents and completion."""
     return delivery_history(spark, tables_dir).redeliveries()
@@ -161,6 +168,15 @@ def skipped_new_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log.skipped_new_data(_final(group, ORDER_BODY))
 
 
+def recover_skipped_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the rows of skipped calls that their target lacks; the targets after it."""
+    from replaysafe.plans.recovery import recover
+
+    log, group = _replayed_targets(spark, tables_dir, "versioned")
+    recover(log, group, _final(group, ORDER_BODY))
+    return _final(group, ORDER_BODY).select("target", "order_id", "customer", "amount")
+
+
 def target_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and latest version per target; -1 for one never written."""
     _, group = _replayed_targets(spark, tables_dir, "versioned")
@@ -327,11 +343,11 @@ def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read(default_schema=_ORDERS_SCHEMA)
 
 
-def _folder_stream(spark: SparkSession, tables_dir: str):
+def _folder_stream(spark: SparkSession, tables_dir: str, work: str | None = None):
     from replaysafe.streaming.drops import ingest_drops
     from replaysafe.streaming.ingest import ArchiveIngest
 
-    work = new_work_dir(spark, "folder-stream")
+    work = work or new_work_dir(spark, "folder-stream")
     ingest = ArchiveIngest(spark, f"{work}/orders")
     runs = ingest_drops(ingest, table(spark, tables_dir, "landing_drops"), f"{work}/landing", f"{work}/checkpoint")
     return ingest, runs
@@ -361,6 +377,33 @@ def ingest_member_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.member_outcomes()
 
 
+def landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the table that stream leaves with the archives then in its folder."""
+    from replaysafe.operators.reconcile import reconcile
+    from replaysafe.sources.landing import read_landing
+
+    work = new_work_dir(spark, "folder-stream")
+    ingest, _ = _folder_stream(spark, tables_dir, work)
+    return reconcile(ingest.table.read(default_schema=_ORDERS_SCHEMA), read_landing(spark, f"{work}/landing"))
+
+
+def duplicate_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill a table from the same folder without transaction ids, and audit it for
+    duplicates after every run, at the cost of the new rows."""
+    from replaysafe.streaming.drops import ingest_drops
+    from replaysafe.streaming.ingest import ArchiveIngest
+    from replaysafe.streaming.watch import DuplicateWatch
+
+    work = new_work_dir(spark, "watched-stream")
+    ingest = ArchiveIngest(spark, f"{work}/orders", exactly_once=False, each_entry=False)
+    watch = DuplicateWatch(ingest.table, f"{work}/audit")
+    runs: list[tuple[int, int]] = []
+    drops = table(spark, tables_dir, "landing_drops")
+    ingest_drops(ingest, drops, f"{work}/landing", f"{work}/checkpoint", lambda run_no: runs.append((run_no, watch.update())))
+    audited = spark.createDataFrame(runs, "run_no long, table_version long").join(watch.history(), "table_version", "left")
+    return audited.select("run_no", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_rows", "n_groups", "n_extra")])
+
+
 def event_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream events into one table per event type; the rows of all tables."""
     from replaysafe.streaming.fanout import Fanout
@@ -445,6 +488,19 @@ def _copy(spark: SparkSession, tables_dir: str, checkpoints: int, runs_per_check
     return LedgerTable(spark, f"{work}/copy").read(default_schema=schema)
 
 
+def customer_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the orders table into stored totals per customer."""
+    from replaysafe.streaming.totals import RunningTotals
+
+    work = new_work_dir(spark, "customer-totals")
+    totals = RunningTotals(spark, f"{work}/totals", ["customer"])
+    stream = spark.readStream.schema(ORDERS_SCHEMA_DDL).parquet(f"{tables_dir}/ingested_orders.parque[t]")
+    result = totals.run(stream, f"{work}/checkpoint")
+    if not result.ok:
+        raise RuntimeError(f"totals failed: {result.error}")
+    return totals.read("customer string")
+
+
 def table_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the orders table into a copy, twice on one checkpoint: the
     second run adds nothing."""

@@ -156,7 +156,12 @@ def check(name: str, stream, float_fields: Sequence[str], step: int = STEP) -> t
 
 def json_text(value) -> str | None:
     """A value of a text field: text as it is, anything else as JSON."""
-    return value if value is None or type(value) is str else _json(value)
+    return value if value is None else storable(value if type(value) is str else _json(value))
+
+
+def storable(text: str) -> str:
+    """``text`` as UTF-8 can hold it: an escape of half a surrogate pair becomes '?'."""
+    return text if text.isascii() else text.encode("utf-8", "replace").decode("utf-8")
 
 
 def _json(value) -> str:

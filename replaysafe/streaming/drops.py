@@ -7,6 +7,8 @@ new archives once that went through.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +23,17 @@ def land(drops: DataFrame, time, folder: str) -> None:
     write_files(files.withColumnRenamed("file_name", "name"), folder).count()
 
 
-def ingest_drops(ingest: ArchiveIngest, drops: DataFrame, folder: str, checkpoint: str) -> int:
+def ingest_drops(
+    ingest: ArchiveIngest, drops: DataFrame, folder: str, checkpoint: str, after_run: Callable[[int], None] | None = None
+) -> int:
     """Land each drop of ``drops`` (file_id, dropped_at, file_name, content) in time
     order and run ``ingest`` after it. Failed runs are reported by the ingest's
-    outcomes. Returns the number of runs, which are numbered from 1."""
+    outcomes. ``after_run`` is called with the number of each run that ended, failed or
+    not. Returns the number of runs, which are numbered from 1."""
     times = [r[0] for r in drops.select("dropped_at").distinct().orderBy("dropped_at").collect()]  # one a day at most
     for run_no, time in enumerate(times, 1):
         land(drops, time, folder)
         ingest.run(folder, checkpoint, run_no=run_no)
+        if after_run:
+            after_run(run_no)
     return len(times)

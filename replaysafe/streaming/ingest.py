@@ -76,13 +76,17 @@ class ArchiveIngest:
         app_prefix: str = "zip-ingest",
         record_schema: T.StructType = ORDER_SCHEMA,
         on_stage: Callable[[str, int], None] | None = None,
+        each_entry: bool = True,
     ):
+        """Without ``exactly_once``, a name that an archive holds several times is
+        written once for ``each_entry``, or else once."""
         self.spark = spark
         self.table = LedgerTable(spark, table_path)
         self.exactly_once = exactly_once
         self.app_prefix = app_prefix
         self.record_schema = record_schema
         self.on_stage = on_stage
+        self.each_entry = each_entry
         self.run_no = 1
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -102,9 +106,11 @@ class ArchiveIngest:
             reached = reached.withColumn("source", source_of(F.col("archive"), F.col("member")))
             reached = reached.withColumn("app_id", F.concat(F.lit(self.app_prefix + "/"), F.col("source")))
             status = F.lit("appended")
-            if self.exactly_once:  # a plain writer writes a repeated name once per entry
+            if self.exactly_once or not self.each_entry:
+                reached = reached.where("is_last")
+            if self.exactly_once:
                 known = self.table.marks().select("app_id", F.lit(True).alias("_known"))
-                reached = reached.where("is_last").join(known, "app_id", "left")
+                reached = reached.join(known, "app_id", "left")
                 status = F.when(F.col("_known"), "skipped").otherwise(status)
             reached = reached.select("archive", "member", "source", "app_id", "n_records", status.alias("status"))
             reached = scratch.persist(reached, f"batch-{batch_id}-reached")

@@ -84,7 +84,7 @@ def ingest(deliveries, exactly_once=True):
     return table
 
 
-def folder_stream(files):
+def folder_stream(files, exactly_once=True):
     """Files (id, time, name, content) drop by drop, one run after each: the table's
     rows, the tries (run, batch, status, committed, failed at) and what became of
     each member (run, batch, source, status, rows)."""
@@ -103,7 +103,7 @@ def folder_stream(files):
                 if reason:
                     return new, source
                 if recs:
-                    again = source in committed
+                    again = exactly_once and source in committed
                     outcomes.append((run, number, source, "skipped" if again else "appended", 0 if again else len(recs)))
                     new += not again
                     table.extend([] if again else [as_row(source, r) for r in recs])

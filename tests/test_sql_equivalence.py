@@ -8,10 +8,10 @@ import pytest
 
 from replaysafe import jobs
 from replaysafe.operators import audits
-from replaysafe.plans import calls
+from replaysafe.plans import calls, recovery
 from replaysafe.sinks import archives
 from replaysafe.sources import commit_log, landing
-from replaysafe.streaming import copy
+from replaysafe.streaming import copy, totals
 from tests.conftest import data
 
 CASES = [
@@ -27,6 +27,8 @@ CASES = [
     ("target_status", calls.TARGET_STATUS_SQL, ["write_requests", "request_rows"]),
     ("target_history", calls.TARGET_HISTORY_SQL, ["write_requests", "request_rows"]),
     ("skipped_new_data", calls.SKIPPED_NEW_DATA_SQL, ["write_requests", "request_rows"]),
+    ("recover_skipped_rows", recovery.RECOVERED_TARGETS_SQL, ["write_requests", "request_rows"]),
+    ("customer_totals_stream", totals.CUSTOMER_TOTALS_SQL, ["ingested_orders"]),
     ("keyed_write_outcomes", calls.KEYED_WRITE_OUTCOMES_SQL, ["write_requests", "request_rows"]),
     ("keyed_append", calls.KEYED_APPEND_SQL, ["write_requests", "request_rows"]),
     ("commit_log_scan", commit_log.COMMIT_LOG_SCAN_SQL, ["commit_log"]),
