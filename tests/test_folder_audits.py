@@ -15,19 +15,28 @@ from tests import brute
 from tests.conftest import data
 
 
-def drops(spark, sf):
-    found = spark.read.parquet(f"{data(sf)}/landing_drops.parquet").collect()
-    return [(r.file_id, r.dropped_at, r.file_name, bytes(r.content)) for r in found]
-
-
-def test_duplicates_are_watched_run_by_run(spark):
-    files = drops(spark, "sf0.001")
+@pytest.fixture()
+def outage(spark, workdir):
+    """A folder of tables with the drops around the first outage, and their files."""
+    drops = spark.read.parquet(f"{data('sf0.001')}/landing_drops.parquet")
+    files = [(r.file_id, r.dropped_at, r.file_name, bytes(r.content)) for r in drops.collect()]
+    times = sorted({f[1] for f in files})
+    _, runs, _ = brute.folder_stream(files)
+    failed = min(r[0] for r in runs if r[3] and r[2] == "failed")
+    chosen = times[max(failed - 2, 0) : failed + 4]
+    drops.where(drops.dropped_at.isin(chosen)).write.parquet(f"{workdir}/landing_drops.parquet")
+    return workdir, [f for f in files if f[1] in chosen]
+
+
+def test_duplicates_are_watched_run_by_run(spark, outage):
+    folder, files = outage
     expected = []
     for run_no, time in enumerate(sorted({f[1] for f in files}), 1):
         table, _, _ = brute.folder_stream([f for f in files if f[1] <= time], exactly_once=False)
         repeated = [n for n in Counter(table).values() if n > 1]
         expected.append((run_no, len(table), len(repeated), sum(repeated) - len(repeated)))
-    assert sorted(map(tuple, jobs.duplicate_watch(spark, data("sf0.001")).collect())) == expected
+    assert expected[-1][3] > expected[0][3]  # a replay wrote members again
+    assert sorted(map(tuple, jobs.duplicate_watch(spark, folder).collect())) == expected
 
 
 def test_watch_equals_full_audit_also_after_a_replacement(spark, workdir):
@@ -68,8 +77,8 @@ def test_totals_survive_crashes_and_merges(spark, workdir):
     assert totals.table.ledger().where("replaces").count() >= 1
 
 
-def test_reconciliation(spark):
-    files = drops(spark, "sf0.001")
+def test_reconciliation(spark, outage):
+    tables, files = outage
     table, _, _ = brute.folder_stream(files)
     loaded, landed, expected = defaultdict(Counter), {}, set()
     for row in table:
@@ -90,7 +99,7 @@ def test_reconciliation(spark):
         records = Counter(brute.as_row(source, r) for r in landed[source][1])
         status = "equal" if records == held else "changed" if held else "missing"
         expected.add((source, status, held.total(), records.total()))
-    got = [tuple(r) for r in jobs.landing_reconciliation(spark, data("sf0.001")).collect()]
+    got = [tuple(r) for r in jobs.landing_reconciliation(spark, tables).collect()]
     assert len(got) == len(expected) and set(got) == expected
 
 
