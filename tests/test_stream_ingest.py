@@ -143,3 +143,24 @@ def test_jobs_per_batch_do_not_grow_with_members(spark, deliver, workdir):
         counts.append(len(tracker.getJobIdsForGroup(str(query.runId))))
         assert LedgerTable(spark, f"{workdir}/orders-{n}").read().count() == 2 * n
     assert counts[0] == counts[1]
+
+
+def test_stream_keeps_track_of_few_files(spark, deliver, workdir):
+    """Many archives arrive as few files of notes; an empty one counts once it is filled,
+    and one that was replaced after it arrived is not taken again."""
+    from replaysafe.streaming.ingest import ArchiveIngest
+
+    landing, files = f"{workdir}/landing", []
+    job = ArchiveIngest(spark, f"{workdir}/orders")
+    body = job.process_batch
+    job.process_batch = lambda batch, n: (files.append(len(batch.inputFiles())), body(batch, n))
+    deliver(landing, "00 é%20.zip", {"a.json": sold(0.5)})
+    for i in range(1, 40):
+        os.link(f"{landing}/00 é%20.zip", f"{landing}/{i:02d} é%20.zip")
+    open(f"{landing}/late.zip", "w").close()
+    assert job.run(landing, f"{workdir}/ck").ok and job.table.read().count() == 40
+    assert len(files) == 1 and files[0] < 10
+    deliver(landing, "late.zip", {"a.json": sold(99.5)})
+    deliver(landing, "10 é%20.zip", {"b.json": sold(98.5)})
+    assert job.run(landing, f"{workdir}/ck").ok and job.table.read().count() == 41
+    assert job.run(landing, f"{workdir}/ck").ok and len(files) == 2
