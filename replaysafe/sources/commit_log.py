@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replaysafe.sources.files import list_files, matching, with_content
+from replaysafe.sources.landing import base_name
+
 COMMIT_FILE = r"^[0-9]{20}\.json$"
 
 # The same parse in SQL: one row per line of a commit file, copies once.
@@ -103,10 +106,10 @@ def read_log_folders(spark: SparkSession, table_paths: list[str]) -> DataFrame:
     ``_delta_log`` folders are read, not the Parquet checkpoints beside them. A
     ``_last_checkpoint`` pointer is not among the lines; exported listings carry it.
     """
-    files = spark.read.text(
-        [f"{p.rstrip('/')}/_delta_log" for p in table_paths], wholetext=True, pathGlobFilter="*.json"
-    )
-    files = files.select(F.col("_metadata.file_path").alias("log_file"), F.col("value"))
+    folders = [f for p in table_paths for f in matching(spark, f"{p.rstrip('/')}/_delta_log")]
+    name = base_name(F.col("path"))
+    files = list_files(spark, folders).where(name.endswith(".json") & ~name.startswith("_") & ~name.startswith("."))
+    files = with_content(files.select("path")).select(F.col("path").alias("log_file"), F.col("content").cast("string").alias("value"))
     # A file that ends with a newline has no line after it.
     body = F.regexp_replace("value", "\n$", "")
     lines = files.select("log_file", F.posexplode(F.split(body, "\n")).alias("i", "line"))

@@ -39,6 +39,7 @@ def _write_log(root):
 def test_log_folder_round_trip(spark, workdir):
     table = _write_log(workdir)
     lines = read_log_folders(spark, [table])
+    assert not lines.inputFiles()  # tasks list the commit files, of which there may be millions
     parsed = parse_log_lines(lines)
     hist = [(r["version"], r["app_id"], r["txn_version"]) for r in txn_history(parsed).collect()]
     assert hist == [(0, "batch-demo", 1), (2, "batch-demo", 2), (2, "q", 0)]
