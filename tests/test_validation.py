@@ -130,3 +130,24 @@ def test_a_different_number_of_records_stops_the_read(spark):
     chosen = spark.createDataFrame([("a.zip", "1.json", 3)], "archive string, member string, n_records long")
     with pytest.raises(Exception, match="2 records, 3 were counted"):
         read_records(df, chosen, ["archive"]).collect()
+
+
+def test_large_archive_is_read_in_place():
+    """An archive of 8 MB, with made-up content, is opened without a second copy of it."""
+    import os
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from replaysafe.operators.zips import open_archive
+
+    out, noise = io.BytesIO(), os.urandom(8 << 20)
+    with zipfile.ZipFile(out, "w") as z:
+        z.writestr("noise.bin", noise)
+    blob = pa.py_buffer(out.getvalue())
+    tracemalloc.start()
+    with open_archive(blob).open("noise.bin") as stream:
+        size = sum(len(step) for step in iter(lambda: stream.read(1 << 16), b""))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert size == len(noise) and peak < 2 << 20
