@@ -9,6 +9,7 @@ from __future__ import annotations
 import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -38,7 +39,7 @@ def count_fields(stream, declared: Sequence[str]) -> Counter:
     """Objects of one member per (field, type); empty if it is no array of objects."""
     found, objects = Counter(), 0
     try:
-        for element in decode.JsonText(stream).elements():
+        for element in chain.from_iterable(decode.JsonText(stream).elements()):
             if not isinstance(element, dict):
                 return Counter()
             objects += 1

@@ -17,9 +17,8 @@ def backfill(spark: SparkSession, deliveries: DataFrame, table_path: str, quaran
     """Load every good member of ``deliveries`` into the table at
     ``table_path`` and every bad one into ``quarantine_path``; one commit each."""
     history = DeliveryHistory(deliveries)
-    records = history.json_records().select("order_id", "customer", "amount", "source")
     table = LedgerTable(spark, table_path)
-    table.append(records)
+    table.append(history.good_records())
     quarantine = LedgerTable(spark, quarantine_path)
     quarantine.append(history.quarantine())
     return table, quarantine

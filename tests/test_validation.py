@@ -151,3 +151,11 @@ def test_large_archive_is_read_in_place():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert size == len(noise) and peak < 2 << 20
+
+
+def test_short_members_are_parsed_at_once():
+    from replaysafe.operators.decode import JsonText
+
+    text = b'[{"amount": 1.5}, {"amount": NaN}, {}]'
+    assert [len(found) for found in JsonText(io.BytesIO(text)).elements()] == [3]
+    assert [len(found) for found in JsonText(io.BytesIO(text), step=8).elements()] == [1, 1, 1]
