@@ -39,3 +39,12 @@ def test_known_archives_cost_no_look_at_the_file(spark, workdir):
     known = spark.createDataFrame([(f"file:{workdir}/old.zip",)], "path string")
     [new] = list_landing(spark, workdir, known).collect()
     assert (new["archive"], new["length"]) == ("new.zip", 7) and new["modificationTime"] is not None
+
+
+def test_workers_are_sent_few_archives_at_once(spark):
+    """A log of large archives gets more partitions than there are cores."""
+    from replaysafe.plans.deliveries import PART_BYTES, spread
+
+    parts = 3 * spark.sparkContext.defaultParallelism
+    log = spark.range(parts).selectExpr("id as delivery_id", f"{PART_BYTES}L as length", "cast('' as binary) as content")
+    assert spread(log.coalesce(1)).rdd.getNumPartitions() == parts
