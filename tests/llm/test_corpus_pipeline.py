@@ -46,3 +46,16 @@ def test_documents_without_an_id_or_with_the_same_pass_all_stages(spark, table,
     assert contents(left[2]) == Counter(good + again)
     assert contents(left[3]) == Counter(good)
     assert Counter(r.doc_id for r in docs.where("start = 0").collect()) == Counter(i for i, _ in good)
+
+
+def test_near_duplicate_search_leaves_no_tables_behind(spark):
+    import os
+
+    from replaysafe.storage import local_path, shared_root
+
+    folder = f"{local_path(shared_root(spark))}/replaysafe"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    docs = spark.createDataFrame([(1, "one two three four five six"), (2, "one two three four five six"), (3, "")], "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before} == {"keyed-documents", "kept-documents"}
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
