@@ -15,7 +15,8 @@ SLICE_BYTES = 8 << 20
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``limit`` bytes in each, or
-    one row, so that memory depends on the longest text and not on the batch."""
+    one row, so that memory depends on the longest text and not on the batch.
+    At the end Arrow's unused memory is given back, as the worker lives on."""
     for batch in batches:
         rows = batch.num_rows
         size = batch.column(column).nbytes
@@ -27,6 +28,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
                 part = part.slice(0, part.num_rows // 2)
             yield part
             start += part.num_rows
+        batch = part = None
+    pa.default_memory_pool().release_unused()
 
 
 def schema_with(df: DataFrame, drop: tuple[str, ...] = (), **kinds: str) -> StructType:

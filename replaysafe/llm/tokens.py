@@ -25,6 +25,8 @@ from tokenizers import Tokenizer
 ID_BYTES = 4
 #: Words in one generation and the longest one kept: together about 60 MB.
 MAX_WORDS, LONGEST = 300_000, 48
+#: Characters encoded at once: the columns of their words take twenty times as much.
+STEP_CHARS = 1 << 20
 SPACE = re.compile("[\t\n\r ]")
 #: The last letter that all libraries put in lower case alike; U+0130 is the exception.
 LAST_PLAIN = "ž"
@@ -84,6 +86,15 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
+        out, start, size = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text or "")
+            if size >= STEP_CHARS or end == len(texts):
+                out += self._encode(texts[start:end])
+                start, size = end, 0
+        return out
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()).fill_null(""))
         pieces = split.flatten().dictionary_encode()
         words = pc.ascii_split_whitespace(self._apart(pieces.dictionary))

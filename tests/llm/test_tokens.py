@@ -108,3 +108,20 @@ def test_packing_is_gapless_whole_and_mixed(table, tokenizer):
     share = sum(big) / sum(sizes)
     for k in range(0, len(sizes) - 8, 8):
         assert abs(sum(big[k : k + 8]) - share * 512) <= 4 * 37
+
+
+def test_memory_of_encoding_does_not_grow_with_the_number_of_texts(tokenizer):
+    import pyarrow as pa
+
+    encoder, usual = WordEncoder(read_spec(tokenizer)), pa.default_memory_pool()
+    text = "a made-up line of words " * 5_000
+    taken = []
+    for n in (10, 80):
+        pool = pa.proxy_memory_pool(usual)
+        pa.set_memory_pool(pool)
+        try:
+            assert encoder.encode([text] * n) == [encoder.whole(text)] * n
+        finally:
+            pa.set_memory_pool(usual)
+        taken.append(pool.max_memory())
+    assert taken[1] < 2 * taken[0]
