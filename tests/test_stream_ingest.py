@@ -145,6 +145,27 @@ def test_jobs_per_batch_do_not_grow_with_members(spark, deliver, workdir):
     assert counts[0] == counts[1]
 
 
+def test_each_run_takes_few_jobs(spark, deliver, workdir):
+    """A folder that fills in many small drops pays for the jobs of each run, not for its archives."""
+    from replaysafe.streaming.ingest import ArchiveIngest
+
+    def jobs_of(step):
+        group = f"{workdir}-{step.__name__}"
+        spark.sparkContext.setJobGroup(group, "")
+        step()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    deliver(f"{workdir}/landing", "a.zip", {"a.json": sold(0.5), "b.json": sold(0.5)})
+    ingest = ArchiveIngest(spark, f"{workdir}/orders")
+    archives = read_landing(spark, f"{workdir}/landing").select("archive", "content")
+
+    def batch():
+        ingest.process_batch(archives, 0)
+
+    assert jobs_of(batch) <= 20
+    assert ingest.table.read().count() == 2
+
+
 def test_stream_keeps_track_of_few_files(spark, deliver, workdir):
     """Many archives arrive as few files of notes; an empty one counts once it is filled,
     and one that was replaced after it arrived is not taken again."""
