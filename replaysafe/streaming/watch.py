@@ -36,18 +36,19 @@ class DuplicateWatch:
 
     def audited_version(self) -> int:
         """The table version up to which rows are counted, -1 before the first audit."""
-        last = self.state.marks().agg(F.max("txn_version")).first()[0]
+        last = self.state.ledger().agg(F.max("txn_version")).first()[0]
         return -1 if last is None else last
 
     def update(self) -> int:
         """Count the rows committed since the last audit; the version that is audited now.
         If a commit replaced the table's rows, counting starts anew from its present rows."""
-        done, latest = self.audited_version(), self.table.latest_version()
+        done, commits = self.audited_version(), self.table.ledger()
+        replacing = F.max(F.when(F.col("replaces"), F.col("commit_id")))
+        latest, since = commits.agg(F.coalesce(F.max("commit_id"), F.lit(-1)), F.coalesce(replacing, F.lit(-1))).first()
         if latest <= done:
             return done
-        new = self.table.ledger().where(F.col("commit_id") > done)
-        replaced = not new.where("replaces").isEmpty()
-        rows = self.table.read() if replaced else self.table.rows_of(new).drop("table_version")
+        replaced = since > done
+        rows = self.table.read() if replaced else self.table.rows_of(commits.where(F.col("commit_id") > done)).drop("table_version")
         with Scratch(self.table.spark) as scratch:
             added = scratch.persist(self._counted(rows), "new-row-counts")
             if replaced:

@@ -148,6 +148,7 @@ def test_jobs_per_batch_do_not_grow_with_members(spark, deliver, workdir):
 def test_each_run_takes_few_jobs(spark, deliver, workdir):
     """A folder that fills in many small drops pays for the jobs of each run, not for its archives."""
     from replaysafe.streaming.ingest import ArchiveIngest
+    from replaysafe.streaming.watch import DuplicateWatch
 
     def jobs_of(step):
         group = f"{workdir}-{step.__name__}"
@@ -157,13 +158,21 @@ def test_each_run_takes_few_jobs(spark, deliver, workdir):
 
     deliver(f"{workdir}/landing", "a.zip", {"a.json": sold(0.5), "b.json": sold(0.5)})
     ingest = ArchiveIngest(spark, f"{workdir}/orders")
+    watch = DuplicateWatch(ingest.table, f"{workdir}/audit")
     archives = read_landing(spark, f"{workdir}/landing").select("archive", "content")
 
     def batch():
         ingest.process_batch(archives, 0)
 
-    assert jobs_of(batch) <= 20
+    def audit():
+        watch.update()
+
+    def idle_audit():
+        watch.update()
+
+    counts = [jobs_of(step) for step in (batch, audit, idle_audit)]
     assert ingest.table.read().count() == 2
+    assert counts[0] <= 20 and counts[1] <= 26 and counts[2] <= 4, counts
 
 
 def test_stream_keeps_track_of_few_files(spark, deliver, workdir):
