@@ -10,3 +10,12 @@ def test_join_small_broadcasts_only_under_the_bound(spark, capsys):
         capsys.readouterr()
         out.explain()
         assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+
+
+def test_shuffled_join_keeps_its_partitions(spark):
+    """Small partitions are not merged into one that a task could not hold."""
+    big = spark.range(1000).selectExpr("id as k", "id as v")
+    small = spark.range(0, 1000, 2).selectExpr("id as k", "'even' as tag")
+    out = join_small(big, small, ["k"], max_bytes=1, parts=lambda: 23)
+    assert out.count() == 500
+    assert out.selectExpr("spark_partition_id() as p").distinct().count() == 23
